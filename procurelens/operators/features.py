@@ -148,6 +148,27 @@ FROM ({INVOICE_FEATURES_SQL})
 """
 
 
+STREAM_RISK_FLAGS_SQL = f"""
+SELECT i.PONumber, i.loaded_at,
+       CAST(i.Dollars - r.total_item_dollars AS DECIMAL(29,2)) AS dollar_gap,
+       r.avg_receiving_delay,
+       CAST(CASE WHEN COALESCE(ABS(i.Dollars - r.total_item_dollars) > 5.00, FALSE)
+                   OR COALESCE(r.avg_receiving_delay > 10, FALSE) THEN 1 ELSE 0 END AS INTEGER) AS flag_invoice
+FROM vendor_invoice i LEFT JOIN ({PO_ROLLUP_SQL}) r ON i.PONumber = r.PONumber
+"""
+
+DAILY_INVOICE_TOTALS_SQL = f"""
+SELECT {parse_ymd_sql('InvoiceDate')} AS invoice_day,
+       CAST(COUNT(*) AS BIGINT) AS invoices,
+       CAST(SUM(Dollars) AS DECIMAL(28,2)) AS dollars,
+       CAST(SUM(Freight) AS DECIMAL(28,2)) AS freight,
+       CAST(COUNT(*) FILTER (WHERE epoch(loaded_at) >=
+            (CAST(({parse_ymd_sql('InvoiceDate')}) - DATE '1970-01-01' AS BIGINT) + 30) * 86400) AS BIGINT) AS late_rows
+FROM vendor_invoice
+GROUP BY 1
+"""
+
+
 def match_reason(tolerance: float = AMOUNT_TOLERANCE, delay_limit: float = DELAY_LIMIT_DAYS) -> F.Column:
     amount = F.coalesce(F.abs(F.col("dollar_gap")) > F.lit(tolerance).cast("decimal(10,2)"), F.lit(False))
     slow = F.coalesce(F.col("avg_receiving_delay") > F.lit(float(delay_limit)), F.lit(False))

@@ -328,12 +328,13 @@ def _margin_candidates(purchases: DataFrame, prices: DataFrame, k: int, distinct
     return pairs
 
 
-_MARGIN_ORDER = [
-    F.col("potential_profit").desc_nulls_last(),
-    F.col("Description").asc_nulls_last(),
-    F.col("PurchasePrice").asc_nulls_last(),
-    F.col("retail_price").desc_nulls_last(),
-]
+def _margin_order() -> list:
+    return [
+        F.col("potential_profit").desc_nulls_last(),
+        F.col("Description").asc_nulls_last(),
+        F.col("PurchasePrice").asc_nulls_last(),
+        F.col("retail_price").desc_nulls_last(),
+    ]
 
 
 def top_margins(purchases: DataFrame, prices: DataFrame, k: int = 10, distinct: bool = False) -> DataFrame:
@@ -344,9 +345,9 @@ def top_margins(purchases: DataFrame, prices: DataFrame, k: int = 10, distinct:
     returns distinct (Description, PurchasePrice, retail_price) rows instead.
     """
     pairs = _margin_candidates(purchases, prices, k, distinct)
-    best = pairs.orderBy(*_MARGIN_ORDER).limit(k)
+    best = pairs.orderBy(*_margin_order()).limit(k)
     expanded = best.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.least(F.col("copies"), F.lit(k)))))
-    return expanded.orderBy(*_MARGIN_ORDER).limit(k).select(
+    return expanded.orderBy(*_margin_order()).limit(k).select(
         "Description", "PurchasePrice", "retail_price", "potential_profit"
     )
 

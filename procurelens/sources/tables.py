@@ -105,11 +105,14 @@ def preview_table(df: DataFrame, order: list, n: int = 10) -> tuple[DataFrame, l
     return df.orderBy(*order).limit(n), df.dtypes
 
 
-PURCHASES_PREVIEW_ORDER = [
-    F.col("PONumber").asc_nulls_last(),
-    F.col("InventoryId").asc_nulls_last(),
-    F.col("Dollars").asc_nulls_last(),
-]
+def purchases_preview_order() -> list:
+    """PONumber, then InventoryId, then Dollars, ascending with NULLs last."""
+    return [
+        F.col("PONumber").asc_nulls_last(),
+        F.col("InventoryId").asc_nulls_last(),
+        F.col("Dollars").asc_nulls_last(),
+    ]
+
 
 COPY_SCHEMA = StructType(
     [StructField("table_name", StringType(), False), StructField("rows_written", LongType(), False)]
@@ -133,3 +136,15 @@ def copy_tables(spark: SparkSession, root: str, target_root: str, fmt: str = "pa
             raise RuntimeError(f"copy of {name}: {out_count} rows read back, {src_count} in source")
         rows.append((name, out_count))
     return spark.createDataFrame(rows, COPY_SCHEMA)
+
+
+LIST_TABLES_SQL = """
+SELECT table_name, CAST(COUNT(*) AS INTEGER) AS column_count
+FROM information_schema.columns
+WHERE table_name IN ('vendor_invoice', 'purchases', 'purchase_prices', 'begin_inventory', 'end_inventory')
+GROUP BY table_name
+"""
+
+COPY_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_written FROM {name}" for name in SOURCE_TABLES
+)
