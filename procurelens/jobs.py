@@ -18,7 +18,7 @@ from procurelens.plans import freight as fr
 from procurelens.plans import invoice_risk as ir
 from procurelens.sources import tables
 from procurelens.sources.tables import load_table
-from procurelens.storage import source_key, store_path
+from procurelens.storage import path_exists, source_key, store_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -395,17 +395,22 @@ def train_freight(spark, root):
     return table
 
 
-def evaluate_freight(spark, root):
+def _saved_freight_model(spark, root):
+    # The model train_freight saved for these tables; trained first if there is none yet.
     prepared = _prepared_freight(spark, root)
     path = _out(spark, root, "models", "freight")
-    fr.train_freight(spark, prepared, path)
+    if not path_exists(spark, f"{path}/metadata"):
+        fr.train_freight(spark, prepared, path)
+    return prepared, path
+
+
+def evaluate_freight(spark, root):
+    prepared, path = _saved_freight_model(spark, root)
     return fr.evaluate_freight(spark, prepared, path, output_dir=_out(spark, root, "reports", "freight"))
 
 
 def actual_vs_predicted(spark, root):
-    prepared = _prepared_freight(spark, root)
-    path = _out(spark, root, "models", "freight")
-    fr.train_freight(spark, prepared, path)
+    prepared, path = _saved_freight_model(spark, root)
     model = models.load_model(spark, path)
     test = prepared.where(F.col("split") == "test")
     return (
@@ -513,9 +518,11 @@ def train_invoice_risk(spark, root):
 
 
 def _saved_risk_model(spark, root):
+    # The model train_invoice_risk saved for these tables; trained first if there is none yet.
     path = _out(spark, root, "models", "risk")
     prepared = _prepared_invoices(spark, root)
-    ir.train_invoice_risk(spark, prepared, path)
+    if not path_exists(spark, f"{path}/metadata"):
+        ir.train_invoice_risk(spark, prepared, path)
     return prepared, path
 
 

@@ -138,11 +138,13 @@ def with_risk_label(df: DataFrame, label: str = "flag_invoice") -> DataFrame:
 
 def class_weighted(train: DataFrame, label: str = "flag_invoice") -> DataFrame:
     """Training rows with weight n / (classes x class count), computed on these rows."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("__nc"))
-    row = counts.agg(F.sum("__nc").alias("n"), F.count(F.lit(1)).alias("k")).first()
-    # one row per class: a bounded broadcast
-    weights = counts.select(label, (F.lit(row["n"]) / (F.lit(row["k"]) * F.col("__nc"))).alias("weight"))
-    return train.join(F.broadcast(weights), label)
+    # one count per class reaches the driver; the weight is a literal per class
+    counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    weight = F.lit(None).cast("double")
+    for cls, n in counts.items():
+        weight = F.when(F.col(label) == cls, F.lit(total / (len(counts) * n))).otherwise(weight)
+    return train.withColumn("weight", weight)
 
 
 def fit_risk(train: DataFrame, name: str, features: Sequence[str] = RISK_FEATURES, **params) -> PipelineModel:
@@ -196,6 +198,23 @@ def _fold_scores(model: PipelineModel, held_out: DataFrame, label: str) -> tuple
     return precision, recall, f1
 
 
+def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column]:
+    # Balanced class weights of each fold's training part (all other folds),
+    # from one aggregate of the (fold, class) counts.
+    counts = {(r["fold"], r[label]): r["n"] for r in data.groupBy("fold", label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    classes = sorted({c for _, c in counts})
+    weights = {}
+    for k in range(folds):
+        per_class = {c: sum(n for (f, cc), n in counts.items() if cc == c and f != k) for c in classes}
+        present = {c: n for c, n in per_class.items() if n > 0}
+        total = sum(present.values())
+        expr = F.lit(None).cast("double")
+        for c, n in present.items():
+            expr = F.when(F.col(label) == c, F.lit(total / (len(present) * n))).otherwise(expr)
+        weights[k] = expr
+    return weights
+
+
 def tree_grid_scores(
     train_with_folds: DataFrame,
     depths: Sequence[int | None] = TUNE_DEPTHS,
@@ -203,25 +222,30 @@ def tree_grid_scores(
     folds: int = 5,
     label: str = "flag_invoice",
     features: Sequence[str] = RISK_FEATURES,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Class-1 precision, recall and F1 on each held-out fold for every grid setting.
 
     Each fit trains on the other folds with class weights balanced on those
     rows, as a class-weighted estimator inside a cross-validation would.
+    Fits run concurrently from a thread pool over one persisted input.
     """
     spark: SparkSession = train_with_folds.sparkSession
     data = train_with_folds.persist()
+    fold_weights = _fold_weights(data, folds, label)
 
     def run(task):
         depth, leaf, fold = task
-        model = fit_risk(data.where(F.col("fold") != fold), "tree", features, max_depth=depth, min_leaf=leaf)
+        part = with_risk_label(data.where(F.col("fold") != fold).withColumn("weight", fold_weights[fold]), label)
+        model = risk_estimator("tree", part, features, max_depth=depth, min_leaf=leaf).fit(part)
         return (depth, leaf, fold, *_fold_scores(model, data.where(F.col("fold") == fold), label))
 
     tasks = list(itertools.product(depths, min_leaves, range(folds)))
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, tasks))
-    data.unpersist()
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            rows = list(pool.map(run, tasks))
+    finally:
+        data.unpersist()
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 

@@ -2,15 +2,17 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
 memory, which is fine for a few thousand distinct quantities but not for
-money or ids over a large history.  ``exact_quantiles`` instead
+money or ids over a large history.  ``exact_quantiles`` therefore first
+sketches the number of distinct values per group.  When it is at most
+``SMALL_DISTINCT``, Spark's ``percentile`` is used (one pass).  Otherwise it
 
 1. counts rows per distinct value (a partially aggregated shuffle),
 2. gives every distinct value its cumulative count with the bucketed running
    sum of ``procurelens.operators.ordering`` (no single-task window), and
 3. pulls back only the handful of distinct values whose cumulative range
-   covers the order statistics needed,
+   covers the order statistics needed.
 
-then interpolates linearly between order statistics (pandas' and SQL's
+Both paths interpolate linearly between order statistics (pandas' and SQL's
 ``quantile_cont`` definition).  Only O(columns x groups x probabilities)
 rows reach the driver.
 """
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
 
+SMALL_DISTINCT = 50_000  # distinct values per group held in one task's map by the fast path
+
 
 def _targets(n: int, probs: Sequence[float]) -> list[tuple[float, int, int, float]]:
     out = []
@@ -42,6 +46,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group: str | None = None,
     rows_per_bucket: int | None = None,
+    small_distinct: int | None = None,
 ) -> dict[tuple[str, object], dict[float, float | None]]:
     """Linear-interpolation quantiles of each numeric column, optionally per group.
 
@@ -57,17 +62,25 @@ def exact_quantiles(
             F.col(c).cast("double").alias("__v"),
         ).where(F.col("__v").isNotNull())
         stacked = part if stacked is None else stacked.unionByName(part)
-    counts = stacked.groupBy(*group_cols, "__column", "__v").agg(F.count(F.lit(1)).alias("__c"))
-    totals = {
-        (r["__column"], r[group] if group else None): r["__n"]
-        for r in counts.groupBy(*group_cols, "__column").agg(F.sum("__c").alias("__n")).collect()
-    }
+    sizes = stacked.groupBy(*group_cols, "__column").agg(
+        F.count(F.lit(1)).alias("__n"), F.approx_count_distinct("__v", 0.05).alias("__d")
+    ).collect()
+    totals = {(r["__column"], r[group] if group else None): r["__n"] for r in sizes}
     result: dict[tuple[str, object], dict[float, float | None]] = {}
     for c in columns:
         for key in [k for k in totals if k[0] == c] or [(c, None)]:
             result[key] = {p: None for p in probs}
     if not totals:
         return result
+    limit = SMALL_DISTINCT if small_distinct is None else small_distinct
+    if max(r["__d"] for r in sizes) <= limit:
+        # Few distinct values: Spark's exact percentile keeps a value->count map
+        # per group, whose size the distinct-count check has just bounded.
+        exact = stacked.groupBy(*group_cols, "__column").agg(F.percentile("__v", list(probs)).alias("__q")).collect()
+        for r in exact:
+            result[(r["__column"], r[group] if group else None)] = dict(zip(probs, r["__q"]))
+        return result
+    counts = stacked.groupBy(*group_cols, "__column", "__v").agg(F.count(F.lit(1)).alias("__c"))
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     cuts = quantile_cuts(counts, F.col("__v"), **kwargs)
     bucketed = counts.withColumn("__b", value_bucket(F.col("__v"), cuts))

@@ -182,7 +182,7 @@ def split_keys_prepared() -> list:
     return [F.col(c) for c in SPLIT_KEY_NAMES if c != "VendorName"]
 
 
-def tune_tree(prepared: DataFrame, parallelism: int = 4, **grid) -> tuple[DataFrame, DataFrame, PipelineModel]:
+def tune_tree(prepared: DataFrame, parallelism: int = 8, **grid) -> tuple[DataFrame, DataFrame, PipelineModel]:
     """Grid table (per fold), the chosen-setting table, and the tree refit on all training rows."""
     folded = folds_for(prepared)
     per_fold = models.tree_grid_scores(folded, parallelism=parallelism, **grid)
@@ -192,7 +192,7 @@ def tune_tree(prepared: DataFrame, parallelism: int = 4, **grid) -> tuple[DataFr
     return per_fold, chosen, refit
 
 
-def train_invoice_risk(spark: SparkSession, prepared: DataFrame, model_path: str, parallelism: int = 4) -> DataFrame:
+def train_invoice_risk(spark: SparkSession, prepared: DataFrame, model_path: str, parallelism: int = 8) -> DataFrame:
     """Fit the three baselines and the tuned tree, report test metrics, save the tuned tree."""
     fitted = fit_baselines(prepared)
     _, _, tuned = tune_tree(prepared, parallelism=parallelism)
