@@ -535,135 +535,12 @@ def score_invoice_risk(spark, root):
     _, path = _saved_risk_model(spark, root)
     model = models.load_model(spark, path)
     matched = invoice_features(spark, root).dropna(subset=list(feat.RISK_FEATURES))
-    scored = models.risk_scores(model, matched, ["PONumber"])
+    scored = models.risk_scores(model, matched, ["PONumber"]).withColumn("risk_proba", F.round("risk_proba", 4))
+    # the class follows the reported (rounded) probability, so the columns never disagree
+    prediction = F.when(F.col("risk_proba") > 0.5, 1).otherwise(0).cast("int")
     return scored.select(
         "PONumber",
-        "prediction",
-        F.when(F.col("prediction") == 1, "RISKY").otherwise("NORMAL").alias("label"),
-        F.round("risk_proba", 4).alias("risk_proba"),
-    )
-
-
-# ------------------------------------------------------------------- ingest
-
-
-def ingest_vendor_invoice(spark, root):
-    from procurelens.sources.ingest import ingest_vendor_invoice as ingest
-
-    return ingest(spark, tables.table_path(root, "vendor_invoice"), _out(spark, root, "typed", "vendor_invoice"))
-
-
-def ingest_purchases(spark, root):
-    from procurelens.sources.ingest import ingest_purchases as ingest
-
-    return ingest(spark, tables.table_path(root, "purchases"), _out(spark, root, "typed", "purchases"))
-
-
-def ingest_inventory_snapshots(spark, root):
-    from procurelens.sources.ingest import ingest_inventory_snapshots as ingest
-
-    return ingest(
-        spark,
-        tables.table_path(root, "begin_inventory"),
-        tables.table_path(root, "end_inventory"),
-        _out(spark, root, "typed", "stock"),
-    )
-
-
-# ---------------------------------------------------------------- streaming
-
-
-def _stream_paths(spark, root, name):
-    return _out(spark, root, "streams", name, "table"), _out(spark, root, "streams", name, "checkpoint")
-
-
-def stream_invoice_risk_flags(spark, root):
-    from procurelens.streaming import invoices as streams
-
-    out, ck = _stream_paths(spark, root, "invoice_risk_flags")
-    return streams.stream_invoice_risk_flags(spark, root, _t(spark, root, "purchases"), out, ck, glob="vendor_invoice.parquet")
-
-
-def stream_vendor_freight_share(spark, root):
-    from procurelens.streaming import invoices as streams
-
-    out, ck = _stream_paths(spark, root, "vendor_freight_share")
-    return streams.stream_vendor_freight_share(spark, root, out, ck, glob="vendor_invoice.parquet")
-
-
-def stream_daily_invoice_totals(spark, root):
-    from procurelens.streaming import invoices as streams
-
-    out, ck = _stream_paths(spark, root, "daily_invoice_totals")
-    return streams.stream_daily_invoice_totals(spark, root, out, ck, glob="vendor_invoice.parquet")
-
-
-def stream_po_rollup(spark, root):
-    from procurelens.streaming import invoices as streams
-
-    out, ck = _stream_paths(spark, root, "po_rollup")
-    return streams.stream_po_rollup(spark, root, out, ck, glob="purchases.parquet")
-
-
-# ------------------------------------------------------------------- approx
-
-
-def approx_quantity_quartiles(spark, root):
-    from procurelens.operators.approx import approx_quantiles
-
-    return approx_quantiles(_t(spark, root, "purchases"), ["Quantity", "Dollars"])
-
-
-def approx_vendor_product_count(spark, root):
-    from procurelens.operators.approx import approx_distinct_per_group
-
-    return approx_distinct_per_group(_t(spark, root, "purchases"), "VendorName", "Description", "approx_products")
-
-
-def approx_order_size(spark, root):
-    from procurelens.operators.approx import approx_order_size as classify
-
-    return classify(_cleaned_freight(spark, root))
-
-
-# ---------------------------------------------------------- invoice upkeep
-
-
-def merge_invoice_updates(spark, root):
-    from procurelens.operators.invoices import merge_invoice_updates as merge
-
-    table, _ = merge(spark, _t(spark, root, "vendor_invoice"), _out(spark, root, "current", "vendor_invoice"))
-    return table
-
-
-def resent_invoices(spark, root):
-    from procurelens.operators.invoices import resent_invoices as resent
-
-    return resent(_t(spark, root, "vendor_invoice"))
-
-
-def vendor_scorecard(spark, root):
-    from procurelens.operators.invoices import vendor_scorecard as scorecard
-
-    purchases = _t(spark, root, "purchases")
-    return scorecard(purchases, _t(spark, root, "vendor_invoice"), feat.po_rollup(purchases))
-
-
-def vendor_receiving_delay(spark, root):
-    from procurelens.operators.invoices import vendor_receiving_delay as delays
-
-    purchases = _t(spark, root, "purchases")
-    return delays(purchases, feat.po_rollup(purchases))
-
-
-def dashboard_refresh(spark, root):
-    from procurelens.plans.dashboard import refresh_dashboard
-
-    return refresh_dashboard(
-        spark,
-        _t(spark, root, "purchases"),
-        _t(spark, root, "vendor_invoice"),
-        _t(spark, root, "begin_inventory"),
-        _t(spark, root, "end_inventory"),
-        _out(spark, root, "dashboard"),
+        prediction.alias("prediction"),
+        F.when(prediction == 1, "RISKY").otherwise("NORMAL").alias("label"),
+        "risk_proba",
     )
