@@ -8,6 +8,8 @@ where possible; jobs that fit models or write tables do so in the store (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from procurelens.sources.tables import load_table
 from procurelens.storage import path_exists, source_key, store_path
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return load_table(spark, root, name)
 
@@ -50,7 +55,8 @@ def list_tables(spark, root):
 
 
 def preview_purchases(spark, root):
-    preview, _ = tables.preview_table(_t(spark, root, "purchases"), tables.purchases_preview_order(), 10)
+    preview, dtypes = tables.preview_table(_t(spark, root, "purchases"), tables.purchases_preview_order(), 10)
+    log.info("purchases columns and types: %s", dtypes)
     return preview
 
 
@@ -145,16 +151,22 @@ def missing_purchases(spark, root):
 
 
 def drop_duplicate_invoices(spark, root):
-    out, _ = quality.drop_duplicate_rows(_t(spark, root, "vendor_invoice"), "vendor_invoice")
+    out, _ = quality.drop_duplicate_rows(_t(spark, root, "vendor_invoice"))
     return out
 
 
 def positive_freight(spark, root):
-    return quality.positive_freight(_t(spark, root, "vendor_invoice")).select("VendorNumber", "Quantity", "Dollars", "Freight")
+    # the second value reports rows removed when read (counts["rows_removed"])
+    kept, _ = quality.counted(_t(spark, root, "vendor_invoice"), quality.positive_freight)
+    return kept.select("VendorNumber", "Quantity", "Dollars", "Freight")
 
 
 def drop_incomplete_purchases(spark, root):
-    return quality.drop_incomplete(_t(spark, root, "purchases"), quality.PURCHASE_REQUIRED_COLUMNS)
+    kept, _ = quality.counted(
+        _t(spark, root, "purchases"),
+        lambda df: quality.drop_incomplete(df, quality.PURCHASE_REQUIRED_COLUMNS),
+    )
+    return kept
 
 
 def parse_purchase_dates(spark, root):
@@ -163,15 +175,29 @@ def parse_purchase_dates(spark, root):
 
 
 def clean_freight(spark, root):
-    return quality.clean_freight_steps(_t(spark, root, "vendor_invoice"))
+    invoices = _t(spark, root, "vendor_invoice")
+    cleaned_path = _out(spark, root, "cleaned", "freight")
+    quality.clean_freight(invoices).write.mode("overwrite").parquet(cleaned_path)
+    nulls = quality.missing_report(invoices.dropDuplicates()).where(F.col("null_count") > 0).collect()
+    log.info("freight rows after de-duplication with nulls: %s", [(r["column"], r["null_count"]) for r in nulls])
+    return quality.clean_freight_steps(invoices)
 
 
 def clean_invoices(spark, root):
-    return ir.invoice_steps_report(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
+    matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
+    quality.clean_invoices(matched, feat.RISK_FEATURES).write.mode("overwrite").parquet(_out(spark, root, "cleaned", "invoices"))
+    nulls = quality.missing_report(matched).where(F.col("null_count") > 0).collect()
+    log.info("matched invoice columns with nulls: %s", [(r["column"], r["null_count"]) for r in nulls])
+    return quality.clean_invoices_steps(matched, feat.RISK_FEATURES)
 
 
 def quarantine_purchase_lines(spark, root):
-    _, held = quality.split_quarantine(_t(spark, root, "purchases"))
+    clean, held = quality.split_quarantine(_t(spark, root, "purchases"))
+    clean.write.mode("overwrite").parquet(_out(spark, root, "quarantine", "clean_lines"))
+    held_path = _out(spark, root, "quarantine", "held_lines")
+    held.write.mode("overwrite").parquet(held_path)
+    held = spark.read.parquet(held_path)
+    log.info("quarantined lines per reason: %s", {r["reason"]: r["n"] for r in held.groupBy("reason").agg(F.count("*").alias("n")).collect()})
     return held
 
 
@@ -248,11 +274,25 @@ def _prepared_freight(spark, root):
 
 
 def prepare_freight(spark, root):
-    return _prepared_freight(spark, root)
+    invoices = _t(spark, root, "vendor_invoice")
+    log.info("freight preparation: %s", fr.freight_steps_report(invoices))
+    prepared = _prepared_freight(spark, root)
+    summary = quality.describe_numeric(prepared, ["Quantity", "Dollars", "Freight", "freight_per_unit"]).collect()
+    log.info("cleaned freight table profile: %s", [tuple(r) for r in summary])
+    return prepared
 
 
 def prepare_invoices(spark, root):
-    return _prepared_invoices(spark, root)
+    invoices, purchases = _t(spark, root, "vendor_invoice"), _t(spark, root, "purchases")
+    steps = {r["step"]: r["rows_after"] for r in ir.invoice_steps_report(invoices, purchases).collect()}
+    log.info("invoice preparation steps (no_po_lines = matched rows without PO lines): %s", steps)
+    nulls = quality.missing_report(ir.matched_invoices(invoices, purchases)).where(F.col("null_count") > 0).collect()
+    log.info("matched invoice columns with nulls: %s", [(r["column"], r["null_count"]) for r in nulls])
+    prepared = _prepared_invoices(spark, root)
+    balance = feat.label_balance(prepared).collect()
+    if any(r["warning"] for r in balance):
+        log.warning("risk labels are imbalanced: %s", [tuple(r) for r in balance])
+    return prepared
 
 
 def label_balance(spark, root):
@@ -500,6 +540,7 @@ def tune_risk_tree(spark, root):
     prepared = _prepared_invoices(spark, root)
     _, chosen, refit = ir.tune_tree(prepared)
     models.save_model(refit, _out(spark, root, "models", "risk_tuned"))
+    log.info("refit tuned tree, test metrics: %s", ir.metrics_row("tuned_tree", refit, prepared).first())
     return chosen
 
 
@@ -534,7 +575,12 @@ def evaluate_invoice_risk(spark, root):
 def score_invoice_risk(spark, root):
     _, path = _saved_risk_model(spark, root)
     model = models.load_model(spark, path)
-    matched = invoice_features(spark, root).dropna(subset=list(feat.RISK_FEATURES))
+    features = invoice_features(spark, root)
+    matched = features.dropna(subset=list(feat.RISK_FEATURES))
+    missing = None
+    for c in feat.RISK_FEATURES:
+        missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
+    log.info("invoice rows not scored for missing features: %d", features.agg(F.count_if(missing)).first()[0])
     scored = models.risk_scores(model, matched, ["PONumber"]).withColumn("risk_proba", F.round("risk_proba", 4))
     # the class follows the reported (rounded) probability, so the columns never disagree
     prediction = F.when(F.col("risk_proba") > 0.5, 1).otherwise(0).cast("int")
@@ -634,7 +680,8 @@ def approx_order_size(spark, root):
 def merge_invoice_updates(spark, root):
     from procurelens.operators.invoices import merge_invoice_updates as merge
 
-    table, _ = merge(spark, _t(spark, root, "vendor_invoice"), _out(spark, root, "current", "vendor_invoice"))
+    table, null_keys = merge(spark, _t(spark, root, "vendor_invoice"), _out(spark, root, "current", "vendor_invoice"))
+    log.info("landed invoice rows with a null vendor or PO number (not merged): %d", null_keys)
     return table
 
 
@@ -669,3 +716,15 @@ def dashboard_refresh(spark, root):
         _t(spark, root, "end_inventory"),
         _out(spark, root, "dashboard"),
     )
+
+
+def vendor_payment_timeliness(spark, root):
+    from procurelens.operators.invoices import vendor_payment_timeliness as timeliness
+
+    return timeliness(_t(spark, root, "vendor_invoice"))
+
+
+def price_variance(spark, root):
+    from procurelens.operators.invoices import price_variance as variance
+
+    return variance(_t(spark, root, "purchases"), _t(spark, root, "purchase_prices"))

@@ -210,3 +210,86 @@ SELECT v.VendorNumber, CAST(v.lines_dated AS BIGINT) AS lines_dated, v.mean_dela
        CASE WHEN COALESCE(s.pos, 0) > 0 THEN CAST(s.slow_pos AS DOUBLE) / s.pos END AS slow_share
 FROM v LEFT JOIN s ON v.VendorNumber = s.VendorNumber
 """
+
+
+PAYMENT_TERMS_DAYS = 30  # days from invoice to payment after which a payment counts as late
+
+
+def vendor_payment_timeliness(invoices: DataFrame, terms_days: int = PAYMENT_TERMS_DAYS) -> DataFrame:
+    """Per VendorNumber: invoices, paid invoices, mean days to pay and the share paid late.
+
+    Days to pay run from the invoice date to the payment date (both strictly
+    parsed); an invoice with either date missing or invalid counts as unpaid.
+    """
+    days = days_between(parse_ymd("PayDate"), parse_ymd("InvoiceDate"))
+    per_vendor = (
+        invoices.where(F.col("VendorNumber").isNotNull())
+        .groupBy("VendorNumber")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.count(days).alias("paid"),
+            F.avg(days).alias("mean_days_to_pay"),
+            F.count_if(days > F.lit(terms_days)).alias("paid_late"),
+        )
+    )
+    return per_vendor.select(
+        "VendorNumber",
+        F.col("invoices").cast("long"),
+        F.col("paid").cast("long"),
+        "mean_days_to_pay",
+        F.col("paid_late").cast("long"),
+        F.when(F.col("paid") > 0, F.col("paid_late") / F.col("paid")).alias("late_share"),
+    )
+
+
+VENDOR_PAYMENT_TIMELINESS_SQL = f"""
+WITH d AS (SELECT VendorNumber,
+                  ({parse_ymd_sql('PayDate')}) - ({parse_ymd_sql('InvoiceDate')}) AS days
+           FROM vendor_invoice WHERE VendorNumber IS NOT NULL)
+SELECT VendorNumber, CAST(COUNT(*) AS BIGINT) AS invoices, CAST(COUNT(days) AS BIGINT) AS paid,
+       AVG(CAST(days AS DOUBLE)) AS mean_days_to_pay,
+       CAST(COUNT(*) FILTER (WHERE days > 30) AS BIGINT) AS paid_late,
+       CASE WHEN COUNT(days) > 0 THEN CAST(COUNT(*) FILTER (WHERE days > 30) AS DOUBLE) / COUNT(days) END AS late_share
+FROM d GROUP BY VendorNumber
+"""
+
+
+def price_variance(purchases: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per VendorNumber: purchase lines priced against the list cost of their brand.
+
+    The list cost of a brand is the lowest PurchasePrice the price list gives
+    for it.  ``variance_dollars`` sums (line cost - list cost) x quantity;
+    ``overpaid_dollars`` sums only the lines bought above list cost.  The price
+    list is reduced to one row per brand before the join.
+    """
+    list_cost = (
+        prices.where(F.col("Brand").isNotNull() & F.col("PurchasePrice").isNotNull())
+        .groupBy("Brand")
+        .agg(F.min("PurchasePrice").alias("list_cost"))
+    )
+    lines = purchases.where(
+        F.col("VendorNumber").isNotNull() & F.col("PurchasePrice").isNotNull() & F.col("Quantity").isNotNull()
+    ).join(list_cost, "Brand")
+    gap = F.col("PurchasePrice") - F.col("list_cost")
+    return lines.groupBy("VendorNumber").agg(
+        F.count(F.lit(1)).cast("long").alias("lines_matched"),
+        F.count_if(gap > 0).cast("long").alias("lines_above_list"),
+        F.sum(gap * F.col("Quantity")).cast("decimal(38,2)").alias("variance_dollars"),
+        F.coalesce(F.sum(F.when(gap > 0, gap * F.col("Quantity"))), F.lit(0)).cast("decimal(38,2)").alias(
+            "overpaid_dollars"
+        ),
+    )
+
+
+PRICE_VARIANCE_SQL = """
+WITH l AS (SELECT Brand, MIN(PurchasePrice) AS list_cost FROM purchase_prices
+           WHERE Brand IS NOT NULL AND PurchasePrice IS NOT NULL GROUP BY Brand),
+m AS (SELECT p.VendorNumber, p.PurchasePrice - l.list_cost AS gap, p.Quantity
+      FROM purchases p JOIN l ON p.Brand = l.Brand
+      WHERE p.VendorNumber IS NOT NULL AND p.PurchasePrice IS NOT NULL AND p.Quantity IS NOT NULL)
+SELECT VendorNumber, CAST(COUNT(*) AS BIGINT) AS lines_matched,
+       CAST(COUNT(*) FILTER (WHERE gap > 0) AS BIGINT) AS lines_above_list,
+       CAST(SUM(gap * Quantity) AS DECIMAL(38,2)) AS variance_dollars,
+       CAST(COALESCE(SUM(gap * Quantity) FILTER (WHERE gap > 0), 0) AS DECIMAL(38,2)) AS overpaid_dollars
+FROM m GROUP BY VendorNumber
+"""

@@ -147,36 +147,6 @@ def with_positions(
     return placed.select(*df.columns, *cols)
 
 
-def exact_fraction_flag(
-    df: DataFrame,
-    key_columns: Sequence[Column],
-    fraction: float,
-    seed: int,
-    strata: Sequence[str] = (),
-    flag_col: str = "_in_fraction",
-) -> DataFrame:
-    """Mark exactly ``ceil(fraction * n)`` rows per stratum, chosen by a seeded hash.
-
-    Rows are ordered by ``md5(seed | values)`` then by the canonical text; the
-    first ``ceil(fraction * n)`` of each stratum are flagged.  The choice
-    depends only on the seed and the row values.
-    """
-    with_hash = df.withColumn("__h", seeded_hash(key_columns, seed)).withColumn(
-        "__t", canonical_text(key_columns, seed)
-    )
-    with_hash = with_hash.withColumn("__b", hash_bucket(F.col("__h")))
-    ranked = with_positions(
-        with_hash, [F.col("__h"), F.col("__t")], "__b", partition_by=strata, position_col="__pos"
-    )
-    if strata:
-        counts = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("__cnt"))
-        placed = _null_safe_join(ranked, counts, list(strata))
-    else:
-        placed = ranked.withColumn("__cnt", F.lit(df.count()))
-    flagged = placed.withColumn(flag_col, F.col("__pos") <= F.ceil(F.col("__cnt") * F.lit(fraction)))
-    return flagged.drop("__h", "__t", "__b", "__pos", "__cnt")
-
-
 def seeded_positions(
     df: DataFrame, key_columns: Sequence[Column], seed: int, strata: Sequence[str] = (), position_col: str = "position"
 ) -> DataFrame:

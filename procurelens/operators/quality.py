@@ -1,8 +1,7 @@
 """Profiling and cleaning: numeric profile, null report, de-duplication, filters.
 
-Counts that a cleaning step reports are gathered with ``DataFrame.observe``
-where possible, so the numbers come from the same pass that produces the
-cleaned rows instead of an extra scan.
+Counts that a step reports are small aggregates run only when read, so a
+caller that does not need them pays nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -134,33 +133,34 @@ MISSING_PURCHASES_SQL = _missing_sql("purchases", [f.name for f in PURCHASES.fie
 # ------------------------------------------------------------- de-duplication
 
 
-def drop_duplicate_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
-    """Each distinct row once (NULLs equal), with an observation of rows in and out.
+class StepCounts:
+    """Row counts of a cleaning step, computed when first read.
 
-    ``observation.get`` holds ``rows_in`` and ``rows_out`` after the result
-    has been computed; ``rows_in - rows_out`` is the number removed.
+    ``get`` returns ``rows_in``, ``rows_out`` and ``rows_removed``.  The
+    counts are two small jobs, run only when a caller asks for them.
     """
-    seen = Observation(f"dedup_{name}_in")
-    kept = Observation(f"dedup_{name}_out")
-    out = df.observe(seen, F.count(F.lit(1)).alias("rows_in")).dropDuplicates().observe(
-        kept, F.count(F.lit(1)).alias("rows_out")
-    )
-    return out, _PairObservation(seen, kept)
-
 
-class _PairObservation:
-    """Two observations read as one dict after the observed plan has run."""
-
-    def __init__(self, first: Observation, second: Observation):
-        self._first, self._second = first, second
+    def __init__(self, before: DataFrame, after: DataFrame):
+        self._before, self._after = before, after
+        self._value: dict | None = None
 
     @property
     def get(self) -> dict:
-        merged = dict(self._first.get)
-        merged.update(self._second.get)
-        if "rows_in" in merged and "rows_out" in merged:
-            merged["rows_removed"] = merged["rows_in"] - merged["rows_out"]
-        return merged
+        if self._value is None:
+            rows_in, rows_out = self._before.count(), self._after.count()
+            self._value = {"rows_in": rows_in, "rows_out": rows_out, "rows_removed": rows_in - rows_out}
+        return self._value
+
+
+def counted(df: DataFrame, step) -> tuple[DataFrame, StepCounts]:
+    """Apply ``step`` (DataFrame -> DataFrame) and return the result with its row counts."""
+    out = step(df)
+    return out, StepCounts(df, out)
+
+
+def drop_duplicate_rows(df: DataFrame) -> tuple[DataFrame, StepCounts]:
+    """Each distinct row once (NULLs equal), with the counts of rows in, out and removed."""
+    return counted(df, lambda d: d.dropDuplicates())
 
 
 DROP_DUPLICATE_INVOICES_SQL = "SELECT DISTINCT * FROM vendor_invoice"
@@ -189,12 +189,29 @@ WHERE PONumber IS NOT NULL AND Quantity IS NOT NULL AND Dollars IS NOT NULL AND
 """
 
 
-def parse_dates(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, Observation]:
-    """Parse date texts (strict ``YYYY-MM-DD``) and observe the failures per column."""
-    failures = Observation("date_parse_failures")
-    observed = df.observe(failures, *[F.count_if(unparsed(c)).alias(c) for c in columns])
-    out = observed.select(*keep, *[parse_ymd(c).alias(c) for c in columns])
-    return out, failures
+class LazyRow:
+    """A one-row aggregate read as a dict the first time ``get`` is used."""
+
+    def __init__(self, aggregate: DataFrame):
+        self._aggregate = aggregate
+        self._value: dict | None = None
+
+    @property
+    def get(self) -> dict:
+        if self._value is None:
+            self._value = self._aggregate.first().asDict()
+        return self._value
+
+
+def date_failures(df: DataFrame, columns: Sequence[str]) -> LazyRow:
+    """Per column, how many non-null texts failed to parse as a date (one aggregate)."""
+    return LazyRow(df.agg(*[F.count_if(unparsed(c)).alias(c) for c in columns]))
+
+
+def parse_dates(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, LazyRow]:
+    """Parse date texts (strict ``YYYY-MM-DD``); also returns the failure counts per column."""
+    out = df.select(*keep, *[parse_ymd(c).alias(c) for c in columns])
+    return out, date_failures(df, columns)
 
 
 PURCHASE_DATE_COLUMNS = ("PODate", "ReceivingDate", "InvoiceDate", "PayDate")

@@ -95,7 +95,7 @@ def list_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFr
     for table in spark.catalog.listTables(database):
         name = table.name.lower()
         if name in SOURCE_SCHEMAS and not table.isTemporary:
-            ncols = len(spark.catalog.listColumns(table.name, database))
+            ncols = len(spark.catalog.listColumns(f"{database}.{table.name}"))
             rows.append((name, ncols))
     return spark.createDataFrame(sorted(rows), LIST_TABLES_SCHEMA)
 

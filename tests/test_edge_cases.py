@@ -150,7 +150,7 @@ def test_parse_dates_is_strict(spark):
     got = [r.d for r in df.select(parse_ymd("s").alias("d")).collect()]
     assert got == [datetime.date(2024, 1, 5), None, None, None, None, None, None, None, None, datetime.date(2024, 2, 29)]
     out, failures = quality.parse_dates(df.withColumnRenamed("s", "PODate"), ["PODate"])
-    out.collect()
+    assert out.where(out.PODate.isNotNull()).count() == 2
     assert failures.get["PODate"] == 7
 
 

@@ -94,6 +94,8 @@ def _more_cases():
         "stream_vendor_freight_share": (jobs.stream_vendor_freight_share, reports.VENDOR_FREIGHT_SHARE_SQL),
         "stream_daily_invoice_totals": (jobs.stream_daily_invoice_totals, feat.DAILY_INVOICE_TOTALS_SQL),
         "stream_po_rollup": (jobs.stream_po_rollup, feat.PO_ROLLUP_SQL),
+        "vendor_payment_timeliness": (jobs.vendor_payment_timeliness, invoices.VENDOR_PAYMENT_TIMELINESS_SQL),
+        "price_variance": (jobs.price_variance, invoices.PRICE_VARIANCE_SQL),
     }
 
 
