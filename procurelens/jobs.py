@@ -274,21 +274,33 @@ def _prepared_freight(spark, root):
 
 
 def prepare_freight(spark, root):
-    invoices = _t(spark, root, "vendor_invoice")
-    log.info("freight preparation: %s", fr.freight_steps_report(invoices))
-    prepared = _prepared_freight(spark, root)
+    # One de-duplicating shuffle feeds both the step report and the prepared table.
+    distinct = fr.distinct_with_copies(_t(spark, root, "vendor_invoice")).persist()
+    try:
+        log.info("freight preparation: %s", fr.freight_steps_report(distinct))
+        prepared = fr.write_prepared(
+            spark, fr.prepare_from_distinct(distinct.drop("__copies")), _out(spark, root, "prepared", "freight")
+        )
+    finally:
+        distinct.unpersist()
     summary = quality.describe_numeric(prepared, ["Quantity", "Dollars", "Freight", "freight_per_unit"]).collect()
     log.info("cleaned freight table profile: %s", [tuple(r) for r in summary])
     return prepared
 
 
 def prepare_invoices(spark, root):
-    invoices, purchases = _t(spark, root, "vendor_invoice"), _t(spark, root, "purchases")
-    steps = {r["step"]: r["rows_after"] for r in ir.invoice_steps_report(invoices, purchases).collect()}
-    log.info("invoice preparation steps (no_po_lines = matched rows without PO lines): %s", steps)
-    nulls = quality.missing_report(ir.matched_invoices(invoices, purchases)).where(F.col("null_count") > 0).collect()
-    log.info("matched invoice columns with nulls: %s", [(r["column"], r["null_count"]) for r in nulls])
-    prepared = _prepared_invoices(spark, root)
+    # The PO rollup join and the de-duplicating shuffle run once for the report and the table.
+    matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
+    distinct = matched.groupBy(*matched.columns).agg(F.count(F.lit(1)).alias("__copies")).persist()
+    try:
+        report = ir.matched_steps_report(distinct)
+        log.info("invoice preparation steps (no_po_lines = matched rows without PO lines): %s", report["steps"])
+        log.info("matched invoice columns with nulls: %s", report["nulls"])
+        prepared = ir.write_prepared(
+            spark, ir.prepare_from_distinct(distinct.drop("__copies")), _out(spark, root, "prepared", "invoices")
+        )
+    finally:
+        distinct.unpersist()
     balance = feat.label_balance(prepared).collect()
     if any(r["warning"] for r in balance):
         log.warning("risk labels are imbalanced: %s", [tuple(r) for r in balance])

@@ -56,9 +56,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.stddev_samp(v).alias(f"{c}__std"),
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
+            F.approx_count_distinct(v, 0.05).alias(f"{c}__d"),
         ]
     row = df.agg(*aggs).first()
-    quart = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    sizes = {c: (row[f"{c}__n"], row[f"{c}__d"]) for c in columns}
+    quart = exact_quantiles(df, columns, [0.25, 0.5, 0.75], sizes=sizes)
     rows = []
     for c in columns:
         n = row[f"{c}__n"]

@@ -77,7 +77,12 @@ def quantity_quartiles(cleaned: DataFrame) -> tuple[float, float]:
 
 def prepare_freight(invoices: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """The cleaned freight modelling table with per-unit freight, order size and split."""
-    cleaned = quality.clean_freight(invoices)
+    return prepare_from_distinct(invoices.dropDuplicates(), seed, test_share)
+
+
+def prepare_from_distinct(distinct: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
+    """``prepare_freight`` for invoice rows that are already de-duplicated."""
+    cleaned = quality.drop_incomplete(quality.positive_freight(distinct), quality.FREIGHT_REQUIRED)
     q25, q75 = quantity_quartiles(cleaned)
     split = assign_split(cleaned, split_keys(), test_share=test_share, seed=seed)
     return feat.freight_per_unit(split).select(
@@ -117,15 +122,32 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def freight_steps_report(invoices: DataFrame) -> dict:
-    """Counts the job logs: rows per cleaning step, duplicates, null and non-positive freight."""
-    steps = {r["step"]: r["rows_after"] for r in quality.clean_freight_steps(invoices).collect()}
-    nulls = {r["column"]: r["null_count"] for r in quality.missing_report(invoices.dropDuplicates()).collect()}
+def distinct_with_copies(invoices: DataFrame) -> DataFrame:
+    """Each distinct invoice row once with its number of copies (one shuffle)."""
+    return invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("__copies"))
+
+
+def freight_steps_report(distinct: DataFrame) -> dict:
+    """Rows per cleaning step, duplicates, non-positive freight and nulls after de-duplication.
+
+    ``distinct`` comes from ``distinct_with_copies``; everything is one aggregate over it.
+    """
+    columns = [c for c in distinct.columns if c != "__copies"]
+    positive = F.col("Freight") > 0
+    complete = positive & F.col("Quantity").isNotNull() & F.col("Dollars").isNotNull()
+    row = distinct.agg(
+        F.sum("__copies").alias("input"),
+        F.count(F.lit(1)).alias("deduplicated"),
+        F.count_if(positive).alias("positive_freight"),
+        F.count_if(complete).alias("complete"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in columns],
+    ).first()
+    steps = {k: row[k] or 0 for k in ("input", "deduplicated", "positive_freight", "complete")}
     return {
         "steps": steps,
         "duplicates": steps["input"] - steps["deduplicated"],
         "non_positive_or_null_freight": steps["deduplicated"] - steps["positive_freight"],
-        "nulls_after_dedup": nulls,
+        "nulls_after_dedup": {c: row[f"null:{c}"] for c in columns if row[f"null:{c}"]},
     }
 
 

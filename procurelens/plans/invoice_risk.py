@@ -63,7 +63,12 @@ def prepare_invoices(
     invoices: DataFrame, purchases: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Matched, cleaned, labelled invoices with a stratified split column."""
-    cleaned = quality.clean_invoices(matched_invoices(invoices, purchases), feat.RISK_FEATURES)
+    return prepare_from_distinct(matched_invoices(invoices, purchases).dropDuplicates(), seed, test_share)
+
+
+def prepare_from_distinct(distinct: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
+    """``prepare_invoices`` for matched invoice rows that are already de-duplicated."""
+    cleaned = quality.drop_incomplete(distinct, feat.RISK_FEATURES)
     labelled = feat.dollar_gap(cleaned).withColumn("flag_invoice", feat.risk_flag()).drop("dollar_gap")
     split = assign_split(labelled, split_keys(), test_share=test_share, seed=seed, strata=["flag_invoice"])
     return split.select(*PREPARED_COLUMNS)
@@ -74,6 +79,30 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
+def matched_steps_report(distinct: DataFrame) -> dict:
+    """Cleaning steps and null counts of the matched rows from their distinct rows with copies.
+
+    ``distinct`` is ``matched.groupBy(all columns).agg(count as __copies)``;
+    one aggregate gives every figure.
+    """
+    columns = [c for c in distinct.columns if c != "__copies"]
+    complete = None
+    for c in feat.RISK_FEATURES:
+        complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()
+    copies = F.col("__copies")
+    row = distinct.agg(
+        F.sum(F.when(F.col("total_item_dollars").isNull(), copies).otherwise(0)).alias("no_po_lines"),
+        F.sum(copies).alias("input"),
+        F.count(F.lit(1)).alias("deduplicated"),
+        F.count_if(complete).alias("complete"),
+        *[F.sum(F.when(F.col(c).isNull(), copies).otherwise(0)).alias(f"null:{c}") for c in columns],
+    ).first()
+    return {
+        "steps": {k: row[k] or 0 for k in ("no_po_lines", "input", "deduplicated", "complete")},
+        "nulls": {c: row[f"null:{c}"] for c in columns if row[f"null:{c}"]},
+    }
+
+
 def invoice_steps_report(invoices: DataFrame, purchases: DataFrame) -> DataFrame:
     """Rows per invoice cleaning step and the matched rows without PO lines."""
     return quality.clean_invoices_steps(matched_invoices(invoices, purchases), feat.RISK_FEATURES)

@@ -97,6 +97,15 @@ def test_exact_quantiles_match_numpy(spark, generated, small_distinct):
             assert [got[(col, label)][p] for p in (0.0, 0.25, 0.5, 0.75, 1.0)] == pytest.approx(list(expected))
 
 
+@pytest.mark.parametrize("small_distinct", [None, 0])
+def test_ungrouped_exact_quantiles_match_numpy(spark, generated, small_distinct):
+    got = exact_quantiles(generated, ["v", "a"], [0.1, 0.5, 0.9], rows_per_bucket=25, small_distinct=small_distinct)
+    pdf = generated.toPandas()
+    for col in ("v", "a"):
+        expected = np.percentile(pdf[col].dropna().to_numpy(dtype=float), [10, 50, 90])
+        assert [got[(col, None)][p] for p in (0.1, 0.5, 0.9)] == pytest.approx(list(expected))
+
+
 def test_top_margins_match_all_pairs(spark):
     rnd = random.Random(3)
     descs = ["X", "x", "X ", "Y", None]
