@@ -169,8 +169,9 @@ def pareto_share(purchases: DataFrame, rows_per_bucket: int | None = None) -> Da
         bucket="__b",
         running=["total_value"],
     )
-    grand = totals.agg(F.sum("total_value").alias("grand")).withColumn("__k", F.lit(1))
-    joined = positioned.withColumn("__k", F.lit(1)).join(F.broadcast(grand), "__k")
+    # the grand total is one number
+    grand_total = totals.agg(F.sum("total_value")).first()[0]
+    joined = positioned.withColumn("grand", F.lit(grand_total).cast("decimal(38,2)"))
     return joined.select(
         "Description",
         "total_value",
