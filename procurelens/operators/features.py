@@ -97,7 +97,13 @@ def invoice_features(invoices: DataFrame, rollup: DataFrame, extra: tuple[str, .
         days_between(parse_ymd("PayDate"), parse_ymd("InvoiceDate")).alias("days_to_pay"),
         *extra,
     )
-    return inv.join(rollup, "PONumber", "left").select(*INVOICE_FEATURE_COLUMNS, *extra)
+    # Invoices without a PO number cannot match; they bypass the join so that
+    # they do not all hash to one shuffle partition.
+    keyed = inv.where(F.col("PONumber").isNotNull()).join(rollup, "PONumber", "left")
+    unkeyed = inv.where(F.col("PONumber").isNull()).select(
+        *inv.columns, *[F.lit(None).cast(rollup.schema[c].dataType).alias(c) for c in rollup.columns if c != "PONumber"]
+    )
+    return keyed.unionByName(unkeyed).select(*INVOICE_FEATURE_COLUMNS, *extra)
 
 
 INVOICE_FEATURES_SQL = f"""
@@ -203,9 +209,10 @@ WHERE COALESCE(ABS(invoice_dollars - total_item_dollars) > 5.00, FALSE)
 def orphan_invoices(invoices: DataFrame, purchases: DataFrame) -> DataFrame:
     """Invoice rows whose PONumber is NULL or matches no purchase line."""
     po_keys = purchases.where(F.col("PONumber").isNotNull()).select("PONumber").distinct()
-    return invoices.join(po_keys, "PONumber", "left_anti").select(
-        "VendorNumber", "VendorName", "PONumber", "Dollars", "Freight", "loaded_at"
-    )
+    columns = ["VendorNumber", "VendorName", "PONumber", "Dollars", "Freight", "loaded_at"]
+    # NULL PO numbers never match; they skip the anti join instead of piling into one partition
+    keyed = invoices.where(F.col("PONumber").isNotNull()).join(po_keys, "PONumber", "left_anti").select(*columns)
+    return keyed.unionByName(invoices.where(F.col("PONumber").isNull()).select(*columns))
 
 
 ORPHAN_INVOICES_SQL = """
