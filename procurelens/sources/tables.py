@@ -148,3 +148,52 @@ GROUP BY table_name
 COPY_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_written FROM {name}" for name in SOURCE_TABLES
 )
+
+
+# ------------------------------------------------------------------ JDBC
+
+
+def load_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a table over JDBC, split into ``num_partitions`` range reads on ``partition_column``.
+
+    Credentials and driver options come from the caller in ``properties``.
+    Without a partition column the read is a single task, so give one for
+    large tables (e.g. ``PONumber``).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    return reader.load()
+
+
+def copy_tables_to_jdbc(spark: SparkSession, root: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Copy the five tables into a JDBC database, replacing existing tables, and verify row counts."""
+    rows = []
+    for name in SOURCE_TABLES:
+        src = load_table(spark, root, name)
+        writer = src.write.mode("overwrite").format("jdbc").option("url", url).option("dbtable", name)
+        for key, value in (properties or {}).items():
+            writer = writer.option(key, value)
+        writer.save()
+        src_count = src.count()
+        out_count = load_jdbc_table(spark, url, name, properties).count()
+        if src_count != out_count:
+            raise RuntimeError(f"copy of {name}: {out_count} rows read back, {src_count} in source")
+        rows.append((name, out_count))
+    return spark.createDataFrame(rows, COPY_SCHEMA)
