@@ -740,3 +740,7 @@ def price_variance(spark, root):
     from procurelens.operators.invoices import price_variance as variance
 
     return variance(_t(spark, root, "purchases"), _t(spark, root, "purchase_prices"))
+
+
+def stock_value_by_store(spark, root):
+    return reports.stock_value_by_store(_t(spark, root, "begin_inventory"), _t(spark, root, "end_inventory"))

@@ -120,8 +120,18 @@ def risk_estimator(
         return Pipeline(stages=[scaler, assembler, est])
     if name == "tree":
         depth = UNLIMITED_DEPTH if max_depth is None else max_depth
+        # Deep trees keep each row's node id between levels instead of re-walking
+        # the tree, checkpointing that cache every 10 levels to the session's
+        # checkpoint folder so its lineage stays short.
         est = DecisionTreeClassifier(
-            maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed, weightCol="weight", impurity="gini", maxBins=MAX_BINS
+            maxDepth=depth,
+            minInstancesPerNode=min_leaf,
+            seed=seed,
+            weightCol="weight",
+            impurity="gini",
+            maxBins=MAX_BINS,
+            cacheNodeIds=depth >= 10,
+            checkpointInterval=10,
         )
     elif name == "forest":
         est = RandomForestClassifier(

@@ -601,3 +601,32 @@ GROUP BY Description
 ORDER BY estimated_sales DESC NULLS LAST, Description ASC NULLS LAST
 LIMIT 10
 """
+
+
+def stock_value_by_store(begin: DataFrame, end: DataFrame) -> DataFrame:
+    """Per snapshot and Store: stock rows, units, shelf value, and items held below zero.
+
+    ``stock_value`` sums onHand x Price (NULL when no row has both); items
+    below zero flag shrinkage or counting errors.  Both snapshots are read in
+    one union and aggregated in one pass.
+    """
+    cols = ["Store", "onHand", "Price"]
+    stock = begin.select(F.lit("begin").alias("snapshot"), *cols).unionByName(
+        end.select(F.lit("end").alias("snapshot"), *cols)
+    )
+    return stock.groupBy("snapshot", "Store").agg(
+        F.count(F.lit(1)).cast("long").alias("items"),
+        F.sum("onHand").cast("long").alias("units"),
+        F.sum(F.col("onHand") * F.col("Price")).cast("decimal(38,2)").alias("stock_value"),
+        F.count_if(F.col("onHand") < 0).cast("long").alias("items_below_zero"),
+    )
+
+
+STOCK_VALUE_BY_STORE_SQL = """
+WITH s AS (SELECT 'begin' AS snapshot, Store, onHand, Price FROM begin_inventory
+           UNION ALL SELECT 'end', Store, onHand, Price FROM end_inventory)
+SELECT snapshot, Store, CAST(COUNT(*) AS BIGINT) AS items, CAST(SUM(onHand) AS BIGINT) AS units,
+       CAST(SUM(onHand * Price) AS DECIMAL(38,2)) AS stock_value,
+       CAST(COUNT(*) FILTER (WHERE onHand < 0) AS BIGINT) AS items_below_zero
+FROM s GROUP BY snapshot, Store
+"""

@@ -96,6 +96,7 @@ def _more_cases():
         "stream_po_rollup": (jobs.stream_po_rollup, feat.PO_ROLLUP_SQL),
         "vendor_payment_timeliness": (jobs.vendor_payment_timeliness, invoices.VENDOR_PAYMENT_TIMELINESS_SQL),
         "price_variance": (jobs.price_variance, invoices.PRICE_VARIANCE_SQL),
+        "stock_value_by_store": (jobs.stock_value_by_store, reports.STOCK_VALUE_BY_STORE_SQL),
     }
 
 
