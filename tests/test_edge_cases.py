@@ -1,4 +1,7 @@
-"""Hand-computed cases for the rules that differ from a naive reading."""
+"""Hand-computed cases for the rules that differ from a naive reading.
+
+Every row in these tests is made up for the test; names such as vendor "A" are placeholders.
+"""
 
 from __future__ import annotations
 
