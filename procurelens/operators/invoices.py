@@ -60,30 +60,55 @@ WHERE rn = 1
 """
 
 
-def merge_invoice_updates(spark: SparkSession, landed: DataFrame, table_path: str) -> tuple[DataFrame, int]:
+PO_BLOCK = 100_000  # PO numbers per partition of the current-invoice table
+MAX_PRUNED_BLOCKS = 10_000
+
+
+def merge_invoice_updates(
+    spark: SparkSession, landed: DataFrame, table_path: str, po_block: int = PO_BLOCK
+) -> tuple[DataFrame, int]:
     """Upsert ``landed`` into the current-invoice table at ``table_path``.
 
-    The merged table (previous rows plus the landed batch, reduced per key)
-    is checkpointed to the session's checkpoint folder before the table is
-    overwritten, so the write never reads the files it replaces.  Applying the
-    same rows again, or in other batches, gives the same table.  Returns the
-    table read back and the number of landed rows with a NULL key part.
+    The table is partitioned by ``po_block`` = PONumber div ``po_block``, a
+    function of the key, so every version of an invoice lives in one
+    partition.  PO numbers grow over time, so a landed batch touches few
+    blocks: only those partitions are read (partition pruning on the batch's
+    block ids), reduced with the batch, checkpointed
+    into the session's checkpoint folder (the write must not read the files
+    it replaces) and overwritten with dynamic partition overwrite.  Applying
+    the same rows again, or in other batches, gives the same table.
+
+    Returns the whole table read back and the number of landed rows with a
+    NULL key part (they are not merged).
     """
     null_keys = landed.where(F.col("VendorNumber").isNull() | F.col("PONumber").isNull()).count()
-    incoming = landed.select(*CURRENT_COLUMNS)
+    block = F.floor(F.col("PONumber") / F.lit(po_block)).cast("long")
+    incoming = landed.where(F.col("VendorNumber").isNotNull() & F.col("PONumber").isNotNull()).select(*CURRENT_COLUMNS)
     if path_exists(spark, table_path):
-        incoming = spark.read.schema(_current_schema()).parquet(table_path).select(*CURRENT_COLUMNS).unionByName(incoming)
+        current = spark.read.schema(_current_schema(with_block=True)).parquet(table_path)
+        # The blocks a batch touches are few ids; at most MAX_PRUNED_BLOCKS are
+        # listed for partition pruning, beyond that every partition is read.
+        blocks = [r[0] for r in incoming.select(block).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
+        if len(blocks) <= MAX_PRUNED_BLOCKS:
+            current = current.where(F.col("po_block").isin(blocks))
+        incoming = current.select(*CURRENT_COLUMNS).unionByName(incoming)
     ensure_checkpoint_dir(spark)
-    merged = latest_versions(incoming).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path), null_keys
+    merged = latest_versions(incoming).withColumn("po_block", block).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("po_block")
+        .parquet(table_path)
+    )
+    return spark.read.schema(_current_schema(with_block=True)).parquet(table_path).select(*CURRENT_COLUMNS), null_keys
 
 
-def _current_schema():
-    from pyspark.sql.types import StructType
+def _current_schema(with_block: bool = False):
+    from pyspark.sql.types import LongType, StructField, StructType
 
     fields = {f.name: f for f in VENDOR_INVOICE.fields}
-    return StructType([fields[c] for c in CURRENT_COLUMNS])
+    extra = [StructField("po_block", LongType(), True)] if with_block else []
+    return StructType([fields[c] for c in CURRENT_COLUMNS] + extra)
 
 
 def resent_invoices(invoices: DataFrame) -> DataFrame:
