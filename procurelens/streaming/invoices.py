@@ -8,9 +8,11 @@ neither loses nor repeats a file:
 * ``stream_invoice_risk_flags`` is a stream-static join against the PO
   rollup, appended to a Parquet sink whose commit log makes the output
   exactly-once.
-* The running aggregates (per vendor, per day, per PO) keep their state in
-  the state store and rewrite their result table from the full state on
+* The running aggregates per vendor and per day keep their state in the
+  state store and rewrite their (small) result table from the full state on
   every micro-batch, which is idempotent when a batch is replayed.
+* The per-PO rollup emits only the keys a micro-batch changed and upserts
+  them into a table partitioned by PO block, rewriting only touched blocks.
 
 No watermark is set: late invoices must still update their day or vendor,
 so state is kept per key (vendors, days, POs), which grows with the number
@@ -26,7 +28,7 @@ from procurelens.functions.dates import days_between, parse_ymd
 from procurelens.functions.numeric import percentage
 from procurelens.operators import features as feat
 from procurelens.sources.schemas import PURCHASES, VENDOR_INVOICE
-from procurelens.storage import path_exists
+from procurelens.storage import ensure_checkpoint_dir, path_exists
 
 FILES_PER_BATCH = 1
 
@@ -118,14 +120,53 @@ def stream_daily_invoice_totals(
     return spark.read.parquet(output)
 
 
+PO_BLOCK = 100_000  # PO numbers per partition of the stored per-(PO, brand) totals
+MAX_PRUNED_BLOCKS = 10_000
+
+
+def _upsert_brand_totals(spark: SparkSession, changed: DataFrame, table_path: str, po_block: int) -> None:
+    # ``changed`` holds the cumulative totals of the (PONumber, Brand) keys a
+    # micro-batch touched.  Only the PO blocks they fall in are read back;
+    # their other keys are kept, the touched keys replaced, and those
+    # partitions overwritten.  Replaying a batch writes the same rows.
+    block = F.floor(F.col("PONumber") / F.lit(po_block)).cast("long")
+    changed = changed.withColumn("po_block", block)
+    merged = changed
+    if path_exists(spark, table_path):
+        current = spark.read.parquet(table_path)
+        blocks = [r[0] for r in changed.select("po_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
+        if len(blocks) <= MAX_PRUNED_BLOCKS:
+            current = current.where(F.col("po_block").isin(blocks))
+        keys = changed.select(F.col("PONumber").alias("__po"), F.col("Brand").alias("__brand"))
+        untouched = current.join(
+            keys, (current["PONumber"] == keys["__po"]) & current["Brand"].eqNullSafe(keys["__brand"]), "left_anti"
+        )
+        merged = untouched.unionByName(changed)
+    ensure_checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("po_block").parquet(table_path)
+
+
+def rollup_from_brand_totals(brand_totals: DataFrame) -> DataFrame:
+    """Per PONumber: distinct non-null brands, units, dollars and mean receiving delay."""
+    return brand_totals.groupBy("PONumber").agg(
+        F.count("Brand").cast("long").alias("total_brands"),
+        F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("total_item_quantity"),
+        F.coalesce(F.sum("d"), F.lit(0)).cast("decimal(28,2)").alias("total_item_dollars"),
+        F.when(F.sum("delay_n") > 0, F.sum("delay_sum") / F.sum("delay_n")).alias("avg_receiving_delay"),
+    )
+
+
 def stream_po_rollup(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, glob: str | None = None
+    spark: SparkSession, landing: str, output: str, checkpoint: str, glob: str | None = None, po_block: int = PO_BLOCK
 ) -> DataFrame:
     """Per-PO line totals maintained as purchase lines land.
 
     Distinct brands cannot be counted by a streaming aggregate directly, so
-    state is kept per (PONumber, Brand) and rolled up to the PO when the
-    result table is rewritten.
+    state is kept per (PONumber, Brand).  Each micro-batch emits only the keys
+    it changed (update mode) and upserts them into a table partitioned by PO
+    block, so a batch rewrites the blocks it touched, not the whole history.
+    The PO rollup is read from that table.
     """
     lines = landing_stream(spark, landing, PURCHASES, glob).where(F.col("PONumber").isNotNull())
     delay = days_between(parse_ymd("ReceivingDate"), parse_ymd("PODate"))
@@ -136,17 +177,15 @@ def stream_po_rollup(
         F.count(delay).alias("delay_n"),
     )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("PONumber").agg(
-            F.count("Brand").alias("total_brands"),
-            F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("total_item_quantity"),
-            F.coalesce(F.sum("d"), F.lit(0)).cast("decimal(28,2)").alias("total_item_dollars"),
-            F.when(F.sum("delay_n") > 0, F.sum("delay_sum") / F.sum("delay_n")).alias("avg_receiving_delay"),
-        )
-
-    _complete_to_table(per_brand, finish, output, checkpoint)
-    return spark.read.parquet(output)
-
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _upsert_brand_totals(spark, batch, output, po_block)
 
-def has_output(spark: SparkSession, output: str) -> bool:
-    return path_exists(spark, output)
+    query = (
+        per_brand.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return rollup_from_brand_totals(spark.read.parquet(output))
