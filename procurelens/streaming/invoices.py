@@ -51,7 +51,10 @@ def stream_invoice_risk_flags(
 ) -> DataFrame:
     """Append each landed invoice's risk label to ``output``; returns the whole output table."""
     invoices = landing_stream(spark, landing, VENDOR_INVOICE, glob)
-    rollup = feat.po_rollup(purchases)
+    # The PO totals are computed once and checkpointed, so a micro-batch joins
+    # a stored table instead of re-aggregating every purchase line.
+    ensure_checkpoint_dir(spark)
+    rollup = feat.po_rollup(purchases).checkpoint(eager=True)
     matched = feat.invoice_features(invoices, rollup, extra=("loaded_at",))
     flagged = feat.dollar_gap(matched).select(
         "PONumber", "loaded_at", "dollar_gap", "avg_receiving_delay", feat.risk_flag().alias("flag_invoice")
