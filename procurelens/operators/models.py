@@ -8,7 +8,7 @@ Training runs on Spark executors (MLlib's distributed least squares, tree
 induction over binned features, L-BFGS); the driver only holds the fitted
 parameters.  The tuning grid fits one tree per (setting, fold) from a
 thread pool, the way ``CrossValidator(parallelism=...)`` does, so that the
-per-fold scores can be reported too.
+per-fold scores can be reported too; the depths of the grid share one fit.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from procurelens.operators.features import RISK_FEATURES
 from procurelens.operators.sampling import SEED, standardizer
@@ -184,30 +184,6 @@ GRID_SCHEMA = StructType(
     ]
 )
 
-TUNE_SCHEMA = StructType(
-    [
-        StructField("max_depth", IntegerType(), True),
-        StructField("min_leaf", IntegerType(), False),
-        StructField("mean_f1", DoubleType(), True),
-        StructField("chosen", BooleanType(), False),
-    ]
-)
-
-
-def _fold_scores(model: PipelineModel, held_out: DataFrame, label: str) -> tuple[float, float, float]:
-    scored = risk_scores(model, held_out, [label])
-    y, p = F.col(label), F.col("prediction")
-    c = scored.agg(
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"),
-    ).first()
-    precision = c["tp"] / (c["tp"] + c["fp"]) if c["tp"] + c["fp"] else 0.0
-    recall = c["tp"] / (c["tp"] + c["fn"]) if c["tp"] + c["fn"] else 0.0
-    f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-    return precision, recall, f1
-
-
 def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column]:
     # Balanced class weights of each fold's training part (all other folds),
     # from one aggregate of the (fold, class) counts.
@@ -225,6 +201,39 @@ def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column
     return weights
 
 
+def _tree_structure(node, depth_left: int):
+    # (prediction, split feature index or None, threshold, left, right) down to
+    # ``depth_left`` levels; a deeper subtree is not needed by any cut.
+    prediction = float(node.prediction())
+    if depth_left == 0 or node.getClass().getSimpleName() == "LeafNode":
+        return (prediction, None, None, None, None)
+    split = node.split()
+    return (
+        prediction,
+        int(split.featureIndex()),
+        float(split.threshold()),
+        _tree_structure(node.leftChild(), depth_left - 1),
+        _tree_structure(node.rightChild(), depth_left - 1),
+    )
+
+
+def cut_tree_prediction(structure, depth: int, features: Sequence[str]) -> F.Column:
+    """Class predicted by a fitted tree cut at ``depth``, as a native CASE expression.
+
+    A node's prediction is the majority (weighted) class of the training rows
+    that reach it, so cutting a greedily grown tree at ``depth`` predicts
+    exactly what a tree grown only to ``depth`` with the same data and
+    settings predicts.
+    """
+    prediction, feature, threshold, left, right = structure
+    if depth == 0 or feature is None:
+        return F.lit(prediction)
+    value = F.col(features[feature]).cast("double")
+    return F.when(value <= F.lit(threshold), cut_tree_prediction(left, depth - 1, features)).otherwise(
+        cut_tree_prediction(right, depth - 1, features)
+    )
+
+
 def tree_grid_scores(
     train_with_folds: DataFrame,
     depths: Sequence[int | None] = TUNE_DEPTHS,
@@ -236,24 +245,51 @@ def tree_grid_scores(
 ) -> DataFrame:
     """Class-1 precision, recall and F1 on each held-out fold for every grid setting.
 
-    Each fit trains on the other folds with class weights balanced on those
-    rows, as a class-weighted estimator inside a cross-validation would.
-    Fits run concurrently from a thread pool over one persisted input.
+    Each (minimum leaf, fold) pair fits one tree of the largest depth on the
+    other folds, with class weights balanced on those rows, as a
+    class-weighted estimator inside a cross-validation would.  Shallower
+    settings are that tree cut at their depth (see ``cut_tree_prediction``),
+    so a depth grid costs one fit, and every depth is scored on the held-out
+    fold in the same aggregate pass.  Fits run concurrently from a thread pool
+    over one persisted input.
     """
     spark: SparkSession = train_with_folds.sparkSession
     data = train_with_folds.persist()
     fold_weights = _fold_weights(data, folds, label)
+    deepest = None if any(d is None for d in depths) else max(depths)
+    deepest_limit = UNLIMITED_DEPTH if deepest is None else deepest
+    cuts = sorted({d for d in depths if d is not None and d < deepest_limit})
 
     def run(task):
-        depth, leaf, fold = task
+        leaf, fold = task
         part = with_risk_label(data.where(F.col("fold") != fold).withColumn("weight", fold_weights[fold]), label)
-        model = risk_estimator("tree", part, features, max_depth=depth, min_leaf=leaf).fit(part)
-        return (depth, leaf, fold, *_fold_scores(model, data.where(F.col("fold") == fold), label))
-
-    tasks = list(itertools.product(depths, min_leaves, range(folds)))
+        model = risk_estimator("tree", part, features, max_depth=deepest, min_leaf=leaf).fit(part)
+        structure = _tree_structure(model.stages[-1]._java_obj.rootNode(), max(cuts, default=0))
+        held_out = model.transform(data.where(F.col("fold") == fold))
+        predictions = {deepest: F.col("prediction")}
+        predictions.update({d: cut_tree_prediction(structure, d, features) for d in cuts})
+        y = F.col(label)
+        aggs = []
+        for i, (d, p) in enumerate(predictions.items()):
+            aggs += [
+                F.count_if((y == 1) & (p == 1)).alias(f"tp{i}"),
+                F.count_if((y == 0) & (p == 1)).alias(f"fp{i}"),
+                F.count_if((y == 1) & (p == 0)).alias(f"fn{i}"),
+            ]
+        c = held_out.agg(*aggs).first()
+        out = []
+        for i, d in enumerate(predictions):
+            tp, fp, fn = c[f"tp{i}"], c[f"fp{i}"], c[f"fn{i}"]
+            precision = tp / (tp + fp) if tp + fp else 0.0
+            recall = tp / (tp + fn) if tp + fn else 0.0
+            f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+            out.append((d, leaf, fold, precision, recall, f1))
+        return out
+
+    tasks = list(itertools.product(min_leaves, range(folds)))
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            rows = list(pool.map(run, tasks))
+            rows = [r for rs in pool.map(run, tasks) for r in rs if r[0] in depths]
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, GRID_SCHEMA)

@@ -297,9 +297,6 @@ def clean_invoices_steps(features: DataFrame, required: Sequence[str]) -> DataFr
 
 # -------------------------------------------------------------- quarantine
 
-QUARANTINE_CHECKS = ("null_po", "null_quantity", "null_dollars", "bad_po_date", "bad_receiving_date")
-
-
 def quarantine_reason() -> F.Column:
     """The first failed check of a purchase line, or NULL when it passes all of them."""
     return (

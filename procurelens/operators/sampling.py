@@ -91,14 +91,6 @@ def balanced_weights(train: DataFrame, label: str) -> DataFrame:
     )
 
 
-def with_balanced_weight(df: DataFrame, label: str, weight_col: str = "weight", train_only: str | None = "split") -> DataFrame:
-    """Attach each row's class weight computed from the training rows."""
-    base = df.where(F.col(train_only) == "train") if train_only else df
-    weights = balanced_weights(base, label).select(label, F.col("weight").alias(weight_col))
-    # the weight table has one row per class: a bounded broadcast
-    return df.join(F.broadcast(weights), label, "left")
-
-
 def standardizer(train: DataFrame, features: Sequence[str], suffix: str = "__z") -> tuple[SQLTransformer, dict]:
     """Fit z-scores on training rows (mean, population std; a zero std scales by 1).
 

@@ -103,11 +103,6 @@ def matched_steps_report(distinct: DataFrame) -> dict:
     }
 
 
-def invoice_steps_report(invoices: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Rows per invoice cleaning step and the matched rows without PO lines."""
-    return quality.clean_invoices_steps(matched_invoices(invoices, purchases), feat.RISK_FEATURES)
-
-
 # ------------------------------------------------------------ stated results
 
 MATCHED_SQL = feat.INVOICE_FEATURES_SQL

@@ -40,19 +40,6 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
-class Sources:
-    """Lazy accessors for the five tables under one root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
-            return load_table(self.spark, self.root, name)
-        raise AttributeError(name)
-
-
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Register each source table as a temporary view named after the table."""
     for name in SOURCE_TABLES:

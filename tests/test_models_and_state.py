@@ -125,3 +125,17 @@ def test_score_invoice_risk_labels_agree(spark, root):
         ((F.col("label") == "RISKY") != (F.col("prediction") == 1)) | ((F.col("risk_proba") > 0.5) != (F.col("prediction") == 1))
     ).count()
     assert wrong == 0
+
+
+def test_cut_tree_predicts_like_a_shallow_fit(spark, invoices_prepared):
+    train = models.class_weighted(ir.train_rows(invoices_prepared))
+    labelled = models.with_risk_label(train)
+    deep = models.risk_estimator("tree", labelled, max_depth=None, min_leaf=2).fit(labelled)
+    structure = models._tree_structure(deep.stages[-1]._java_obj.rootNode(), 7)
+    test = ir.test_rows(invoices_prepared)
+    for depth in (1, 3, 5, 7):
+        shallow = models.risk_estimator("tree", labelled, max_depth=depth, min_leaf=2).fit(labelled)
+        both = shallow.transform(test).select(
+            F.col("prediction").alias("fitted"), models.cut_tree_prediction(structure, depth, models.RISK_FEATURES).alias("cut")
+        )
+        assert both.where(F.col("fitted") != F.col("cut")).count() == 0, depth
