@@ -14,6 +14,7 @@ per-fold scores can be reported too; the depths of the grid share one fit.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -97,6 +98,7 @@ def risk_estimator(
     seed: int = SEED,
     max_depth: int | None = 5,
     min_leaf: int = 1,
+    cache_node_ids: bool | None = None,
 ) -> Pipeline:
     """Unfitted class-weighted pipeline ('logistic', 'tree' or 'forest') on ``features``.
 
@@ -130,7 +132,7 @@ def risk_estimator(
             weightCol="weight",
             impurity="gini",
             maxBins=MAX_BINS,
-            cacheNodeIds=depth >= 10,
+            cacheNodeIds=depth >= 10 if cache_node_ids is None else cache_node_ids,
             checkpointInterval=10,
         )
     elif name == "forest":
@@ -184,7 +186,11 @@ GRID_SCHEMA = StructType(
     ]
 )
 
-def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column]:
+ROWS_PER_TREE_PARTITION = 250_000
+CACHE_NODE_IDS_ROWS = 1_000_000  # below this, re-walking the tree is cheaper than caching node ids
+
+
+def _fold_weights(data: DataFrame, folds: int, label: str) -> tuple[dict[int, F.Column], int]:
     # Balanced class weights of each fold's training part (all other folds),
     # from one aggregate of the (fold, class) counts.
     counts = {(r["fold"], r[label]): r["n"] for r in data.groupBy("fold", label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -198,7 +204,7 @@ def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column
         for c, n in present.items():
             expr = F.when(F.col(label) == c, F.lit(total / (len(present) * n))).otherwise(expr)
         weights[k] = expr
-    return weights
+    return weights, sum(counts.values())
 
 
 def _tree_structure(node, depth_left: int):
@@ -254,8 +260,12 @@ def tree_grid_scores(
     over one persisted input.
     """
     spark: SparkSession = train_with_folds.sparkSession
-    data = train_with_folds.persist()
-    fold_weights = _fold_weights(data, folds, label)
+    fold_weights, rows = _fold_weights(train_with_folds, folds, label)
+    # Every tree level is a pass with one task per partition; size the
+    # persisted input by its rows so small folds do not pay per-task overhead
+    # and large ones keep the whole cluster busy.
+    partitions = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(rows / ROWS_PER_TREE_PARTITION)))
+    data = train_with_folds.repartition(partitions).persist()
     deepest = None if any(d is None for d in depths) else max(depths)
     deepest_limit = UNLIMITED_DEPTH if deepest is None else deepest
     cuts = sorted({d for d in depths if d is not None and d < deepest_limit})
@@ -263,7 +273,9 @@ def tree_grid_scores(
     def run(task):
         leaf, fold = task
         part = with_risk_label(data.where(F.col("fold") != fold).withColumn("weight", fold_weights[fold]), label)
-        model = risk_estimator("tree", part, features, max_depth=deepest, min_leaf=leaf).fit(part)
+        model = risk_estimator(
+            "tree", part, features, max_depth=deepest, min_leaf=leaf, cache_node_ids=rows >= CACHE_NODE_IDS_ROWS
+        ).fit(part)
         structure = _tree_structure(model.stages[-1]._java_obj.rootNode(), max(cuts, default=0))
         held_out = model.transform(data.where(F.col("fold") == fold))
         predictions = {deepest: F.col("prediction")}
