@@ -47,3 +47,13 @@ def test_jdbc_round_trip_in_process(spark):
     assert counts["vendor_invoice"] == tables.load_table(spark, data_dir("sf0.001"), "vendor_invoice").count()
     back = tables.load_jdbc_table(spark, url, "purchases", props, "PONumber", 0, 100000, 4)
     assert back.count() == counts["purchases"]
+
+
+def test_recommended_settings_scale_with_input():
+    from procurelens.session import recommended_conf
+
+    small = recommended_conf(10 * 1024 * 1024, 8)
+    big = recommended_conf(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
