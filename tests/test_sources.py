@@ -57,3 +57,12 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_runs_a_job(spark, capsys, tmp_path):
+    from procurelens.__main__ import job_names, main
+
+    assert "top_vendors" in job_names() and "invoice_risk_labels" in job_names()
+    out = str(tmp_path / "top_vendors")
+    main(["top_vendors", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == 10
