@@ -20,7 +20,7 @@ from procurelens.plans import freight as fr
 from procurelens.plans import invoice_risk as ir
 from procurelens.sources import tables
 from procurelens.sources.tables import load_table
-from procurelens.storage import path_exists, source_key, store_path
+from procurelens.storage import ensure_checkpoint_dir, path_exists, source_key, store_path
 
 
 log = logging.getLogger(__name__)
@@ -263,14 +263,22 @@ def orphan_invoices(spark, root):
 # ------------------------------------------------------- prepared tables
 
 
-def _prepared_invoices(spark, root):
+def _reusable(spark, df):
+    # Read more than once (model fits, several statistics): checkpoint into
+    # the session's shared checkpoint folder so every pass reads the same
+    # materialised rows and a lost executor recomputes from there.
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def _prepared_invoices(spark, root, reuse=True):
     prepared = ir.prepare_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
-    return ir.write_prepared(spark, prepared, _out(spark, root, "prepared", "invoices"))
+    return _reusable(spark, prepared) if reuse else prepared
 
 
-def _prepared_freight(spark, root):
+def _prepared_freight(spark, root, reuse=True):
     prepared = fr.prepare_freight(_t(spark, root, "vendor_invoice"))
-    return fr.write_prepared(spark, prepared, _out(spark, root, "prepared", "freight"))
+    return _reusable(spark, prepared) if reuse else prepared
 
 
 def prepare_freight(spark, root):
@@ -308,15 +316,15 @@ def prepare_invoices(spark, root):
 
 
 def label_balance(spark, root):
-    return feat.label_balance(_prepared_invoices(spark, root))
+    return feat.label_balance(_prepared_invoices(spark, root, reuse=False))
 
 
 def correlation_matrix(spark, root):
-    return stats.correlation_matrix(_prepared_invoices(spark, root), [*feat.RISK_FEATURES, "flag_invoice"])
+    return stats.correlation_matrix(_prepared_invoices(spark, root, reuse=False), [*feat.RISK_FEATURES, "flag_invoice"])
 
 
 def welch_ttest(spark, root):
-    return stats.welch_ttest(_prepared_invoices(spark, root), feat.RISK_FEATURES)
+    return stats.welch_ttest(_prepared_invoices(spark, root, reuse=False), feat.RISK_FEATURES)
 
 
 def significant_features(spark, root):
@@ -339,7 +347,7 @@ def train_test_split(spark, root):
 
 
 def stratified_split(spark, root):
-    return _prepared_invoices(spark, root).select("PONumber", "flag_invoice", "split")
+    return _prepared_invoices(spark, root, reuse=False).select("PONumber", "flag_invoice", "split")
 
 
 def standardize(spark, root):
@@ -347,7 +355,7 @@ def standardize(spark, root):
 
 
 def balanced_weights_job(spark, root):
-    return balanced_weights(ir.train_rows(_prepared_invoices(spark, root)), "flag_invoice")
+    return balanced_weights(ir.train_rows(_prepared_invoices(spark, root, reuse=False)), "flag_invoice")
 
 
 def cross_validation_folds(spark, root):
@@ -358,8 +366,8 @@ def cross_validation_folds(spark, root):
 # -------------------------------------------------------------- evaluation
 
 
-def _standin_predictions(spark, root):
-    test = ir.test_rows(_prepared_invoices(spark, root))
+def _standin_predictions(spark, root, reuse=True):
+    test = ir.test_rows(_prepared_invoices(spark, root, reuse=reuse))
     return test.select(
         "PONumber",
         "flag_invoice",
@@ -369,15 +377,15 @@ def _standin_predictions(spark, root):
 
 
 def classifier_metrics(spark, root):
-    return metrics.classifier_metrics(_standin_predictions(spark, root), "flag_invoice", "prediction")
+    return metrics.classifier_metrics(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
 
 
 def classification_report(spark, root):
-    return metrics.classification_report(_standin_predictions(spark, root), "flag_invoice", "prediction")
+    return metrics.classification_report(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
 
 
 def confusion_matrix(spark, root):
-    return metrics.confusion_matrix(_standin_predictions(spark, root), "flag_invoice", "prediction")
+    return metrics.confusion_matrix(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
 
 
 def roc_curve(spark, root):
@@ -397,7 +405,7 @@ def pr_auc(spark, root):
 
 
 def regression_metrics(spark, root):
-    test = _prepared_freight(spark, root).where(F.col("split") == "test")
+    test = _prepared_freight(spark, root, reuse=False).where(F.col("split") == "test")
     scored = test.select(F.col("Freight").cast("double").alias("actual"), (F.col("Dollars").cast("double") * 0.01).alias("predicted"))
     return metrics.regression_metrics(scored, "actual", "predicted")
 
