@@ -175,12 +175,20 @@ def parse_purchase_dates(spark, root):
 
 
 def clean_freight(spark, root):
-    invoices = _t(spark, root, "vendor_invoice")
-    cleaned_path = _out(spark, root, "cleaned", "freight")
-    quality.clean_freight(invoices).write.mode("overwrite").parquet(cleaned_path)
-    nulls = quality.missing_report(invoices.dropDuplicates()).where(F.col("null_count") > 0).collect()
-    log.info("freight rows after de-duplication with nulls: %s", [(r["column"], r["null_count"]) for r in nulls])
-    return quality.clean_freight_steps(invoices)
+    # One de-duplicating shuffle feeds the cleaned rows, the null report and the step counts.
+    distinct = fr.distinct_with_copies(_t(spark, root, "vendor_invoice")).persist()
+    try:
+        report = fr.freight_steps_report(distinct)
+        log.info("freight rows after de-duplication with nulls: %s", report["nulls_after_dedup"])
+        cleaned = quality.drop_incomplete(quality.positive_freight(distinct.drop("__copies")), quality.FREIGHT_REQUIRED)
+        cleaned.write.mode("overwrite").parquet(_out(spark, root, "cleaned", "freight"))
+    finally:
+        distinct.unpersist()
+    steps = report["steps"]
+    names = ["input", "deduplicated", "positive_freight", "complete"]
+    return spark.createDataFrame(
+        [(n, i, int(steps[n])) for i, n in enumerate(names, 1)], "step string, step_order int, rows_after bigint"
+    )
 
 
 def clean_invoices(spark, root):
