@@ -32,7 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            print(f"{name:32s} {(getattr(jobs, name).__doc__ or '').strip()}")
         return
     if args.job not in job_names() or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; run 'python -m procurelens list'")

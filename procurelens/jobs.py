@@ -38,10 +38,12 @@ def _out(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def load_purchase_prices(spark, root):
+    """Every row of the price list as stored, read with its declared schema."""
     return _t(spark, root, "purchase_prices")
 
 
 def run_sql_example(spark, root):
+    """Lines and spend per vendor through SQL over the five tables registered as views."""
     return tables.run_sql(
         spark,
         root,
@@ -50,17 +52,20 @@ def run_sql_example(spark, root):
 
 
 def list_tables(spark, root):
+    """The five source tables registered in the purchasing database, with their column counts."""
     db = tables.register_database(spark, root)
     return tables.list_tables(spark, db)
 
 
 def preview_purchases(spark, root):
+    """The first 10 purchase lines by PO number, item and dollars; logs the column types."""
     preview, dtypes = tables.preview_table(_t(spark, root, "purchases"), tables.purchases_preview_order(), 10)
     log.info("purchases columns and types: %s", dtypes)
     return preview
 
 
 def copy_tables(spark, root):
+    """Copy the five tables into the store, replacing earlier copies; rows written per table."""
     return tables.copy_tables(spark, root, _out(spark, root, "copies"))
 
 
@@ -68,72 +73,89 @@ def copy_tables(spark, root):
 
 
 def top_vendors(spark, root):
+    """The 10 vendors with the largest purchase spend, with spend and units."""
     return reports.top_vendors(_t(spark, root, "purchases"))
 
 
 def top_products(spark, root):
+    """The 10 descriptions bought in the largest quantity, with quantity and cost."""
     return reports.top_products(_t(spark, root, "purchases"))
 
 
 def product_spend(spark, root):
+    """Purchase spend per description, largest first (the input to an ABC review)."""
     return reports.product_spend(_t(spark, root, "purchases"))
 
 
 def vendor_dependency(spark, root):
+    """Per vendor: distinct descriptions supplied and total spend."""
     return reports.vendor_dependency(_t(spark, root, "purchases"))
 
 
 def product_rank(spark, root):
+    """Every description ranked by spend, rank with gaps."""
     return reports.product_rank(_t(spark, root, "purchases"))
 
 
 def pareto_share(spark, root):
+    """Descriptions by spend with each share and the running cumulative share."""
     return reports.pareto_share(_t(spark, root, "purchases"))
 
 
 def abc_classes(spark, root):
+    """ABC class per description: A to 80% of spend, B to 95%, C for the rest."""
     return reports.abc_classes(reports.pareto_share(_t(spark, root, "purchases")))
 
 
 def vendor_freight_share(spark, root):
+    """Per vendor: invoiced value, freight and freight as a percentage of value."""
     return reports.vendor_freight_share(_t(spark, root, "vendor_invoice"))
 
 
 def vendor_freight_share_page(spark, root):
+    """The dashboard's 15 vendors with positive value and the highest freight share."""
     return reports.vendor_freight_share_page(_t(spark, root, "vendor_invoice"))
 
 
 def freight_share_summary(spark, root):
+    """Median, mean, count above median and worst vendor of the dashboard freight table."""
     return reports.freight_share_summary(reports.vendor_freight_share_page(_t(spark, root, "vendor_invoice")))
 
 
 def top_margins(spark, root):
+    """The 10 line/list-price pairs of equal description with the largest price gap."""
     return reports.top_margins(_t(spark, root, "purchases"), _t(spark, root, "purchase_prices"))
 
 
 def top_margins_distinct(spark, root):
+    """The 10 distinct description/price pairs with the largest price gap."""
     return reports.top_margins(_t(spark, root, "purchases"), _t(spark, root, "purchase_prices"), distinct=True)
 
 
 def inventory_change_by_store(spark, root):
+    """Per store: opening and closing stock of items in both snapshots and the change."""
     return reports.inventory_change_by_store(_t(spark, root, "begin_inventory"), _t(spark, root, "end_inventory"))
 
 
 def inventory_change_summary(spark, root):
+    """Of the 15 stores with the largest change: how many gained, lost, and the largest change."""
     return reports.inventory_change_summary(inventory_change_by_store(spark, root))
 
 
 def inventory_turnover(spark, root):
+    """Per description: opening and closing stock of matched items and the stock used."""
     return reports.inventory_turnover(_t(spark, root, "begin_inventory"), _t(spark, root, "end_inventory"))
 
 
 def estimated_sales(spark, root):
+    """Top 10 estimated sales (opening + purchased - closing), summed as the row-level join counts."""
     return reports.estimated_sales(
         _t(spark, root, "begin_inventory"), _t(spark, root, "end_inventory"), _t(spark, root, "purchases")
     )
 
 
 def estimated_sales_per_item(spark, root):
+    """Top 10 estimated sales with each stock pair counted once and no purchases as 0."""
     return reports.estimated_sales_per_item(
         _t(spark, root, "begin_inventory"), _t(spark, root, "end_inventory"), _t(spark, root, "purchases")
     )
@@ -143,25 +165,30 @@ def estimated_sales_per_item(spark, root):
 
 
 def describe_invoices(spark, root):
+    """Count, mean, std, min, quartiles and max of each numeric invoice column."""
     return quality.describe_numeric(_t(spark, root, "vendor_invoice"), quality.INVOICE_NUMERIC_COLUMNS)
 
 
 def missing_purchases(spark, root):
+    """Null count and percentage for every purchases column."""
     return quality.missing_report(_t(spark, root, "purchases"))
 
 
 def drop_duplicate_invoices(spark, root):
+    """Invoice rows with exact repeats removed."""
     out, _ = quality.drop_duplicate_rows(_t(spark, root, "vendor_invoice"))
     return out
 
 
 def positive_freight(spark, root):
+    """Invoices with positive freight and the four columns the freight model needs."""
     # the second value reports rows removed when read (counts["rows_removed"])
     kept, _ = quality.counted(_t(spark, root, "vendor_invoice"), quality.positive_freight)
     return kept.select("VendorNumber", "Quantity", "Dollars", "Freight")
 
 
 def drop_incomplete_purchases(spark, root):
+    """Purchase lines with PO number, quantity, dollars and description all present."""
     kept, _ = quality.counted(
         _t(spark, root, "purchases"),
         lambda df: quality.drop_incomplete(df, quality.PURCHASE_REQUIRED_COLUMNS),
@@ -170,11 +197,13 @@ def drop_incomplete_purchases(spark, root):
 
 
 def parse_purchase_dates(spark, root):
+    """Purchase-line dates parsed strictly; bad text becomes NULL."""
     out, _ = quality.parse_dates(_t(spark, root, "purchases"), quality.PURCHASE_DATE_COLUMNS, keep=("PONumber", "InventoryId"))
     return out
 
 
 def clean_freight(spark, root):
+    """Rows left after each freight cleaning step; writes the cleaned rows."""
     # One de-duplicating shuffle feeds the cleaned rows, the null report and the step counts.
     distinct = fr.distinct_with_copies(_t(spark, root, "vendor_invoice")).persist()
     try:
@@ -192,6 +221,7 @@ def clean_freight(spark, root):
 
 
 def clean_invoices(spark, root):
+    """Rows left after each matched-invoice cleaning step and those without PO lines; writes the cleaned rows."""
     matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
     quality.clean_invoices(matched, feat.RISK_FEATURES).write.mode("overwrite").parquet(_out(spark, root, "cleaned", "invoices"))
     nulls = quality.missing_report(matched).where(F.col("null_count") > 0).collect()
@@ -200,6 +230,7 @@ def clean_invoices(spark, root):
 
 
 def quarantine_purchase_lines(spark, root):
+    """Purchase lines unusable for matching with their first failed check; writes both parts."""
     clean, held = quality.split_quarantine(_t(spark, root, "purchases"))
     clean.write.mode("overwrite").parquet(_out(spark, root, "quarantine", "clean_lines"))
     held_path = _out(spark, root, "quarantine", "held_lines")
@@ -213,6 +244,7 @@ def quarantine_purchase_lines(spark, root):
 
 
 def freight_per_unit(spark, root):
+    """Freight per unit for every invoice."""
     return feat.freight_per_unit(_t(spark, root, "vendor_invoice")).select("PONumber", "Quantity", "Freight", "freight_per_unit")
 
 
@@ -221,6 +253,7 @@ def _cleaned_freight(spark, root):
 
 
 def order_size(spark, root):
+    """Low/medium/high order class of each freight-bearing invoice by the quantity quartiles."""
     cleaned = _cleaned_freight(spark, root)
     q25, q75 = fr.quantity_quartiles(cleaned)
     return cleaned.select(
@@ -233,38 +266,46 @@ def order_size(spark, root):
 
 
 def bulk_discount(spark, root):
+    """Mean freight per unit of small and large orders and the implied bulk discount."""
     cleaned = feat.freight_per_unit(_cleaned_freight(spark, root))
     q25, q75 = fr.quantity_quartiles(cleaned)
     return feat.bulk_discount_row(cleaned, q25, q75)
 
 
 def freight_by_order_size(spark, root):
+    """Invoices, total freight and mean freight per unit per order-size class."""
     return fr.freight_by_order_size(fr.prepare_freight(_t(spark, root, "vendor_invoice")))
 
 
 def scatter_points(spark, root):
+    """Quantity, dollars and freight of every cleaned freight invoice, for scatter charts."""
     return _cleaned_freight(spark, root).select(
         "PONumber", *[F.col(c).cast("double").alias(c) for c in ("Quantity", "Dollars", "Freight")]
     )
 
 
 def po_rollup(spark, root):
+    """Per PO: distinct brands, units, dollars and mean receiving delay of its lines."""
     return feat.po_rollup(_t(spark, root, "purchases"))
 
 
 def invoice_features(spark, root):
+    """Every invoice matched to its PO totals, with days to invoice and to pay."""
     return ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
 
 
 def invoice_risk_labels(spark, root):
+    """Dollar gap, receiving delay and the 0/1 risk flag of every matched invoice."""
     return feat.invoice_risk_labels(invoice_features(spark, root))
 
 
 def invoice_match_exceptions(spark, root):
+    """Every risky invoice with its dollar gap, delay and the rule that fired."""
     return feat.invoice_match_exceptions(invoice_features(spark, root))
 
 
 def orphan_invoices(spark, root):
+    """Invoices whose PO number is missing or matches no purchase line."""
     return feat.orphan_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
 
 
@@ -290,6 +331,7 @@ def _prepared_freight(spark, root, reuse=True):
 
 
 def prepare_freight(spark, root):
+    """The cleaned freight modelling table with order size and split; writes it and logs its checks."""
     # One de-duplicating shuffle feeds both the step report and the prepared table.
     distinct = fr.distinct_with_copies(_t(spark, root, "vendor_invoice")).persist()
     try:
@@ -305,6 +347,7 @@ def prepare_freight(spark, root):
 
 
 def prepare_invoices(spark, root):
+    """The matched, cleaned, labelled and split invoice table; writes it and logs its checks."""
     # The PO rollup join and the de-duplicating shuffle run once for the report and the table.
     matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
     distinct = matched.groupBy(*matched.columns).agg(F.count(F.lit(1)).alias("__copies")).persist()
@@ -324,30 +367,37 @@ def prepare_invoices(spark, root):
 
 
 def label_balance(spark, root):
+    """Normal and risky invoice counts, shares, their ratio and an imbalance warning."""
     return feat.label_balance(_prepared_invoices(spark, root, reuse=False))
 
 
 def correlation_matrix(spark, root):
+    """Pearson correlations between the six risk features and the label."""
     return stats.correlation_matrix(_prepared_invoices(spark, root, reuse=False), [*feat.RISK_FEATURES, "flag_invoice"])
 
 
 def welch_ttest(spark, root):
+    """Welch t-test of risky against normal invoices for each risk feature."""
     return stats.welch_ttest(_prepared_invoices(spark, root, reuse=False), feat.RISK_FEATURES)
 
 
 def significant_features(spark, root):
+    """The risk features whose means differ significantly, and how many."""
     return stats.significant_features(welch_ttest(spark, root))
 
 
 def histogram(spark, root):
+    """40-bin histogram of freight on the labelled invoices."""
     return stats.histogram(_prepared_invoices(spark, root), "Freight", 40)
 
 
 def box_stats(spark, root):
+    """Quartiles, whiskers and outliers of receiving delay for normal and risky invoices."""
     return stats.box_stats(_prepared_invoices(spark, root), "avg_receiving_delay", "flag_invoice")
 
 
 def train_test_split(spark, root):
+    """Seeded, exact 80/20 split of the cleaned freight rows."""
     cleaned = _cleaned_freight(spark, root)
     from procurelens.operators.sampling import assign_split
 
@@ -355,18 +405,22 @@ def train_test_split(spark, root):
 
 
 def stratified_split(spark, root):
+    """Seeded 80/20 split of labelled invoices, exact within each label."""
     return _prepared_invoices(spark, root, reuse=False).select("PONumber", "flag_invoice", "split")
 
 
 def standardize(spark, root):
+    """Z-scores of the six risk features fitted on training rows, one row per value."""
     return standardize_long(_prepared_invoices(spark, root), feat.RISK_FEATURES)
 
 
 def balanced_weights_job(spark, root):
+    """Per-class training weights that balance normal and risky invoices."""
     return balanced_weights(ir.train_rows(_prepared_invoices(spark, root, reuse=False)), "flag_invoice")
 
 
 def cross_validation_folds(spark, root):
+    """Five stratified, reproducible folds of the training invoices."""
     folded = assign_folds(ir.train_rows(_prepared_invoices(spark, root)), ir.split_keys_prepared(), "flag_invoice")
     return folded.select("PONumber", "flag_invoice", "fold")
 
@@ -385,34 +439,42 @@ def _standin_predictions(spark, root, reuse=True):
 
 
 def classifier_metrics(spark, root):
+    """Accuracy and F1 of a fixed days-to-pay rule on the test invoices."""
     return metrics.classifier_metrics(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
 
 
 def classification_report(spark, root):
+    """Per-class precision, recall, F1 and support of the days-to-pay rule."""
     return metrics.classification_report(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
 
 
 def confusion_matrix(spark, root):
+    """Confusion counts of the days-to-pay rule, all four cells."""
     return metrics.confusion_matrix(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
 
 
 def roc_curve(spark, root):
+    """ROC points of a days-to-pay score against the risk label."""
     return metrics.roc_curve(_standin_predictions(spark, root), "flag_invoice", "score")
 
 
 def roc_auc(spark, root):
+    """Area under the ROC curve of the days-to-pay score."""
     return metrics.roc_auc(_standin_predictions(spark, root), "flag_invoice", "score")
 
 
 def pr_curve(spark, root):
+    """Precision-recall points of the days-to-pay score."""
     return metrics.pr_curve(_standin_predictions(spark, root), "flag_invoice", "score")
 
 
 def pr_auc(spark, root):
+    """Trapezoid area under the precision-recall curve of the days-to-pay score."""
     return metrics.pr_auc(_standin_predictions(spark, root), "flag_invoice", "score")
 
 
 def regression_metrics(spark, root):
+    """R2, MAE, RMSE and MAPE of a 1%-of-value freight rule on the test invoices."""
     test = _prepared_freight(spark, root, reuse=False).where(F.col("split") == "test")
     scored = test.select(F.col("Freight").cast("double").alias("actual"), (F.col("Dollars").cast("double") * 0.01).alias("predicted"))
     return metrics.regression_metrics(scored, "actual", "predicted")
@@ -427,6 +489,7 @@ def _freight_model(spark, root, name):
 
 
 def freight_linear(spark, root):
+    """Least-squares freight coefficients on quantity and dollars."""
     _, model = _freight_model(spark, root, "linear")
     return spark.createDataFrame(models.linear_terms(model), "term string, coefficient double")
 
@@ -437,19 +500,23 @@ def _freight_test_predictions(spark, root, name):
 
 
 def freight_tree(spark, root):
+    """Depth-5 regression tree predictions of freight on the test invoices."""
     return _freight_test_predictions(spark, root, "tree")
 
 
 def freight_forest(spark, root):
+    """100-tree forest predictions of freight on the test invoices."""
     return _freight_test_predictions(spark, root, "forest")
 
 
 def compare_regressors(spark, root):
+    """Test R2, MAE and RMSE of the three freight models."""
     prepared = _prepared_freight(spark, root)
     return fr.compare_regressors(prepared, fr.fit_all(prepared))
 
 
 def select_best_model(spark, root):
+    """The freight model with the best test R2; saves it."""
     prepared = _prepared_freight(spark, root)
     fitted = fr.fit_all(prepared)
     compared = spark.createDataFrame(fr.compare_regressors(prepared, fitted).collect(), fr.COMPARE_SCHEMA)
@@ -459,6 +526,7 @@ def select_best_model(spark, root):
 
 
 def train_freight(spark, root):
+    """Fits the three freight models, selects by R2 and saves the best."""
     table, _ = fr.train_freight(spark, _prepared_freight(spark, root), _out(spark, root, "models", "freight"))
     return table
 
@@ -473,11 +541,13 @@ def _saved_freight_model(spark, root):
 
 
 def evaluate_freight(spark, root):
+    """Reloads the saved freight model, reports test metrics and writes diagnostic tables."""
     prepared, path = _saved_freight_model(spark, root)
     return fr.evaluate_freight(spark, prepared, path, output_dir=_out(spark, root, "reports", "freight"))
 
 
 def actual_vs_predicted(spark, root):
+    """Order value, actual and predicted freight of every test invoice, by value."""
     prepared, path = _saved_freight_model(spark, root)
     model = models.load_model(spark, path)
     test = prepared.where(F.col("split") == "test")
@@ -488,6 +558,7 @@ def actual_vs_predicted(spark, root):
 
 
 def residuals(spark, root):
+    """45-bin histogram of least-squares freight residuals on the test invoices."""
     prepared, model = _freight_model(spark, root, "linear")
     return fr.residual_histogram(prepared, model)
 
@@ -500,6 +571,7 @@ def _saved_linear(spark, root):
 
 
 def score_freight(spark, root):
+    """Predicted freight for every invoice from the saved least-squares model."""
     _, model = _saved_linear(spark, root)
     invoices = _t(spark, root, "vendor_invoice").where(F.col("Quantity").isNotNull() & F.col("Dollars").isNotNull())
     scored = models.predict(model, invoices, ["PONumber", "Quantity", "Dollars"])
@@ -507,6 +579,7 @@ def score_freight(spark, root):
 
 
 def freight_quote(spark, root):
+    """Predicted freight as a share of value and per unit, beside a 1% rule of thumb."""
     scored = score_freight(spark, root)
     pf = F.col("predicted_freight")
     return scored.select(
@@ -519,6 +592,7 @@ def freight_quote(spark, root):
 
 
 def freight_scale_curve(spark, root):
+    """Predicted freight per unit at 200 quantities for every freight-bearing invoice."""
     _, model = _saved_linear(spark, root)
     rows = _cleaned_freight(spark, root).select("PONumber", "Dollars")
     grid = rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(199)))).withColumn(
@@ -529,6 +603,7 @@ def freight_scale_curve(spark, root):
 
 
 def model_roundtrip(spark, root):
+    """Predictions of a freight model before saving and after loading it back."""
     prepared, model = _freight_model(spark, root, "linear")
     path = _out(spark, root, "models", "freight_roundtrip")
     models.save_model(model, path)
@@ -548,23 +623,28 @@ def _risk_test(spark, root, name):
 
 
 def risk_logistic(spark, root):
+    """Class-weighted logistic regression risk scores on the test invoices."""
     return _risk_test(spark, root, "logistic")
 
 
 def risk_tree(spark, root):
+    """Class-weighted depth-5 tree risk scores on the test invoices."""
     return _risk_test(spark, root, "tree")
 
 
 def risk_forest(spark, root):
+    """Class-weighted 100-tree forest risk scores on the test invoices."""
     return _risk_test(spark, root, "forest")
 
 
 def compare_classifiers(spark, root):
+    """Test accuracy and F1 of the three risk models."""
     prepared = _prepared_invoices(spark, root)
     return ir.compare_classifiers(prepared, ir.fit_baselines(prepared))
 
 
 def tune_risk_tree(spark, root):
+    """Depth and minimum leaf of the risk tree chosen by 5-fold risky-class F1; saves the refit."""
     prepared = _prepared_invoices(spark, root)
     _, chosen, refit = ir.tune_tree(prepared)
     models.save_model(refit, _out(spark, root, "models", "risk_tuned"))
@@ -573,16 +653,19 @@ def tune_risk_tree(spark, root):
 
 
 def risk_tree_cv_grid(spark, root):
+    """Per-fold precision, recall and F1 of every tree setting searched."""
     grid, _, _ = ir.tune_tree(_prepared_invoices(spark, root))
     return grid
 
 
 def feature_importance(spark, root):
+    """Importance of each risk feature in the tuned tree."""
     _, _, refit = ir.tune_tree(_prepared_invoices(spark, root))
     return spark.createDataFrame(models.feature_importances(refit), models.IMPORTANCE_SCHEMA)
 
 
 def train_invoice_risk(spark, root):
+    """Fits the risk models and the tuned tree, reports test metrics, saves the tuned tree."""
     return ir.train_invoice_risk(spark, _prepared_invoices(spark, root), _out(spark, root, "models", "risk"))
 
 
@@ -596,11 +679,13 @@ def _saved_risk_model(spark, root):
 
 
 def evaluate_invoice_risk(spark, root):
+    """Reloads the saved risk model, reports per-class metrics and writes diagnostic tables."""
     prepared, path = _saved_risk_model(spark, root)
     return ir.evaluate_invoice_risk(spark, prepared, path, output_dir=_out(spark, root, "reports", "risk"))
 
 
 def score_invoice_risk(spark, root):
+    """Predicted class, label and risk probability of every matched invoice."""
     _, path = _saved_risk_model(spark, root)
     model = models.load_model(spark, path)
     features = invoice_features(spark, root)
@@ -624,18 +709,21 @@ def score_invoice_risk(spark, root):
 
 
 def ingest_vendor_invoice(spark, root):
+    """Landed invoice files typed with parsed dates, written to the store."""
     from procurelens.sources.ingest import ingest_vendor_invoice as ingest
 
     return ingest(spark, tables.table_path(root, "vendor_invoice"), _out(spark, root, "typed", "vendor_invoice"))
 
 
 def ingest_purchases(spark, root):
+    """Landed purchase-line files typed with parsed dates, written to the store."""
     from procurelens.sources.ingest import ingest_purchases as ingest
 
     return ingest(spark, tables.table_path(root, "purchases"), _out(spark, root, "typed", "purchases"))
 
 
 def ingest_inventory_snapshots(spark, root):
+    """Both stock snapshots in one typed table tagged by snapshot."""
     from procurelens.sources.ingest import ingest_inventory_snapshots as ingest
 
     return ingest(
@@ -654,6 +742,7 @@ def _stream_paths(spark, root, name):
 
 
 def stream_invoice_risk_flags(spark, root):
+    """Risk flags of landing invoices, appended exactly once across restarts."""
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "invoice_risk_flags")
@@ -661,6 +750,7 @@ def stream_invoice_risk_flags(spark, root):
 
 
 def stream_vendor_freight_share(spark, root):
+    """Per-vendor freight share kept current as invoices land."""
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "vendor_freight_share")
@@ -668,6 +758,7 @@ def stream_vendor_freight_share(spark, root):
 
 
 def stream_daily_invoice_totals(spark, root):
+    """Daily invoice counts, value and freight kept current, late arrivals included."""
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "daily_invoice_totals")
@@ -675,6 +766,7 @@ def stream_daily_invoice_totals(spark, root):
 
 
 def stream_po_rollup(spark, root):
+    """Per-PO line totals kept current as purchase lines land."""
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "po_rollup")
@@ -685,18 +777,21 @@ def stream_po_rollup(spark, root):
 
 
 def approx_quantity_quartiles(spark, root):
+    """Approximate quartiles of line quantity and dollars."""
     from procurelens.operators.approx import approx_quantiles
 
     return approx_quantiles(_t(spark, root, "purchases"), ["Quantity", "Dollars"])
 
 
 def approx_vendor_product_count(spark, root):
+    """Approximate distinct products per vendor."""
     from procurelens.operators.approx import approx_distinct_per_group
 
     return approx_distinct_per_group(_t(spark, root, "purchases"), "VendorName", "Description", "approx_products")
 
 
 def approx_order_size(spark, root):
+    """Order-size classes from approximate quantity quartiles."""
     from procurelens.operators.approx import approx_order_size as classify
 
     return classify(_cleaned_freight(spark, root))
@@ -706,6 +801,7 @@ def approx_order_size(spark, root):
 
 
 def merge_invoice_updates(spark, root):
+    """Upserts the landed invoices into the current-invoice table, latest version winning."""
     from procurelens.operators.invoices import merge_invoice_updates as merge
 
     table, null_keys = merge(spark, _t(spark, root, "vendor_invoice"), _out(spark, root, "current", "vendor_invoice"))
@@ -714,12 +810,14 @@ def merge_invoice_updates(spark, root):
 
 
 def resent_invoices(spark, root):
+    """Vendor/PO pairs invoiced with different amounts."""
     from procurelens.operators.invoices import resent_invoices as resent
 
     return resent(_t(spark, root, "vendor_invoice"))
 
 
 def vendor_scorecard(spark, root):
+    """Per vendor number: spend, products, invoices, freight share and risky-invoice share."""
     from procurelens.operators.invoices import vendor_scorecard as scorecard
 
     purchases = _t(spark, root, "purchases")
@@ -727,6 +825,7 @@ def vendor_scorecard(spark, root):
 
 
 def vendor_receiving_delay(spark, root):
+    """Per vendor number: mean receiving delay and share of slow POs."""
     from procurelens.operators.invoices import vendor_receiving_delay as delays
 
     purchases = _t(spark, root, "purchases")
@@ -734,6 +833,7 @@ def vendor_receiving_delay(spark, root):
 
 
 def dashboard_refresh(spark, root):
+    """Writes the dashboard's tables and summaries; rows per table."""
     from procurelens.plans.dashboard import refresh_dashboard
 
     return refresh_dashboard(
@@ -747,16 +847,19 @@ def dashboard_refresh(spark, root):
 
 
 def vendor_payment_timeliness(spark, root):
+    """Per vendor number: mean days to pay and share paid after 30 days."""
     from procurelens.operators.invoices import vendor_payment_timeliness as timeliness
 
     return timeliness(_t(spark, root, "vendor_invoice"))
 
 
 def price_variance(spark, root):
+    """Per vendor number: line costs against the price list's list cost, and dollars paid above it."""
     from procurelens.operators.invoices import price_variance as variance
 
     return variance(_t(spark, root, "purchases"), _t(spark, root, "purchase_prices"))
 
 
 def stock_value_by_store(spark, root):
+    """Per snapshot and store: stock rows, units, shelf value and items below zero."""
     return reports.stock_value_by_store(_t(spark, root, "begin_inventory"), _t(spark, root, "end_inventory"))
