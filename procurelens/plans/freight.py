@@ -250,6 +250,8 @@ def residual_histogram(prepared: DataFrame, linear: PipelineModel, bins: int = 4
 
 PREPARED_TEST_SQL = f"SELECT * FROM ({PREPARE_FREIGHT_SQL}) WHERE split = 'test'"
 
+TRAIN_TEST_SPLIT_SQL = f"SELECT PONumber, Quantity, Dollars, Freight, split FROM ({PREPARE_FREIGHT_SQL})"
+
 REGRESSION_METRICS_STANDIN_SQL = metrics.regression_metrics_sql(
     f"SELECT CAST(Freight AS DOUBLE) AS actual, 0.01 * CAST(Dollars AS DOUBLE) AS predicted FROM ({PREPARED_TEST_SQL})"
 )

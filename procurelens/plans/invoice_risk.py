@@ -148,6 +148,15 @@ BOX_STATS_SQL = stats.box_stats_sql(PREPARE_INVOICES_SQL, "avg_receiving_delay",
 
 STRATIFIED_SPLIT_SQL = f"SELECT PONumber, flag_invoice, split FROM ({PREPARE_INVOICES_SQL})"
 
+_FOLD_TEXT = "concat_ws('|', '43', " + ", ".join(
+    f"coalesce(CAST({k} AS VARCHAR), '')" for k in SPLIT_KEY_NAMES if k != "VendorName"
+) + ")"
+CROSS_VALIDATION_FOLDS_SQL = f"""
+SELECT PONumber, flag_invoice,
+       CAST((ROW_NUMBER() OVER (PARTITION BY flag_invoice ORDER BY md5({_FOLD_TEXT}), {_FOLD_TEXT}) - 1) % 5 AS INTEGER) AS fold
+FROM ({PREPARE_INVOICES_SQL}) WHERE split = 'train'
+"""
+
 BALANCED_WEIGHTS_SQL = f"""
 WITH c AS (SELECT flag_invoice, COUNT(*) AS n_c FROM ({PREPARE_INVOICES_SQL}) WHERE split = 'train' GROUP BY 1)
 SELECT CAST(flag_invoice AS INTEGER) AS flag_invoice, CAST(n_c AS BIGINT) AS n_c,

@@ -97,6 +97,8 @@ def _more_cases():
         "vendor_payment_timeliness": (jobs.vendor_payment_timeliness, invoices.VENDOR_PAYMENT_TIMELINESS_SQL),
         "price_variance": (jobs.price_variance, invoices.PRICE_VARIANCE_SQL),
         "stock_value_by_store": (jobs.stock_value_by_store, reports.STOCK_VALUE_BY_STORE_SQL),
+        "train_test_split": (jobs.train_test_split, fr.TRAIN_TEST_SPLIT_SQL),
+        "cross_validation_folds": (jobs.cross_validation_folds, ir.CROSS_VALIDATION_FOLDS_SQL),
     }
 
 
