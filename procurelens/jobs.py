@@ -20,7 +20,7 @@ from procurelens.plans import freight as fr
 from procurelens.plans import invoice_risk as ir
 from procurelens.sources import tables
 from procurelens.sources.tables import load_table
-from procurelens.storage import ensure_checkpoint_dir, path_exists, source_key, store_path
+from procurelens.storage import ensure_checkpoint_dir, is_directory, path_exists, source_key, store_path
 
 
 log = logging.getLogger(__name__)
@@ -737,6 +737,15 @@ def ingest_inventory_snapshots(spark, root):
 # ---------------------------------------------------------------- streaming
 
 
+def _landing(spark, root, table):
+    # A table stored as a folder of files is itself the landing folder; a
+    # single-file table lands in ``root`` and is picked out by its file name.
+    path = tables.table_path(root, table)
+    if is_directory(spark, path):
+        return path, None
+    return root, f"{table}.parquet"
+
+
 def _stream_paths(spark, root, name):
     return _out(spark, root, "streams", name, "table"), _out(spark, root, "streams", name, "checkpoint")
 
@@ -746,7 +755,8 @@ def stream_invoice_risk_flags(spark, root):
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "invoice_risk_flags")
-    return streams.stream_invoice_risk_flags(spark, root, _t(spark, root, "purchases"), out, ck, glob="vendor_invoice.parquet")
+    landing, glob = _landing(spark, root, "vendor_invoice")
+    return streams.stream_invoice_risk_flags(spark, landing, _t(spark, root, "purchases"), out, ck, glob=glob)
 
 
 def stream_vendor_freight_share(spark, root):
@@ -754,7 +764,8 @@ def stream_vendor_freight_share(spark, root):
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "vendor_freight_share")
-    return streams.stream_vendor_freight_share(spark, root, out, ck, glob="vendor_invoice.parquet")
+    landing, glob = _landing(spark, root, "vendor_invoice")
+    return streams.stream_vendor_freight_share(spark, landing, out, ck, glob=glob)
 
 
 def stream_daily_invoice_totals(spark, root):
@@ -762,7 +773,8 @@ def stream_daily_invoice_totals(spark, root):
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "daily_invoice_totals")
-    return streams.stream_daily_invoice_totals(spark, root, out, ck, glob="vendor_invoice.parquet")
+    landing, glob = _landing(spark, root, "vendor_invoice")
+    return streams.stream_daily_invoice_totals(spark, landing, out, ck, glob=glob)
 
 
 def stream_po_rollup(spark, root):
@@ -770,7 +782,8 @@ def stream_po_rollup(spark, root):
     from procurelens.streaming import invoices as streams
 
     out, ck = _stream_paths(spark, root, "po_rollup")
-    return streams.stream_po_rollup(spark, root, out, ck, glob="purchases.parquet")
+    landing, glob = _landing(spark, root, "purchases")
+    return streams.stream_po_rollup(spark, landing, out, ck, glob=glob)
 
 
 # ------------------------------------------------------------------- approx

@@ -62,3 +62,15 @@ def test_daily_totals_count_every_row_once(spark):
     got = streams.stream_daily_invoice_totals(*args)
     total = got.agg(F.sum("invoices")).first()[0]
     assert total == invoices.count()
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark):
+    from procurelens import jobs
+
+    # A copy of the tables written by Spark, so each table is a folder of part files.
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in ("vendor_invoice", "purchases", "purchase_prices", "begin_inventory", "end_inventory"):
+        load_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    flags = jobs.stream_invoice_risk_flags(spark, root)
+    assert flags.count() == load_table(spark, root, "vendor_invoice").count()
+    assert rows(jobs.stream_po_rollup(spark, root)) == rows(feat.po_rollup(load_table(spark, root, "purchases")))
