@@ -252,6 +252,20 @@ PREPARED_TEST_SQL = f"SELECT * FROM ({PREPARE_FREIGHT_SQL}) WHERE split = 'test'
 
 TRAIN_TEST_SPLIT_SQL = f"SELECT PONumber, Quantity, Dollars, Freight, split FROM ({PREPARE_FREIGHT_SQL})"
 
+# Least squares on two regressors in closed form from centred moments; equal
+# to the fitted coefficients up to floating-point rounding.
+FREIGHT_LINEAR_SQL = f"""
+WITH t AS (SELECT CAST(Quantity AS DOUBLE) AS q, CAST(Dollars AS DOUBLE) AS d, CAST(Freight AS DOUBLE) AS f
+           FROM ({PREPARE_FREIGHT_SQL}) WHERE split = 'train'),
+s AS (SELECT COVAR_POP(q, q) AS cqq, COVAR_POP(d, d) AS cdd, COVAR_POP(q, d) AS cqd,
+             COVAR_POP(q, f) AS cqf, COVAR_POP(d, f) AS cdf, AVG(q) AS mq, AVG(d) AS md, AVG(f) AS mf FROM t),
+b AS (SELECT (cqf * cdd - cdf * cqd) / (cqq * cdd - cqd * cqd) AS b1,
+             (cdf * cqq - cqf * cqd) / (cqq * cdd - cqd * cqd) AS b2, mq, md, mf FROM s)
+SELECT 'intercept' AS term, mf - b1 * mq - b2 * md AS coefficient FROM b
+UNION ALL SELECT 'Quantity', b1 FROM b
+UNION ALL SELECT 'Dollars', b2 FROM b
+"""
+
 REGRESSION_METRICS_STANDIN_SQL = metrics.regression_metrics_sql(
     f"SELECT CAST(Freight AS DOUBLE) AS actual, 0.01 * CAST(Dollars AS DOUBLE) AS predicted FROM ({PREPARED_TEST_SQL})"
 )

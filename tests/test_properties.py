@@ -146,3 +146,38 @@ def test_stock_reports_match_pairwise_sums(spark):
                     acc[1] = (acc[1] or 0) + y["onHand"]
     got = {r.Store: [r.beginning_inventory, r.ending_inventory] for r in reports.inventory_change_by_store(b, e).collect()}
     assert got == expected
+
+
+def test_date_parsing_matches_a_strict_reference(spark):
+    import datetime
+    import re
+
+    rnd = random.Random(11)
+    texts = []
+    for _ in range(3000):
+        y, m, d = rnd.randint(1, 9999), rnd.randint(0, 13), rnd.randint(0, 32)
+        shape = rnd.random()
+        if shape < 0.5:
+            texts.append(f"{y:04d}-{m:02d}-{d:02d}")
+        elif shape < 0.6:
+            texts.append(f"{y}-{m}-{d}")
+        elif shape < 0.7:
+            texts.append(f" {y:04d}-{m:02d}-{d:02d}" if rnd.random() < 0.5 else f"{y:04d}-{m:02d}-{d:02d} ")
+        elif shape < 0.8:
+            texts.append(f"{d:02d}/{m:02d}/{y:04d}")
+        else:
+            texts.append(rnd.choice(["", "N/A", "TBD", "0000-00-00", None, "2024-02-29", "2023-02-29", "2024-13-01"]))
+
+    def reference(t):
+        if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return None
+        try:
+            return datetime.date.fromisoformat(t)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    from procurelens.functions.dates import parse_ymd
+
+    got = {r.i: r.d for r in df.select("i", parse_ymd("t").alias("d")).collect()}
+    assert [got[i] for i in range(len(texts))] == [reference(t) for t in texts]

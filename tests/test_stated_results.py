@@ -111,3 +111,9 @@ def test_more_queries_match_sql(spark, name, dataset):
     job, sql = MORE[name]
     root = data_dir(dataset)
     compare_with_sql(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_least_squares_matches_closed_form(spark, dataset):
+    root = data_dir(dataset)
+    compare_with_sql(jobs.freight_linear(spark, root), fr.FREIGHT_LINEAR_SQL, root, rel=1e-6, abs_=1e-8)
