@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import packing, quality, token_counts, toxicity
+from procurelens import storage
+from procurelens.llm import (
+    decontamination,
+    packing,
+    quality,
+    repeated_bytes,
+    shared_passages,
+    simhash,
+    surrogates,
+    token_counts,
+    toxicity,
+    warc,
+)
 from procurelens.llm.batches import documents
 
 
@@ -42,3 +55,43 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(documents(spark, root), tokenizer_json())
+
+
+def surrogate_documents(spark: SparkSession, root: str, key: str = "procurelens") -> DataFrame:
+    """Every document with personal data replaced; ``key`` must be kept secret in production."""
+    return surrogates.replace_personal_data(documents(spark, root), key).select("doc_id", "text", "n_replaced")
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate class of every document."""
+    return simhash.near_duplicates(documents(spark, root), shingle=4, distance=4)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and list the captures in index order.
+
+    The table holds no capture times, so pages count as captured a second apart in
+    the order of their ids.  The archives stay in a new folder beside the checkpoints.
+    """
+    folder = f"{storage.ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4()}"
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    warc.write_archives(pages, folder, F.timestamp_seconds("page_id"))
+    index = warc.merged_index(warc.read_captures(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or edited."""
+    return decontamination.find_contamination(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when passages of 50 words stay only where they came first."""
+    found = shared_passages.remove_shared_passages(documents(spark, root), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when every 400-byte string found twice goes."""
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, root), window=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
