@@ -118,9 +118,13 @@ def removable_spans(
     and yields (index, from, to) of windows that another one has too.
     ``first_only``: pieces from one document alone need no comparison.
     """
-    every = settle(pieces(docs, units))
+    every = pieces(docs, units)
+    # Most anchors occur once.  Cutting a text again is cheaper than storing all of its pieces.
+    anchors = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    anchors = anchors.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1)
+    shared = settle(every.join(anchors.select("anchor"), "anchor", "left_semi"))
     example = F.min_by(F.struct("start", "windows", "lead"), F.struct("doc_id", "start")).alias("example")
-    distinct = settle(every.groupBy(*KEY).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("copies"), example))
+    distinct = settle(shared.groupBy(*KEY).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), example))
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b"))
     groups = groups.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1).select("anchor")
     wanted = distinct.join(groups, "anchor").select(F.col("first").alias("doc_id"), F.struct(*KEY, "example").alias("wanted"))
@@ -163,7 +167,7 @@ def removable_spans(
     all_windows = F.array(F.struct(F.lit(0).alias("begin"), F.col("windows").alias("end")))
     spans = F.when(whole, all_windows).otherwise(F.col("ranges"))
     moved = F.transform(spans, lambda x: F.struct((x["begin"] + F.col("start")).alias("begin"), (x["end"] + F.col("start")).alias("end")))
-    held = every.join(known, KEY).select("doc_id", moved.alias("spans")).where("spans IS NOT NULL")
+    held = shared.join(known, KEY).select("doc_id", moved.alias("spans")).where("spans IS NOT NULL")
     return held.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
