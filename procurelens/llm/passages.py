@@ -21,6 +21,8 @@ from procurelens.llm.batches import map_batches, settle, texts
 
 #: Windows handled at once; longer documents go through in overlapping slabs.
 SLAB = 1 << 22
+#: Pieces compared in one go; all those around an anchor stay together.
+TOGETHER = 20_000
 PLACE_BITS = np.uint64(24)
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -39,6 +41,10 @@ class Units(NamedTuple):
     join: Callable[[list[bytes] | bytes], bytes]
 
 
+#: Anchor, smallest document id, place of the anchor in the text, text.
+Piece = tuple[int, int, int, bytes]
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, made as texts need them."""
 
@@ -108,14 +114,14 @@ def removable_spans(
     units: Units,
     whole: Column,
     first_only: bool,
-    compare: Callable[[list[tuple[int, int, bytes]]], Iterator[tuple[int, int, int]]],
+    compare: Callable[[list[Piece]], Iterator[tuple[int, int, int]]],
 ) -> DataFrame:
     """``doc_id`` and ``spans``, the ranges of windows that occur elsewhere.
 
     ``whole`` says, from ``doc_id``, ``first`` (smallest id with the same piece) and
     ``copies``, when all windows of a piece go.  ``compare`` gets the different pieces
-    around one anchor as (``first``, place of the anchor, text) in order of ``first``
-    and yields (index, from, to) of windows that another one has too.
+    around some anchors, in order of anchor and ``first``, and yields (index, from,
+    to) of windows that another piece has too.
     ``first_only``: pieces from one document alone need no comparison.
     """
     every = pieces(docs, units)
@@ -143,25 +149,23 @@ def removable_spans(
 
     fetched = map_batches(docs.join(wanted, "doc_id"), fetch, TEXTS)
 
-    def settle_groups(batches: Iterable[dict]) -> Iterator[dict]:
-        def answer(anchor: int, rows: list[tuple]) -> Iterator[tuple]:
-            for i, begin, end in compare([row[1:] for row in rows]):
-                yield anchor, rows[i][0], begin, end
+    def compare_groups(batches: Iterable[dict]) -> Iterator[dict]:
+        rows: list[tuple] = []
+
+        def answer() -> dict:
+            out = [(rows[i][0], rows[i][1], begin, end) for i, begin, end in compare([(row[0], *row[2:]) for row in rows])]
+            rows.clear()
+            return dict(zip(RANGES, zip(*out) if out else [()] * len(RANGES)))
 
-        anchor, rows, out = None, [], []
         for batch in batches:
-            for now, piece, first, lead, text in zip(*(batch[c] for c in TEXTS)):
-                if now != anchor:
-                    out += answer(anchor, rows)
-                    anchor, rows = now, []
-                rows.append((piece, first, lead, text))
-            yield dict(zip(RANGES, zip(*out) if out else [()] * len(RANGES)))
-            out = []
-        out += answer(anchor, rows)
-        yield dict(zip(RANGES, zip(*out) if out else [()] * len(RANGES)))
+            for row in zip(*(batch[c] for c in TEXTS)):
+                if len(rows) >= TOGETHER and row[0] != rows[-1][0]:
+                    yield answer()
+                rows.append(row)
+        yield answer()
 
     sorted_texts = fetched.repartition("anchor").sortWithinPartitions("anchor", "first", "piece")
-    ranges = map_batches(sorted_texts, settle_groups, RANGES).groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    ranges = map_batches(sorted_texts, compare_groups, RANGES).groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     repeated = distinct.where((F.col("copies") > 1)).select(*KEY, "first", "copies")
     known = repeated.join(ranges, KEY, "full").withColumn("copies", F.coalesce("copies", F.lit(1)))
     all_windows = F.array(F.struct(F.lit(0).alias("begin"), F.col("windows").alias("end")))

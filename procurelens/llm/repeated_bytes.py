@@ -21,38 +21,38 @@ from procurelens.llm.batches import texts
 BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
-def repeated_windows(rows: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
-    """Windows that two of the texts have at the same distance from the anchor: (index, from, to)."""
+def repeated_windows(rows: list[passages.Piece], window: int) -> Iterator[tuple[int, int, int]]:
+    """Windows that two texts of one anchor have at the same distance from it: (index, from, to)."""
     if len(rows) < 2:
         return
-    lead = np.array([lead for _, lead, _ in rows])
-    size = np.array([len(text) for _, _, text in rows])
-    symbols = np.frombuffer(b"".join(text for _, _, text in rows), np.uint8)
+    anchor = np.unique([row[0] for row in rows], return_inverse=True)[1] * 257
+    lead = np.array([row[2] for row in rows])
+    size = np.array([len(row[3]) for row in rows])
+    symbols = np.frombuffer(b"".join(row[3] for row in rows), np.uint8)
     first = np.cumsum(size) - size + lead  # where each text has its anchor
-    order, common = np.arange(len(rows)), np.zeros(len(rows) + 1, np.int64)
-    hits: list[tuple[np.ndarray, np.ndarray]] = []
+    order, common = np.argsort(anchor, kind="stable"), np.zeros(len(rows) + 1, np.int64)
+    hits = []
     for column in range(int((size - lead).max()) - 1, -int(lead.max()) - 1, -1):
         inside = (column >= -lead[order]) & (column < (size - lead)[order])
-        symbol = np.zeros(len(rows), np.int16)
-        symbol[inside] = symbols[first[order[inside]] + column] + np.int16(1)
-        sorted_places = np.argsort(symbol, kind="stable")
-        before, after = sorted_places[:-1], sorted_places[1:]
-        same = np.flatnonzero((symbol[before] == symbol[after]) & (symbol[before] > 0))
+        symbol = anchor[order]
+        symbol[inside] += symbols[first[order[inside]] + column] + np.int64(1)
+        places = np.argsort(symbol, kind="stable")
+        before, after = places[:-1], places[1:]
+        same = np.flatnonzero((symbol[before] == symbol[after]) & inside[before] & inside[after])
         # The common prefix of two suffixes is the least of those between them, one symbol longer.
         updated = np.zeros(len(rows) + 1, np.int64)
         if len(same):
             bounds = np.column_stack([before[same] + 1, after[same] + 1]).ravel()
             updated[same + 1] = np.minimum.reduceat(common, bounds)[::2] + 1
-        order, common = order[sorted_places], updated
+        order, common = order[places], updated
         found = order[(common[:-1] >= window) | (common[1:] >= window)]
-        if len(found):
-            hits.append((found, column + lead[found]))
-    if hits:
-        text, start = map(np.concatenate, zip(*hits))
-        for i in np.unique(text).tolist():
-            flags = np.zeros(size[i], bool)
-            flags[start[text == i]] = True
-            yield from ((i, begin, end) for begin, end in passages.stretches(flags))
+        hits.append((found, column + lead[found]))
+    text, start = map(np.concatenate, zip(*hits))
+    by_text = np.lexsort((start, text))
+    text, start = text[by_text], start[by_text]
+    breaks = np.flatnonzero((np.diff(text) != 0) | (np.diff(start) != 1)) + 1
+    for part in np.split(np.arange(len(text)), breaks) if len(text) else ():
+        yield int(text[part[0]]), int(start[part[0]]), int(start[part[-1]]) + 1
 
 
 def remove_repeated_bytes(docs: DataFrame, *, window: int = 400, gram: int = 32, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -70,17 +70,18 @@ class SuffixAutomaton:
             yield length
 
 
-def earlier_windows(rows: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
+def earlier_windows(rows: list[passages.Piece], window: int) -> Iterator[tuple[int, int, int]]:
     """Windows of each text that a text of a smaller document has: (index, from, to)."""
-    known = SuffixAutomaton()
-    for _, same in groupby(enumerate(rows), key=lambda row: row[1][0]):
-        read = [(i, text.split(b" ")) for i, (_, _, text) in same]
-        for i, words in read if len(known.link) > 1 else ():
-            lengths = np.fromiter(known.matching(words), np.int64, len(words))
-            for begin, end in passages.stretches(lengths[window - 1 :] >= window):
-                yield i, begin, end
-        for _, words in read:
-            known.add(words)
+    for _, around in groupby(enumerate(rows), key=lambda row: row[1][0]):
+        known = SuffixAutomaton()
+        for _, same in groupby(around, key=lambda row: row[1][1]):
+            read = [(i, text.split(b" ")) for i, (*_, text) in same]
+            for i, words in read if len(known.link) > 1 else ():
+                lengths = np.fromiter(known.matching(words), np.int64, len(words))
+                for begin, end in passages.stretches(lengths[window - 1 :] >= window):
+                    yield i, begin, end
+            for _, words in read:
+                known.add(words)
 
 
 def remove_shared_passages(docs: DataFrame, *, window: int = 50, gram: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
