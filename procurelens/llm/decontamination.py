@@ -8,10 +8,10 @@ the whole corpus has them, so phrases that everyone uses lead nowhere.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,16 +19,22 @@ from pyspark.sql import functions as F
 
 from procurelens.llm.batches import map_batches
 
-WORDS = re.compile(r"\w+")
+#: Turns every ASCII character but letters and digits into a space.
+SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 GRAM = 3
 #: Items are handled in blocks of at most so many words, so a task's share of them stays small.
 BLOCK_WORDS = 200_000
 
 
+def words_of(text: str) -> list[bytes]:
+    """Words in lower case, without punctuation."""
+    return text.lower().encode("utf-8", "replace").translate(SPACES).split()
+
+
 class Items:
     """A block of test items as word numbers, with their n-grams."""
 
-    def __init__(self, rows: list[tuple[int, list[str]]]):
+    def __init__(self, rows: list[tuple[int, list[bytes]]]):
         self.numbers = {w: i for i, w in enumerate(sorted({w for _, words in rows for w in words}), 1)}
         self.items = {item: np.array([self.numbers[w] for w in words], np.int64) for item, words in rows}
         self.seeds: np.ndarray | None = None
@@ -57,9 +63,8 @@ class Items:
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text as word numbers (0: in no item), and where it has a known n-gram."""
-        words = WORDS.findall(text.lower())
-        get = self.numbers.get
-        numbers = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
+        words = words_of(text)
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
         grams = self.grams(numbers)
         possible = np.flatnonzero(grams >= 0)
         if not len(possible) or not len(self.known):
@@ -91,7 +96,7 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
     rows, size = [], 0
     items = benchmark.select(F.col(id_column).cast("bigint"), F.col(text_column)).dropna().distinct()
     for item, text in items.toLocalIterator():
-        words = WORDS.findall(text.lower())
+        words = words_of(text)
         if len(words) >= GRAM:
             rows.append((item, words))
             size += len(words)

@@ -51,7 +51,7 @@ class Lexicon:
     Inside a phrase two spaces part the words, since every word brings its own.
     """
 
-    def __init__(self, weights: dict[str, float], calibration: tuple[float, ...] = (-3.0, 1.0, 0.0, 0.0)):
+    def __init__(self, weights: dict[str, float], calibration: tuple[float, ...] = (-3.0, 0.0, 2.0, 0.0)):
         self.weights, self.calibration = weights, calibration
 
     @cached_property

@@ -1,0 +1,24 @@
+"""Helpers of the text operators' tests: small tables with odd rows."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizer_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """A documents table with columns whose names the operators use themselves."""
+
+    def make(texts):
+        rows = [(i, t, "x", 1, 2.0) for i, t in enumerate(texts)]
+        return spark.createDataFrame(rows, "doc_id long, text string, data string, label int, score double")
+
+    return make
