@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from hashlib import sha256
@@ -29,6 +30,23 @@ from procurelens.llm import (
 ODD = [None, "", " ", "one", "a b", "\n\n  x\t", "é ß ñ", "word " * 3000, "word " * 3000, "<|endoftext|> it's  two  spaces\n next"]
 
 
+@pytest.fixture(scope="session")
+def tokenizer_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """A documents table with columns whose names the operators use themselves."""
+
+    def make(texts):
+        rows = [(i, t, "x", 1, 2.0) for i, t in enumerate(texts)]
+        return spark.createDataFrame(rows, "doc_id long, text string, data string, label int, score double")
+
+    return make
+
+
 def prose(seed: int, words: int, vocabulary: int = 400) -> list[str]:
     pick = random.Random(seed)
     return [f"w{pick.randrange(vocabulary)}" for _ in range(words)]
