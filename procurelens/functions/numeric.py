@@ -6,13 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def percentage(part: Column, whole: Column, places: int = 2) -> Column:
-    """``part / whole * 100`` from exact (decimal) inputs, rounded half away from zero.
+def percentage(part: Column, whole: Column) -> Column:
+    """``part / whole * 100`` of two-place money, rounded once to 2 places, half away from zero.
 
+    Works in whole cents: a decimal quotient would be rounded to its own scale first.
     NULL when either input is NULL or ``whole`` is 0; never raises under ANSI.
     """
-    exact = F.try_divide(part * F.lit(100), whole)
-    return F.when(whole != 0, F.round(exact, places)).cast("double")
+    cents = lambda amount: F.abs((amount * 100).cast("decimal(30,0)"))
+    numerator, denominator = cents(part) * 20000 + cents(whole), F.nullif(cents(whole), F.lit(0)) * 2
+    hundredths = (numerator - numerator % denominator) / denominator
+    return F.signum(part) * F.signum(whole) * hundredths.cast("double") / 100
 
 
 def ratio(part: Column, whole: Column) -> Column:

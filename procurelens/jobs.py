@@ -9,10 +9,12 @@ where possible; jobs that fit models or write tables do so in the store (see
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.operators import costs
 from procurelens.operators import features as feat
 from procurelens.operators import metrics, models, quality, reports, stats
 from procurelens.operators.sampling import assign_folds, balanced_weights, standardize_long
@@ -20,7 +22,7 @@ from procurelens.plans import freight as fr
 from procurelens.plans import invoice_risk as ir
 from procurelens.sources import tables
 from procurelens.sources.tables import load_table
-from procurelens.storage import ensure_checkpoint_dir, is_directory, path_exists, source_key, store_path
+from procurelens.storage import ensure_checkpoint_dir, is_directory, source_key, store_path
 
 
 log = logging.getLogger(__name__)
@@ -112,6 +114,42 @@ def vendor_freight_share(spark, root):
     return reports.vendor_freight_share(_t(spark, root, "vendor_invoice"))
 
 
+def dashboard_summary_all(spark, root):
+    """Freight share and stock change summaries over every vendor and store; writes both tables."""
+    shares = _out(spark, root, "dashboard", "all_vendor_freight_share")
+    changes = _out(spark, root, "dashboard", "all_inventory_change")
+    reports.vendor_freight_share_page(_t(spark, root, "vendor_invoice"), k=None).write.mode("overwrite").parquet(shares)
+    reports.inventory_change_top(inventory_change_by_store(spark, root), k=None).write.mode("overwrite").parquet(changes)
+    return reports.dashboard_summary_all(spark.read.parquet(shares), spark.read.parquet(changes))
+
+
+def landed_cost(spark, root):
+    """Unit cost of every product with its share of the freight billed on its purchase orders."""
+    table, unallocated = costs.landed_cost(_t(spark, root, "purchases"), _t(spark, root, "vendor_invoice"))
+    path = _out(spark, root, "reports", "landed_cost")
+    table.write.mode("overwrite").parquet(path)
+    log.info("freight not allocated to any purchase line: %s", unallocated.first()[0])
+    return spark.read.parquet(path)
+
+
+def payables_aging(spark, root):
+    """Unpaid invoice value per vendor and month end of 2024, split by age."""
+    table, undated = costs.payables_aging(_t(spark, root, "vendor_invoice"), 2024)
+    log.info("invoices without a valid invoice date: %d", undated.first()[0])
+    return table
+
+
+def stock_shrinkage(spark, root):
+    """Items whose closing stock falls short of opening stock plus receipts less sales in 2024; writes store totals."""
+    names = ("begin_inventory", "end_inventory", "purchases")
+    sold = spark.read.parquet(tables.table_path(root, "items_sold"))
+    short, unknown = costs.stock_shrinkage(*[_t(spark, root, n) for n in names], sold, "2024-01-01", "2024-12-31")
+    totals = short.groupBy("Store").agg(F.count("*").alias("short_items"), F.sum("missing_units").alias("missing_units"))
+    totals.write.mode("overwrite").parquet(_out(spark, root, "reports", "stock_shrinkage"))
+    log.info("items left out because their stock is unknown: %d", unknown.first()[0])
+    return short
+
+
 def vendor_freight_share_page(spark, root):
     """The dashboard's 15 vendors with positive value and the highest freight share."""
     return reports.vendor_freight_share_page(_t(spark, root, "vendor_invoice"))
@@ -176,29 +214,32 @@ def missing_purchases(spark, root):
 
 def drop_duplicate_invoices(spark, root):
     """Invoice rows with exact repeats removed."""
-    out, _ = quality.drop_duplicate_rows(_t(spark, root, "vendor_invoice"))
+    out, counts = quality.drop_duplicate_rows(_t(spark, root, "vendor_invoice"))
+    log.info("repeated invoice rows removed: %d", counts.get["rows_removed"])
     return out
 
 
 def positive_freight(spark, root):
     """Invoices with positive freight and the four columns the freight model needs."""
-    # the second value reports rows removed when read (counts["rows_removed"])
-    kept, _ = quality.counted(_t(spark, root, "vendor_invoice"), quality.positive_freight)
+    kept, counts = quality.counted(_t(spark, root, "vendor_invoice"), quality.positive_freight)
+    log.info("invoice rows without positive freight removed: %d", counts.get["rows_removed"])
     return kept.select("VendorNumber", "Quantity", "Dollars", "Freight")
 
 
 def drop_incomplete_purchases(spark, root):
     """Purchase lines with PO number, quantity, dollars and description all present."""
-    kept, _ = quality.counted(
+    kept, counts = quality.counted(
         _t(spark, root, "purchases"),
         lambda df: quality.drop_incomplete(df, quality.PURCHASE_REQUIRED_COLUMNS),
     )
+    log.info("incomplete purchase lines removed: %d", counts.get["rows_removed"])
     return kept
 
 
 def parse_purchase_dates(spark, root):
     """Purchase-line dates parsed strictly; bad text becomes NULL."""
-    out, _ = quality.parse_dates(_t(spark, root, "purchases"), quality.PURCHASE_DATE_COLUMNS, keep=("PONumber", "InventoryId"))
+    out, failures = quality.parse_dates(_t(spark, root, "purchases"), quality.PURCHASE_DATE_COLUMNS, keep=("PONumber", "InventoryId"))
+    log.info("purchase-line date texts that failed to parse: %s", failures.get)
     return out
 
 
@@ -248,33 +289,36 @@ def freight_per_unit(spark, root):
     return feat.freight_per_unit(_t(spark, root, "vendor_invoice")).select("PONumber", "Quantity", "Freight", "freight_per_unit")
 
 
-def _cleaned_freight(spark, root):
-    return quality.clean_freight(_t(spark, root, "vendor_invoice"))
+def _cleaned_freight(spark, root, reuse=False):
+    cleaned = quality.clean_freight(_t(spark, root, "vendor_invoice"))
+    return _reusable(spark, cleaned) if reuse else cleaned
 
 
 def order_size(spark, root):
     """Low/medium/high order class of each freight-bearing invoice by the quantity quartiles."""
-    cleaned = _cleaned_freight(spark, root)
+    cleaned = _cleaned_freight(spark, root, reuse=True)
     q25, q75 = fr.quantity_quartiles(cleaned)
-    return cleaned.select(
+    classed = cleaned.select(
         "PONumber",
         "Quantity",
         feat.order_size_class(F.col("Quantity"), q25, q75).alias("order_size"),
         F.lit(q25).cast("double").alias("q25"),
         F.lit(q75).cast("double").alias("q75"),
     )
+    log.info("invoices per order size: %s", {r["order_size"]: r["count"] for r in classed.groupBy("order_size").count().collect()})
+    return classed
 
 
 def bulk_discount(spark, root):
     """Mean freight per unit of small and large orders and the implied bulk discount."""
-    cleaned = feat.freight_per_unit(_cleaned_freight(spark, root))
+    cleaned = feat.freight_per_unit(_cleaned_freight(spark, root, reuse=True))
     q25, q75 = fr.quantity_quartiles(cleaned)
     return feat.bulk_discount_row(cleaned, q25, q75)
 
 
 def freight_by_order_size(spark, root):
     """Invoices, total freight and mean freight per unit per order-size class."""
-    return fr.freight_by_order_size(fr.prepare_freight(_t(spark, root, "vendor_invoice")))
+    return fr.freight_by_order_size(_prepared_freight(spark, root, reuse=False))
 
 
 def scatter_points(spark, root):
@@ -326,7 +370,8 @@ def _prepared_invoices(spark, root, reuse=True):
 
 
 def _prepared_freight(spark, root, reuse=True):
-    prepared = fr.prepare_freight(_t(spark, root, "vendor_invoice"))
+    # De-duplicated once; quartiles, split and result all read the stored rows.
+    prepared = fr.prepare_from_distinct(_cleaned_freight(spark, root, reuse=True))
     return _reusable(spark, prepared) if reuse else prepared
 
 
@@ -366,6 +411,18 @@ def prepare_invoices(spark, root):
     return prepared
 
 
+def invoice_scatter_by_label(spark, root):
+    """Dollars and freight of every prepared invoice with its risk label, for a coloured scatter chart."""
+    flag = F.col("flag_invoice")
+    return _prepared_invoices(spark, root, reuse=False).select(
+        "PONumber",
+        F.col("invoice_dollars").cast("double").alias("invoice_dollars"),
+        F.col("Freight").cast("double").alias("Freight"),
+        "flag_invoice",
+        F.when(flag == 1, "Risky").otherwise("Normal").alias("label"),
+    )
+
+
 def label_balance(spark, root):
     """Normal and risky invoice counts, shares, their ratio and an imbalance warning."""
     return feat.label_balance(_prepared_invoices(spark, root, reuse=False))
@@ -531,24 +588,27 @@ def train_freight(spark, root):
     return table
 
 
-def _saved_freight_model(spark, root):
-    # The model train_freight saved for these tables; trained first if there is none yet.
+def _own_model_folder(spark, root, name):
+    # Every run saves to a folder of its own, so runs at the same time never share a model.
+    return _out(spark, root, "models", f"{name}-{uuid.uuid4()}")
+
+
+def _trained_freight_model(spark, root):
     prepared = _prepared_freight(spark, root)
-    path = _out(spark, root, "models", "freight")
-    if not path_exists(spark, f"{path}/metadata"):
-        fr.train_freight(spark, prepared, path)
+    path = _own_model_folder(spark, root, "freight")
+    fr.train_freight(spark, prepared, path)
     return prepared, path
 
 
 def evaluate_freight(spark, root):
-    """Reloads the saved freight model, reports test metrics and writes diagnostic tables."""
-    prepared, path = _saved_freight_model(spark, root)
+    """Trains and saves a freight model, loads it back, reports test metrics and writes diagnostic tables."""
+    prepared, path = _trained_freight_model(spark, root)
     return fr.evaluate_freight(spark, prepared, path, output_dir=_out(spark, root, "reports", "freight"))
 
 
 def actual_vs_predicted(spark, root):
     """Order value, actual and predicted freight of every test invoice, by value."""
-    prepared, path = _saved_freight_model(spark, root)
+    prepared, path = _trained_freight_model(spark, root)
     model = models.load_model(spark, path)
     test = prepared.where(F.col("split") == "test")
     return (
@@ -565,7 +625,7 @@ def residuals(spark, root):
 
 def _saved_linear(spark, root):
     prepared, model = _freight_model(spark, root, "linear")
-    path = _out(spark, root, "models", "freight_linear")
+    path = _own_model_folder(spark, root, "freight_linear")
     models.save_model(model, path)
     return prepared, models.load_model(spark, path)
 
@@ -605,7 +665,7 @@ def freight_scale_curve(spark, root):
 def model_roundtrip(spark, root):
     """Predictions of a freight model before saving and after loading it back."""
     prepared, model = _freight_model(spark, root, "linear")
-    path = _out(spark, root, "models", "freight_roundtrip")
+    path = _own_model_folder(spark, root, "freight_roundtrip")
     models.save_model(model, path)
     loaded = models.load_model(spark, path)
     test = prepared.where(F.col("split") == "test").select("PONumber", "Quantity", "Dollars")
@@ -669,24 +729,22 @@ def train_invoice_risk(spark, root):
     return ir.train_invoice_risk(spark, _prepared_invoices(spark, root), _out(spark, root, "models", "risk"))
 
 
-def _saved_risk_model(spark, root):
-    # The model train_invoice_risk saved for these tables; trained first if there is none yet.
-    path = _out(spark, root, "models", "risk")
+def _trained_risk_model(spark, root):
+    path = _own_model_folder(spark, root, "risk")
     prepared = _prepared_invoices(spark, root)
-    if not path_exists(spark, f"{path}/metadata"):
-        ir.train_invoice_risk(spark, prepared, path)
+    ir.train_invoice_risk(spark, prepared, path)
     return prepared, path
 
 
 def evaluate_invoice_risk(spark, root):
-    """Reloads the saved risk model, reports per-class metrics and writes diagnostic tables."""
-    prepared, path = _saved_risk_model(spark, root)
+    """Trains and saves a risk model, loads it back, reports per-class metrics and writes diagnostic tables."""
+    prepared, path = _trained_risk_model(spark, root)
     return ir.evaluate_invoice_risk(spark, prepared, path, output_dir=_out(spark, root, "reports", "risk"))
 
 
 def score_invoice_risk(spark, root):
     """Predicted class, label and risk probability of every matched invoice."""
-    _, path = _saved_risk_model(spark, root)
+    _, path = _trained_risk_model(spark, root)
     model = models.load_model(spark, path)
     features = invoice_features(spark, root)
     matched = features.dropna(subset=list(feat.RISK_FEATURES))

@@ -244,8 +244,11 @@ def order_size_class(quantity: F.Column, q25: float, q75: float) -> F.Column:
     )
 
 
-def bulk_discount_row(df: DataFrame, q25: float, q75: float) -> DataFrame:
-    """Mean freight per unit of small (<= Q25) and large (>= Q75) orders and the discount."""
+def bulk_discount_row(df: DataFrame, q25: float | None, q75: float | None) -> DataFrame:
+    """Mean freight per unit of small (<= Q25) and large (>= Q75) orders and the discount.
+
+    Without rows the quartiles are None and the discount is 0.
+    """
     fpu = F.col("freight_per_unit")
     q = F.col("Quantity")
     stats = df.agg(
@@ -254,8 +257,8 @@ def bulk_discount_row(df: DataFrame, q25: float, q75: float) -> DataFrame:
     )
     low, high = F.col("low_qty_fpu"), F.col("high_qty_fpu")
     return stats.select(
-        F.lit(float(q25)).alias("q25"),
-        F.lit(float(q75)).alias("q75"),
+        F.lit(q25).cast("double").alias("q25"),
+        F.lit(q75).cast("double").alias("q75"),
         low,
         high,
         F.when((low.isNull()) | (low == 0), F.lit(0.0)).otherwise((low - high) / low * 100).alias("discount_pct"),

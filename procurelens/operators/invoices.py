@@ -61,7 +61,6 @@ WHERE rn = 1
 
 
 PO_BLOCK = 100_000  # PO numbers per partition of the current-invoice table
-MAX_PRUNED_BLOCKS = 10_000
 
 
 def merge_invoice_updates(
@@ -86,11 +85,8 @@ def merge_invoice_updates(
     incoming = landed.where(F.col("VendorNumber").isNotNull() & F.col("PONumber").isNotNull()).select(*CURRENT_COLUMNS)
     if path_exists(spark, table_path):
         current = spark.read.schema(_current_schema(with_block=True)).parquet(table_path)
-        # The blocks a batch touches are few ids; at most MAX_PRUNED_BLOCKS are
-        # listed for partition pruning, beyond that every partition is read.
-        blocks = [r[0] for r in incoming.select(block).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
-        if len(blocks) <= MAX_PRUNED_BLOCKS:
-            current = current.where(F.col("po_block").isin(blocks))
+        # Only partitions of blocks that the batch touches are read and rewritten.
+        current = current.join(incoming.select(block.alias("po_block")).distinct(), "po_block", "left_semi")
         incoming = current.select(*CURRENT_COLUMNS).unionByName(incoming)
     ensure_checkpoint_dir(spark)
     merged = latest_versions(incoming).withColumn("po_block", block).checkpoint(eager=True)

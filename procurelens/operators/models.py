@@ -14,7 +14,6 @@ per-fold scores can be reported too; the depths of the grid share one fit.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -186,11 +185,12 @@ GRID_SCHEMA = StructType(
     ]
 )
 
-ROWS_PER_TREE_PARTITION = 250_000
-CACHE_NODE_IDS_ROWS = 1_000_000  # below this, re-walking the tree is cheaper than caching node ids
+#: Partitions of the tuning rows.  Split points are sampled per partition, so a fixed
+#: number gives the same scores on every cluster.
+TREE_PARTITIONS = 8
 
 
-def _fold_weights(data: DataFrame, folds: int, label: str) -> tuple[dict[int, F.Column], int]:
+def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column]:
     # Balanced class weights of each fold's training part (all other folds),
     # from one aggregate of the (fold, class) counts.
     counts = {(r["fold"], r[label]): r["n"] for r in data.groupBy("fold", label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -204,7 +204,7 @@ def _fold_weights(data: DataFrame, folds: int, label: str) -> tuple[dict[int, F.
         for c, n in present.items():
             expr = F.when(F.col(label) == c, F.lit(total / (len(present) * n))).otherwise(expr)
         weights[k] = expr
-    return weights, sum(counts.values())
+    return weights
 
 
 def _tree_structure(node, depth_left: int):
@@ -248,6 +248,7 @@ def tree_grid_scores(
     label: str = "flag_invoice",
     features: Sequence[str] = RISK_FEATURES,
     parallelism: int = 8,
+    partitions: int = TREE_PARTITIONS,
 ) -> DataFrame:
     """Class-1 precision, recall and F1 on each held-out fold for every grid setting.
 
@@ -260,11 +261,7 @@ def tree_grid_scores(
     over one persisted input.
     """
     spark: SparkSession = train_with_folds.sparkSession
-    fold_weights, rows = _fold_weights(train_with_folds, folds, label)
-    # Every tree level is a pass with one task per partition; size the
-    # persisted input by its rows so small folds do not pay per-task overhead
-    # and large ones keep the whole cluster busy.
-    partitions = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(rows / ROWS_PER_TREE_PARTITION)))
+    fold_weights = _fold_weights(train_with_folds, folds, label)
     data = train_with_folds.repartition(partitions).persist()
     deepest = None if any(d is None for d in depths) else max(depths)
     deepest_limit = UNLIMITED_DEPTH if deepest is None else deepest
@@ -273,9 +270,7 @@ def tree_grid_scores(
     def run(task):
         leaf, fold = task
         part = with_risk_label(data.where(F.col("fold") != fold).withColumn("weight", fold_weights[fold]), label)
-        model = risk_estimator(
-            "tree", part, features, max_depth=deepest, min_leaf=leaf, cache_node_ids=rows >= CACHE_NODE_IDS_ROWS
-        ).fit(part)
+        model = risk_estimator("tree", part, features, max_depth=deepest, min_leaf=leaf).fit(part)
         structure = _tree_structure(model.stages[-1]._java_obj.rootNode(), max(cuts, default=0))
         held_out = model.transform(data.where(F.col("fold") == fold))
         predictions = {deepest: F.col("prediction")}

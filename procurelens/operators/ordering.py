@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BUCKET_DIGITS = 3  # 16**3 = 4096 buckets for seeded orders
+HASH_BUCKET_DIGITS = 4  # 16**4 = 65536 buckets for seeded orders
 MAX_VALUE_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
 

@@ -1,10 +1,8 @@
 """Exact quantiles that scale with the data.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
-memory, which is fine for a few thousand distinct quantities but not for
-money or ids over a large history.  ``exact_quantiles`` therefore first
-sketches the number of distinct values per group.  When it is at most
-``SMALL_DISTINCT``, Spark's ``percentile`` is used (one pass).  Otherwise it
+memory, which does not hold for money or ids over a large history.
+``exact_quantiles`` therefore
 
 1. counts rows per distinct value (a partially aggregated shuffle),
 2. gives every distinct value its cumulative count with the bucketed running
@@ -12,7 +10,7 @@ sketches the number of distinct values per group.  When it is at most
 3. pulls back only the handful of distinct values whose cumulative range
    covers the order statistics needed.
 
-Both paths interpolate linearly between order statistics (pandas' and SQL's
+It interpolates linearly between order statistics (pandas' and SQL's
 ``quantile_cont`` definition).  Only O(columns x groups x probabilities)
 rows reach the driver.
 """
@@ -27,8 +25,6 @@ from pyspark.sql import functions as F
 
 from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
 
-SMALL_DISTINCT = 50_000  # distinct values per group held in one task's map by the fast path
-
 
 def _targets(n: int, probs: Sequence[float]) -> list[tuple[float, int, int, float]]:
     out = []
@@ -40,43 +36,18 @@ def _targets(n: int, probs: Sequence[float]) -> list[tuple[float, int, int, floa
     return out
 
 
-def column_sizes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """Per column: non-null count and a distinct-count sketch, in one aggregate."""
-    row = df.agg(
-        *[F.count(F.col(c).cast("double")).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"d{i}") for i, c in enumerate(columns)],
-    ).first()
-    return {c: (row[f"n{i}"], row[f"d{i}"]) for i, c in enumerate(columns)}
-
-
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float],
     group: str | None = None,
     rows_per_bucket: int | None = None,
-    small_distinct: int | None = None,
-    sizes: dict[str, tuple[int, int]] | None = None,
 ) -> dict[tuple[str, object], dict[float, float | None]]:
     """Linear-interpolation quantiles of each numeric column, optionally per group.
 
     Returns ``{(column, group_value): {p: value}}``; a column with no
     non-null values in a group maps each p to None.  NULL values are skipped.
-    ``sizes`` (from ``column_sizes``) may be passed when the caller already
-    has them, for the ungrouped case.
     """
-    limit = SMALL_DISTINCT if small_distinct is None else small_distinct
-    if group is None:
-        sizes = sizes or column_sizes(df, columns)
-        result = {(c, None): {p: None for p in probs} for c in columns}
-        wanted = [c for c in columns if sizes[c][0]]
-        if wanted and max(sizes[c][1] for c in wanted) <= limit:
-            # Few distinct values: Spark's exact percentile keeps a value->count
-            # map whose size the sketch has just bounded; one pass, no shuffle.
-            row = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(f"q{i}") for i, c in enumerate(wanted)]).first()
-            for i, c in enumerate(wanted):
-                result[(c, None)] = dict(zip(probs, row[f"q{i}"]))
-            return result
     group_cols = [group] if group else []
     stacked = None
     for c in columns:
@@ -86,23 +57,13 @@ def exact_quantiles(
             F.col(c).cast("double").alias("__v"),
         ).where(F.col("__v").isNotNull())
         stacked = part if stacked is None else stacked.unionByName(part)
+    counted = stacked.groupBy(*group_cols, "__column").agg(F.count(F.lit(1)).alias("__n")).collect()
+    totals = {(r["__column"], r[group] if group else None): r["__n"] for r in counted}
+    result = {key: {p: None for p in probs} for key in totals}
     if group is None:
-        totals = {(c, None): sizes[c][0] for c in columns if sizes[c][0]}
-        if not totals:
-            return result
-    else:
-        counted = stacked.groupBy(*group_cols, "__column").agg(
-            F.count(F.lit(1)).alias("__n"), F.approx_count_distinct("__v", 0.05).alias("__d")
-        ).collect()
-        totals = {(r["__column"], r[group]): r["__n"] for r in counted}
-        result = {key: {p: None for p in probs} for key in totals}
-        if not totals:
-            return result
-        if max(r["__d"] for r in counted) <= limit:
-            exact = stacked.groupBy(*group_cols, "__column").agg(F.percentile("__v", list(probs)).alias("__q")).collect()
-            for r in exact:
-                result[(r["__column"], r[group])] = dict(zip(probs, r["__q"]))
-            return result
+        result |= {(c, None): {p: None for p in probs} for c in columns}
+    if not totals:
+        return result
     counts = stacked.groupBy(*group_cols, "__column", "__v").agg(F.count(F.lit(1)).alias("__c"))
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     cuts = quantile_cuts(counts, F.col("__v"), **kwargs)

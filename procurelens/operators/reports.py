@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import null_if_no_values, percentage, percentage_sql
 from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
+from procurelens.operators.quantiles import quantiles_of
 
 # --------------------------------------------------------------------------
 # Purchases by vendor and product
@@ -243,14 +244,14 @@ GROUP BY VendorName
 """
 
 
-def vendor_freight_share_page(invoices: DataFrame, k: int = 15) -> DataFrame:
-    """The dashboard table: ``k`` vendors with positive value and the highest freight share."""
-    return (
+def vendor_freight_share_page(invoices: DataFrame, k: int | None = 15) -> DataFrame:
+    """The dashboard table: ``k`` vendors (None: all) with positive value and the highest freight share."""
+    page = (
         vendor_freight_share(invoices)
         .where(F.col("total_invoice_value") > 0)
         .orderBy(F.col("freight_percentage").desc_nulls_last(), F.col("VendorName").asc_nulls_last())
-        .limit(k)
     )
+    return page if k is None else page.limit(k)
 
 
 VENDOR_FREIGHT_SHARE_PAGE_SQL = f"""
@@ -437,8 +438,9 @@ GROUP BY b.Store
 """
 
 
-def inventory_change_top(change: DataFrame, k: int = 15) -> DataFrame:
-    return change.orderBy(F.col("inventory_change").desc_nulls_last(), F.col("Store").asc_nulls_last()).limit(k)
+def inventory_change_top(change: DataFrame, k: int | None = 15) -> DataFrame:
+    ordered = change.orderBy(F.col("inventory_change").desc_nulls_last(), F.col("Store").asc_nulls_last())
+    return ordered if k is None else ordered.limit(k)
 
 
 def inventory_change_summary(change: DataFrame, k: int = 15) -> DataFrame:
@@ -630,3 +632,43 @@ SELECT snapshot, Store, CAST(COUNT(*) AS BIGINT) AS items, CAST(SUM(onHand) AS B
        CAST(COUNT(*) FILTER (WHERE onHand < 0) AS BIGINT) AS items_below_zero
 FROM s GROUP BY snapshot, Store
 """
+
+
+def dashboard_summary_all(shares: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row over all vendors with a freight percentage and all stores with a stock change."""
+    percentage_, change = F.col("freight_percentage"), F.col("inventory_change")
+    shares = shares.where(percentage_.isNotNull())
+    median = quantiles_of(shares, "freight_percentage", [0.5])[0]
+    worst = F.struct((-percentage_).alias("p"), F.col("VendorName").isNull().alias("unnamed"), F.col("VendorName").alias("name"))
+    vendors = shares.agg(
+        F.count("*").alias("vendors"),
+        F.lit(median).cast("double").alias("median_percentage"),
+        F.count_if(percentage_ > F.lit(median)).alias("above_median"),
+        F.avg(percentage_).alias("mean_percentage"),
+        F.min(worst)["name"].alias("worst_vendor"),
+        F.max(percentage_).alias("worst_percentage"),
+    )
+    stores = changes.where(change.isNotNull()).agg(
+        F.count("*").alias("stores"),
+        F.count_if(change > 0).alias("stores_gaining"),
+        F.count_if(change < 0).alias("stores_losing"),
+        F.max(change).cast("bigint").alias("largest_change"),
+        F.min(change).cast("bigint").alias("smallest_change"),
+    )
+    return vendors.join(stores)  # one row each
+
+
+DASHBOARD_SUMMARY_ALL_SQL = f"""
+WITH v AS (SELECT * FROM ({VENDOR_FREIGHT_SHARE_SQL}) WHERE total_invoice_value > 0 AND freight_percentage IS NOT NULL),
+m AS (SELECT MEDIAN(freight_percentage) AS median FROM v),
+s AS (SELECT * FROM ({INVENTORY_CHANGE_BY_STORE_SQL}) WHERE inventory_change IS NOT NULL)
+SELECT (SELECT COUNT(*) FROM v) AS vendors, (SELECT median FROM m) AS median_percentage,
+       (SELECT COUNT(*) FROM v, m WHERE freight_percentage > median) AS above_median,
+       (SELECT AVG(freight_percentage) FROM v) AS mean_percentage,
+       (SELECT VendorName FROM v ORDER BY freight_percentage DESC, VendorName NULLS LAST LIMIT 1) AS worst_vendor,
+       (SELECT MAX(freight_percentage) FROM v) AS worst_percentage,
+       COUNT(*) AS stores, COUNT(*) FILTER (inventory_change > 0) AS stores_gaining,
+       COUNT(*) FILTER (inventory_change < 0) AS stores_losing,
+       CAST(MAX(inventory_change) AS BIGINT) AS largest_change, CAST(MIN(inventory_change) AS BIGINT) AS smallest_change
+FROM s
+"""

@@ -18,7 +18,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from procurelens.operators import features as feat
 from procurelens.operators import metrics, models, quality, stats
+from procurelens.operators.ordering import seeded_hash
 from procurelens.operators.sampling import SEED, TEST_SHARE, assign_folds, assign_split, split_sql
+from procurelens.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -215,8 +217,23 @@ def split_keys_prepared() -> list:
     return [F.col(c) for c in SPLIT_KEY_NAMES if c != "VendorName"]
 
 
-def tune_tree(prepared: DataFrame, parallelism: int = 8, **grid) -> tuple[DataFrame, DataFrame, PipelineModel]:
-    """Grid table (per fold), the chosen-setting table, and the tree refit on all training rows."""
+#: Labelled rows that the tree search and its refit use at most.
+MOST_TUNING_ROWS = 1_000_000
+
+
+def tune_tree(
+    prepared: DataFrame, parallelism: int = 8, most_rows: int = MOST_TUNING_ROWS, **grid
+) -> tuple[DataFrame, DataFrame, PipelineModel]:
+    """Grid table (per fold), the chosen-setting table, and the tree refit with that setting.
+
+    Search and refit use at most ``most_rows`` labelled training rows, those that come
+    first in the seeded order: a tree of unlimited depth grows with its rows, and all
+    of it is held on the driver.
+    """
+    order = seeded_hash(split_keys_prepared(), SEED)
+    chosen_rows = train_rows(prepared).orderBy(order).limit(most_rows)
+    ensure_checkpoint_dir(prepared.sparkSession)
+    prepared = chosen_rows.checkpoint()
     folded = folds_for(prepared)
     per_fold = models.tree_grid_scores(folded, parallelism=parallelism, **grid)
     chosen = models.choose_setting(per_fold)

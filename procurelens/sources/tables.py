@@ -22,6 +22,10 @@ class MissingTableError(FileNotFoundError):
     """Raised when a source table is unknown or absent from its folder."""
 
 
+class MissingColumnError(ValueError):
+    """Raised when a stored source table lacks a declared column."""
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -37,6 +41,10 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     if not path_exists(spark, path):
         raise MissingTableError(f"source table {name!r} not found at {path}")
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    absent = [column for column in SOURCE_SCHEMAS[name].names if column.lower() not in stored]
+    if absent:
+        raise MissingColumnError(f"source table {name!r} at {path} lacks {absent}")
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
@@ -65,9 +73,7 @@ def register_database(spark: SparkSession, root: str, database: str = DEFAULT_DA
         if not path_exists(spark, path):
             raise MissingTableError(f"source table {name!r} not found at {path}")
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(
-            f"{database}.{name}", path=path, source="parquet", schema=SOURCE_SCHEMAS[name]
-        )
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     return database
 
 
@@ -77,7 +83,7 @@ LIST_TABLES_SCHEMA = StructType(
 
 
 def list_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """One row per source table registered in ``database`` with its column count."""
+    """One row per source table registered in ``database`` with its stored column count."""
     rows = []
     for table in spark.catalog.listTables(database):
         name = table.name.lower()

@@ -30,11 +30,11 @@ from procurelens.operators import features as feat
 from procurelens.sources.schemas import PURCHASES, VENDOR_INVOICE
 from procurelens.storage import ensure_checkpoint_dir, path_exists
 
-FILES_PER_BATCH = 1
-
-
-def landing_stream(spark: SparkSession, folder: str, schema, glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def landing_stream(spark: SparkSession, folder: str, schema, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Landed files as a stream; ``files_per_batch`` limits a micro-batch, which else takes all that has landed."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
@@ -124,7 +124,6 @@ def stream_daily_invoice_totals(
 
 
 PO_BLOCK = 100_000  # PO numbers per partition of the stored per-(PO, brand) totals
-MAX_PRUNED_BLOCKS = 10_000
 
 
 def _upsert_brand_totals(spark: SparkSession, changed: DataFrame, table_path: str, po_block: int) -> None:
@@ -137,9 +136,7 @@ def _upsert_brand_totals(spark: SparkSession, changed: DataFrame, table_path: st
     merged = changed
     if path_exists(spark, table_path):
         current = spark.read.parquet(table_path)
-        blocks = [r[0] for r in changed.select("po_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
-        if len(blocks) <= MAX_PRUNED_BLOCKS:
-            current = current.where(F.col("po_block").isin(blocks))
+        current = current.join(changed.select("po_block").distinct(), "po_block", "left_semi")
         keys = changed.select(F.col("PONumber").alias("__po"), F.col("Brand").alias("__brand"))
         untouched = current.join(
             keys, (current["PONumber"] == keys["__po"]) & current["Brand"].eqNullSafe(keys["__brand"]), "left_anti"
@@ -181,7 +178,11 @@ def stream_po_rollup(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_brand_totals(spark, batch, output, po_block)
+        batch.persist()
+        try:
+            _upsert_brand_totals(spark, batch, output, po_block)
+        finally:
+            batch.unpersist()
 
     query = (
         per_brand.writeStream.outputMode("update")

@@ -41,7 +41,7 @@ def spark():
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "items_sold"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from procurelens.plans import freight as fr
 from procurelens.functions.dates import parse_ymd
 from procurelens.operators import features as feat
 from procurelens.operators import metrics, quality, reports, stats
@@ -141,7 +142,7 @@ def test_clean_freight_steps(spark):
         {**base, "Quantity": 0, "Dollars": Decimal(10), "Freight": Decimal(2)},
     ]
     df = rows_of(spark, VENDOR_INVOICE, rows)
-    steps = {r.step: r.rows_after for r in quality.clean_freight_steps(df).collect()}
+    steps = fr.freight_steps_report(fr.distinct_with_copies(df))["steps"]
     assert steps == {"input": 6, "deduplicated": 5, "positive_freight": 3, "complete": 2}
     cleaned = feat.freight_per_unit(quality.clean_freight(df))
     assert sorted((r.Quantity, r.freight_per_unit) for r in cleaned.collect()) == [(0, None), (1, 2.0)]

@@ -85,10 +85,9 @@ def test_bucketed_positions_match_a_single_window(spark, generated):
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in expected.select(cols).collect())
 
 
-@pytest.mark.parametrize("small_distinct", [None, 0])
-def test_exact_quantiles_match_numpy(spark, generated, small_distinct):
+def test_exact_quantiles_match_numpy(spark, generated):
     got = exact_quantiles(generated, ["v", "a"], [0.0, 0.25, 0.5, 0.75, 1.0], group="label",
-                          rows_per_bucket=20, small_distinct=small_distinct)
+                          rows_per_bucket=20)
     pdf = generated.toPandas()
     for label in (0, 1):
         for col in ("v", "a"):
@@ -97,9 +96,8 @@ def test_exact_quantiles_match_numpy(spark, generated, small_distinct):
             assert [got[(col, label)][p] for p in (0.0, 0.25, 0.5, 0.75, 1.0)] == pytest.approx(list(expected))
 
 
-@pytest.mark.parametrize("small_distinct", [None, 0])
-def test_ungrouped_exact_quantiles_match_numpy(spark, generated, small_distinct):
-    got = exact_quantiles(generated, ["v", "a"], [0.1, 0.5, 0.9], rows_per_bucket=25, small_distinct=small_distinct)
+def test_ungrouped_exact_quantiles_match_numpy(spark, generated):
+    got = exact_quantiles(generated, ["v", "a"], [0.1, 0.5, 0.9], rows_per_bucket=25)
     pdf = generated.toPandas()
     for col in ("v", "a"):
         expected = np.percentile(pdf[col].dropna().to_numpy(dtype=float), [10, 50, 90])

@@ -76,7 +76,7 @@ def test_query_matches_sql(spark, name, dataset):
 
 
 def _more_cases():
-    from procurelens.operators import invoices
+    from procurelens.operators import costs, invoices
     from procurelens.sources import ingest, tables
 
     return {
@@ -96,6 +96,10 @@ def _more_cases():
         "stream_po_rollup": (jobs.stream_po_rollup, feat.PO_ROLLUP_SQL),
         "vendor_payment_timeliness": (jobs.vendor_payment_timeliness, invoices.VENDOR_PAYMENT_TIMELINESS_SQL),
         "price_variance": (jobs.price_variance, invoices.PRICE_VARIANCE_SQL),
+        "dashboard_summary_all": (jobs.dashboard_summary_all, reports.DASHBOARD_SUMMARY_ALL_SQL),
+        "landed_cost": (jobs.landed_cost, costs.LANDED_COST_SQL),
+        "payables_aging": (jobs.payables_aging, costs.PAYABLES_AGING_SQL),
+        "stock_shrinkage": (jobs.stock_shrinkage, costs.STOCK_SHRINKAGE_SQL),
         "stock_value_by_store": (jobs.stock_value_by_store, reports.STOCK_VALUE_BY_STORE_SQL),
         "train_test_split": (jobs.train_test_split, fr.TRAIN_TEST_SPLIT_SQL),
         "cross_validation_folds": (jobs.cross_validation_folds, ir.CROSS_VALIDATION_FOLDS_SQL),
