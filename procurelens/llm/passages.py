@@ -128,7 +128,8 @@ def removable_spans(
     # Most anchors occur once.  Cutting a text again is cheaper than storing all of its pieces.
     anchors = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
     anchors = anchors.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1)
-    shared = settle(every.join(anchors.select("anchor"), "anchor", "left_semi"))
+    # Stored, it meets the pieces in a plain join, whose hot keys Spark can split.
+    shared = settle(every.join(settle(anchors.select("anchor")), "anchor", "left_semi"))
     example = F.min_by(F.struct("start", "windows", "lead"), F.struct("doc_id", "start")).alias("example")
     distinct = settle(shared.groupBy(*KEY).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), example))
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b"))
@@ -167,7 +168,7 @@ def removable_spans(
     sorted_texts = fetched.repartition("anchor").sortWithinPartitions("anchor", "first", "piece")
     ranges = map_batches(sorted_texts, compare_groups, RANGES).groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     repeated = distinct.where((F.col("copies") > 1)).select(*KEY, "first", "copies")
-    known = repeated.join(ranges, KEY, "full").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    known = settle(repeated.join(ranges, KEY, "full").withColumn("copies", F.coalesce("copies", F.lit(1))))
     all_windows = F.array(F.struct(F.lit(0).alias("begin"), F.col("windows").alias("end")))
     spans = F.when(whole, all_windows).otherwise(F.col("ranges"))
     moved = F.transform(spans, lambda x: F.struct((x["begin"] + F.col("start")).alias("begin"), (x["end"] + F.col("start")).alias("end")))
