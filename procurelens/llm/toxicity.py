@@ -127,11 +127,11 @@ def _weights(sample: DataFrame, least_documents: int, least_weight: float, most_
     weights = {e: r["weight"] for e, r in chosen.items() if (e, r["toxic"]) not in wider}
     stems = [e for e in weights if not e.endswith(" ")]
     harmless = counts.where(F.col("entry").endswith(" ") & (F.col("weight") < least_weight / 2))
-    for length in sorted({len(s) for s in stems}):
-        same = [s for s in stems if len(s) == length]
-        known = sample.sparkSession.createDataFrame([(s,) for s in same], "stem string")
-        begins = F.substring("entry", 1, length) == F.col("stem")
-        weights |= {r["entry"]: 0.0 for r in harmless.join(F.broadcast(known), begins, "left_semi").select("entry").collect()}
+    if stems:
+        known = sample.sparkSession.createDataFrame([(s,) for s in stems], "stem string")
+        lengths = F.array(*[F.lit(n) for n in sorted({len(s) for s in stems})])
+        begins = harmless.select("entry", F.explode(F.transform(lengths, lambda n: F.substring("entry", F.lit(1), n))).alias("stem"))
+        weights |= {r["entry"]: 0.0 for r in begins.join(F.broadcast(known), "stem", "left_semi").select("entry").distinct().collect()}
     return weights
 
 
