@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from procurelens.operators import costs
 from procurelens.operators import features as feat
-from procurelens.operators import metrics, models, quality, reports, stats
+from procurelens.operators import metrics, models, quality, reports, stats, stock, vendors
 from procurelens.operators.sampling import assign_folds, balanced_weights, standardize_long
 from procurelens.plans import freight as fr
 from procurelens.plans import invoice_risk as ir
@@ -150,6 +150,56 @@ def stock_shrinkage(spark, root):
     return short
 
 
+def _sold(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(tables.table_path(root, "items_sold"))
+
+
+def month_end_accruals(spark, root):
+    """Goods received but not yet invoiced, per vendor and month end of 2024."""
+    table, unmatched = costs.month_end_accruals(_t(spark, root, "purchases"), _t(spark, root, "vendor_invoice"), 2024)
+    log.info("received lines without a purchase order number (left out): %d", unmatched.first()[0])
+    return table
+
+
+def product_profit(spark, root):
+    """Gross profit and margin of every product sold, from actual sales and landed cost."""
+    landed, _ = costs.landed_cost(_t(spark, root, "purchases"), _t(spark, root, "vendor_invoice"))
+    table = costs.product_profit(_sold(spark, root), landed)
+    path = _out(spark, root, "reports", "product_profit")
+    table.write.mode("overwrite").parquet(path)
+    profit = spark.read.parquet(path)
+    log.info("revenue of products without a landed cost: %s", profit.where("landed_unit_cost IS NULL").agg(F.sum("revenue")).first()[0] or 0)
+    return profit
+
+
+def stock_ledger(spark, root):
+    """Receipts, sales and running balance of every store item per day of 2024 on which it moved."""
+    names = ("begin_inventory", "purchases")
+    ledger, undated = stock.stock_ledger(*[_t(spark, root, n) for n in names], _sold(spark, root), "2024-01-01", "2024-12-31")
+    path = _out(spark, root, "reports", "stock_ledger")
+    ledger.write.mode("overwrite").parquet(path)
+    log.info("stock movements without a valid date (left out): %d", undated.first()[0])
+    return spark.read.parquet(path)
+
+
+def reorder_plan(spark, root):
+    """Days of cover, supply time and units short of every item stocked at the end of 2024."""
+    return stock.reorder_plan(_t(spark, root, "end_inventory"), _t(spark, root, "purchases"), _sold(spark, root), "2024-12-31")
+
+
+def vendor_master(spark, root):
+    """One record per vendor number: usual name, stray spellings and numbers with the same name."""
+    path = _out(spark, root, "reports", "vendor_master")
+    sources = ("purchases", "vendor_invoice", "purchase_prices")
+    vendors.vendor_master(*[_t(spark, root, n) for n in sources]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def double_billing(spark, root):
+    """Pairs of a vendor's invoices for the same amount on different orders within thirty days."""
+    return vendors.double_billing(_t(spark, root, "vendor_invoice"))
+
+
 def vendor_freight_share_page(spark, root):
     """The dashboard's 15 vendors with positive value and the highest freight share."""
     return reports.vendor_freight_share_page(_t(spark, root, "vendor_invoice"))

@@ -137,3 +137,51 @@ i AS (SELECT MIN(Store) AS Store, InventoryId, CAST(COALESCE(SUM(o), 0) AS BIGIN
 SELECT *, opening_stock + received - sold - closing_stock AS missing_units FROM i
 WHERE opening_stock + received - sold - closing_stock > 5
 """
+
+
+def month_end_accruals(purchases: DataFrame, invoices: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """Goods received but not invoiced per month end and vendor, and the received lines without an order number.
+
+    Lines are summed per order, vendor and month end from which they count before they
+    are repeated for the month ends at which they are open.
+    """
+    ends = F.array(*[F.last_day(F.lit(f"{year}-{month:02}-01").cast("date")) for month in range(1, 13)])
+    lines = purchases.dropDuplicates().withColumn("received", parse_ymd("ReceivingDate")).where("received IS NOT NULL")
+    since = F.greatest(F.last_day("received"), F.element_at(ends, 1))
+    orders = lines.where("PONumber IS NOT NULL").groupBy("PONumber", "VendorNumber", since.alias("since")).agg(_total("Dollars").alias("dollars"))
+    billed = invoices.where("PONumber IS NOT NULL").groupBy("PONumber").agg(F.min(parse_ymd("InvoiceDate")).alias("billed"))
+    is_open = lambda end: (F.col("since") <= end) & (F.col("billed").isNull() | (F.col("billed") > end))
+    rows = orders.join(billed, "PONumber", "left").withColumn("month_end", F.explode(F.filter(ends, is_open)))
+    per_order = rows.groupBy("month_end", "VendorNumber", "PONumber").agg(F.sum("dollars").alias("dollars"))
+    table = per_order.groupBy("month_end", "VendorNumber").agg(F.count("*").alias("open_pos"), _total("dollars").alias("accrued_dollars"))
+    return table, lines.agg(F.count_if(F.col("PONumber").isNull()).alias("unmatched"))
+
+
+MONTH_END_ACCRUALS_SQL = f"""
+WITH l AS (SELECT PONumber, VendorNumber, COALESCE(Dollars, 0) AS v, {_DAY.format('ReceivingDate')} AS r
+           FROM (SELECT DISTINCT * FROM purchases) WHERE PONumber IS NOT NULL),
+b AS (SELECT PONumber, MIN({_DAY.format('InvoiceDate')}) AS billed FROM vendor_invoice GROUP BY PONumber),
+m AS (SELECT LAST_DAY(MAKE_DATE(2024, CAST(n AS INTEGER), 1)) AS month_end FROM RANGE(1, 13) t(n))
+SELECT month_end, VendorNumber, COUNT(DISTINCT l.PONumber) AS open_pos, CAST(SUM(v) AS DECIMAL(28,2)) AS accrued_dollars
+FROM l LEFT JOIN b ON l.PONumber = b.PONumber, m WHERE r <= month_end AND (billed IS NULL OR billed > month_end)
+GROUP BY month_end, VendorNumber
+"""
+
+
+def product_profit(sold: DataFrame, landed: DataFrame) -> DataFrame:
+    """Units, revenue, landed cost, gross profit and margin of every product sold; ``landed`` comes from ``landed_cost``."""
+    sales = sold.where("Brand IS NOT NULL").dropDuplicates().groupBy("Brand")
+    sales = sales.agg(_total("SalesQuantity", "bigint").alias("units_sold"), _total("SalesDollars").alias("revenue"))
+    revenue = F.col("revenue").cast("double")
+    profit = sales.join(landed.select("Brand", "landed_unit_cost"), "Brand", "left")
+    profit = profit.withColumn("gross_profit", revenue - F.col("units_sold") * F.col("landed_unit_cost"))
+    return profit.withColumn("margin_pct", F.col("gross_profit") / F.nullif(revenue, F.lit(0.0)) * 100)
+
+
+PRODUCT_PROFIT_SQL = f"""
+WITH s AS (SELECT Brand, CAST(COALESCE(SUM(SalesQuantity), 0) AS BIGINT) AS units_sold, CAST(COALESCE(SUM(SalesDollars), 0) AS DECIMAL(28,2)) AS revenue
+           FROM (SELECT DISTINCT * FROM items_sold) WHERE Brand IS NOT NULL GROUP BY Brand),
+p AS (SELECT s.*, landed_unit_cost, CAST(revenue AS DOUBLE) - units_sold * landed_unit_cost AS gross_profit
+      FROM s LEFT JOIN ({LANDED_COST_SQL}) c ON s.Brand = c.Brand)
+SELECT *, CASE WHEN revenue <> 0 THEN gross_profit / CAST(revenue AS DOUBLE) * 100 END AS margin_pct FROM p
+"""

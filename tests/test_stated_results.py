@@ -76,7 +76,7 @@ def test_query_matches_sql(spark, name, dataset):
 
 
 def _more_cases():
-    from procurelens.operators import costs, invoices
+    from procurelens.operators import costs, invoices, stock, vendors
     from procurelens.sources import ingest, tables
 
     return {
@@ -100,6 +100,12 @@ def _more_cases():
         "landed_cost": (jobs.landed_cost, costs.LANDED_COST_SQL),
         "payables_aging": (jobs.payables_aging, costs.PAYABLES_AGING_SQL),
         "stock_shrinkage": (jobs.stock_shrinkage, costs.STOCK_SHRINKAGE_SQL),
+        "month_end_accruals": (jobs.month_end_accruals, costs.MONTH_END_ACCRUALS_SQL),
+        "product_profit": (jobs.product_profit, costs.PRODUCT_PROFIT_SQL),
+        "stock_ledger": (jobs.stock_ledger, stock.STOCK_LEDGER_SQL),
+        "reorder_plan": (jobs.reorder_plan, stock.REORDER_PLAN_SQL),
+        "vendor_master": (jobs.vendor_master, vendors.VENDOR_MASTER_SQL),
+        "double_billing": (jobs.double_billing, vendors.DOUBLE_BILLING_SQL),
         "stock_value_by_store": (jobs.stock_value_by_store, reports.STOCK_VALUE_BY_STORE_SQL),
         "train_test_split": (jobs.train_test_split, fr.TRAIN_TEST_SPLIT_SQL),
         "cross_validation_folds": (jobs.cross_validation_folds, ir.CROSS_VALIDATION_FOLDS_SQL),
