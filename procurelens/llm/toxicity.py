@@ -41,8 +41,12 @@ def folded_words(text: str) -> list[str]:
 
 
 def entries(word: str, shortest: int = 3, longest: int = 10) -> set[str]:
-    """Possible lexicon entries of a word: its stems (``" stem"``) and itself (``" word "``)."""
-    return {f" {word[:n]}" for n in range(shortest, min(longest, len(word)) + 1)} | {f" {word} "}
+    """Possible lexicon entries of a word: its stems (``" stem"``) and itself (``" word "``).
+
+    A stem is shorter than the word, so a harmless word does not speak for the longer
+    ones that begin with it.
+    """
+    return {f" {word[:n]}" for n in range(shortest, min(longest, len(word) - 1) + 1)} | {f" {word} "}
 
 
 class Lexicon:
