@@ -1,9 +1,10 @@
 """Find passages of test items in training documents, edited copies included.
 
-Rare word n-grams of the items are the seeds: a document that holds one is compared
-with the item around that place by Smith-Waterman alignment, which allows for words
-that were changed, added or left out.  An item's n-grams count as rare by how often
-the whole corpus has them, so phrases that everyone uses lead nowhere.
+Word n-grams of the items are the seeds: a document that holds one is compared with
+the item around that place by Smith-Waterman alignment, which allows for words that
+were changed, added or left out.  Words weigh by how rare the n-grams around them are
+in the whole corpus, and only places whose words weigh enough are aligned, so phrases
+that everyone uses lead nowhere.  Copies of an item do not make its n-grams less rare.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ class Items:
     def __init__(self, rows: list[tuple[int, list[bytes]]]):
         self.numbers = {w: i for i, w in enumerate(sorted({w for _, words in rows for w in words}), 1)}
         self.items = {item: np.array([self.numbers[w] for w in words], np.int64) for item, words in rows}
-        self.seeds: np.ndarray | None = None
+        self.weights = {item: np.ones(len(numbers)) for item, numbers in self.items.items()}
 
     def grams(self, numbers: np.ndarray) -> np.ndarray:
         """A number for each n-gram; -1 where it has a word that no item has."""
@@ -50,7 +51,7 @@ class Items:
 
     @cached_property
     def places(self) -> dict[int, list[tuple[int, int]]]:
-        """Items and positions by n-gram, only of the seeds once these are chosen."""
+        """Items and positions by n-gram."""
         found = defaultdict(list)
         for item, numbers in self.items.items():
             for place, gram in enumerate(self.grams(numbers).tolist()):
@@ -59,7 +60,7 @@ class Items:
 
     @cached_property
     def known(self) -> np.ndarray:
-        return np.array(sorted(self.places), np.int64) if self.seeds is None else self.seeds
+        return np.array(sorted(self.places), np.int64)
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text as word numbers (0: in no item), and where it has a known n-gram."""
@@ -72,6 +73,33 @@ class Items:
         at = np.searchsorted(self.known, grams[possible])
         return numbers, possible[self.known[np.minimum(at, len(self.known) - 1)] == grams[possible]]
 
+    def compare(self, numbers: np.ndarray, at: np.ndarray, least_score: float) -> Iterator[tuple[int, float, int]]:
+        """Items that a text read by ``read`` holds, with the best score and the word where it ends."""
+        begins = defaultdict(list)
+        for place, gram in zip(at.tolist(), self.grams(numbers)[at].tolist()):
+            for item, within in self.places[gram]:
+                begins[item].append(place - within)
+        if not begins:
+            return
+        # No alignment scores more than the item's words that are there at all.
+        there = np.zeros(len(self.numbers) + 1, bool)
+        there[numbers] = True
+        sizes = np.cumsum([0, *(len(self.items[item]) for item in begins)])[:-1]
+        weights = np.concatenate([self.weights[item] for item in begins])
+        held = np.add.reduceat(weights * there[np.concatenate([self.items[item] for item in begins])], sizes)
+        enough = held >= (least_score - 1e-9) * np.add.reduceat(weights, sizes)
+        for item, starts in compress(begins.items(), enough.tolist()):
+            words, weights, best = self.items[item], self.weights[item], (0.0, 0)
+            starts = np.unique(starts)
+            for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(words)) + 1):
+                first = max(0, int(near[0]) - len(words) // 2)
+                passage = numbers[first : int(near[-1]) + 2 * len(words)]
+                if weights[np.isin(words, passage)].sum() >= (least_score - 1e-9) * weights.sum():
+                    score, end = align(words, passage, weights)
+                    best = max(best, (score, first + end))
+            if best[0] >= least_score:
+                yield item, *best
+
 
 def align(item: np.ndarray, passage: np.ndarray, weights: np.ndarray, gap: float = 0.5) -> tuple[float, int]:
     """Smith-Waterman: the best local alignment's score over the item's own, and where it ends.
@@ -107,21 +135,26 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
         yield Items(rows)
 
 
-def _frequencies(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many documents each n-gram of the items occurs, over the whole corpus."""
+def _frequencies(docs: DataFrame, items: Items, least_score: float) -> dict[tuple[int | None, int], int]:
+    """In how many documents each n-gram occurs: (None, gram) in all, (item, gram) in copies of the item."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def count(batches: Iterable[dict]) -> Iterator[dict]:
-        found: dict[int, int] = defaultdict(int)
+        items, found = shared.value, defaultdict(int)
         for batch in batches:
             for text in batch["text"]:
-                numbers, at = shared.value.read(text)
-                for gram in set(shared.value.grams(numbers)[at].tolist()):
-                    found[gram] += 1
-        yield {"gram": list(found), "documents": list(found.values())}
+                numbers, at = items.read(text)
+                grams = set(items.grams(numbers)[at].tolist())
+                for gram in grams:
+                    found[None, gram] += 1
+                for item, *_ in items.compare(numbers, at, least_score):
+                    for gram in grams.intersection(items.grams(items.items[item]).tolist()):
+                        found[item, gram] += 1
+        item, gram = zip(*found) if found else ((), ())
+        yield {"item": item, "gram": gram, "documents": list(found.values())}
 
-    counts = map_batches(docs.select("text"), count, {"gram": "bigint", "documents": "bigint"})
-    return {r["gram"]: r["n"] for r in counts.groupBy("gram").agg(F.sum("documents").alias("n")).collect()}
+    counts = map_batches(docs.select("text"), count, {"item": "bigint", "gram": "bigint", "documents": "bigint"})
+    return {(r["item"], r["gram"]): r["n"] for r in counts.groupBy("item", "gram").agg(F.sum("documents").alias("n")).collect()}
 
 
 def find_contamination(
@@ -129,7 +162,6 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     least_score: float = 0.5,
-    spread: int = 10,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_id: str = "item_id",
@@ -139,59 +171,36 @@ def find_contamination(
 
     Gives ``doc_id``, ``item_id``, ``score`` (1: the whole item, word for word) and
     ``end_word``, the word of the document at which the passage ends.  Words are
-    compared in lower case without punctuation, and count by their rarity.  An
-    n-gram is a seed of an item unless the corpus has it more than ``spread`` times
-    as often as the item's median n-gram.  Null texts and items of fewer than three
-    words match nothing; repeated rows are reported each.
+    compared in lower case without punctuation, and count by their rarity outside
+    the item's copies.  Null texts and items of fewer than three words match nothing;
+    repeated rows are reported each.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text.alias("text"))
     kinds = {"doc_id": "bigint", "item_id": "bigint", "score": "double", "end_word": "bigint"}
     found = docs.sparkSession.createDataFrame([], ", ".join(f"{k} {v}" for k, v in kinds.items()))
     for items in _blocks(benchmark, item_id, item_text):
-        found = found.union(map_batches(rows, _aligner(rows, items, least_score, spread), kinds))
+        found = found.union(map_batches(rows, _aligner(rows, items, least_score), kinds))
     return found
 
 
-def _aligner(rows: DataFrame, items: Items, least_score: float, spread: int):
-    often = _frequencies(rows, items)
-    seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    weights: dict[int, np.ndarray] = {}
+def _aligner(rows: DataFrame, items: Items, least_score: float):
+    often = _frequencies(rows, items, least_score)
+    weighted = Items([])
+    weighted.numbers, weighted.items = items.numbers, items.items
     for item, numbers in items.items.items():
-        grams = items.grams(numbers).tolist()
-        counts = np.array([often.get(gram, 0) for gram in grams])
-        for place in np.flatnonzero(counts <= spread * max(1, np.median(counts))).tolist():
-            seeds[grams[place]].append((item, place))
+        counts = np.array([often.get((None, gram), 0) - often.get((item, gram), 0) for gram in items.grams(numbers).tolist()])
         # A word is as telling as the rarest n-gram around it is rare.
         around = np.pad(counts, GRAM - 1, mode="edge")
         rarest = np.min([around[i : i + len(numbers)] for i in range(GRAM)], axis=0)
-        weights[item] = 1 / (1 + np.log1p(rarest / max(1, counts.min())))
-    chosen = Items([])
-    chosen.numbers, chosen.items = items.numbers, items.items
-    chosen.seeds = np.array(sorted(seeds), np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast((chosen, dict(seeds), weights))
-
-    def compare(text: str) -> Iterator[tuple[int, float, int]]:
-        chosen, seeds, weights = shared.value
-        numbers, at = chosen.read(text)
-        begins = defaultdict(list)
-        for place, gram in zip(at.tolist(), chosen.grams(numbers)[at].tolist()):
-            for item, within in seeds[gram]:
-                begins[item].append(place - within)
-        for item, starts in begins.items():
-            words, best = chosen.items[item], (0.0, 0)
-            starts = np.unique(starts)
-            for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(words)) + 1):
-                first = max(0, int(near[0]) - len(words) // 2)
-                passage = numbers[first : int(near[-1]) + 2 * len(words)]
-                score, end = align(words, passage, weights[item])
-                best = max(best, (score, first + end))
-            if best[0] >= least_score:
-                yield item, *best
+        weighted.weights[item] = 1 / (1 + np.log1p(rarest / max(1, counts.min())))
+    shared = rows.sparkSession.sparkContext.broadcast(weighted)
 
     def run(batches: Iterable[dict]) -> Iterator[dict]:
+        items = shared.value
         for batch in batches:
-            found = [(doc, *hit) for doc, text in zip(batch["doc_id"], batch["text"]) for hit in compare(text)]
+            texts = zip(batch["doc_id"], batch["text"])
+            found = [(doc, *hit) for doc, text in texts for hit in items.compare(*items.read(text), least_score)]
             yield dict(zip(("doc_id", "item_id", "score", "end_word"), zip(*found) if found else [()] * 4))
 
     return run

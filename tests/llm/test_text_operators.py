@@ -251,6 +251,16 @@ def test_edited_benchmark_items_are_found(table, spark):
     assert decontamination.find_contamination(table(texts), benchmark.limit(0)).count() == 0
 
 
+def test_many_edited_copies_are_all_found(table, spark):
+    item = prose(210, 40, 5_000)
+    scattered = [w if k % 5 else "changed" for k, w in enumerate(item)]
+    together = [w if not 10 <= k < 18 else "changed" for k, w in enumerate(item)]
+    texts = [" ".join(prose(400 + i, 50, 5_000) + (scattered if i < 14 else together) + prose(500 + i, 50, 5_000)) for i in range(40)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_contamination(table(texts + ODD), benchmark)
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(40))
+
+
 # surrogates; all persons, addresses and numbers are made up for the test
 
 
