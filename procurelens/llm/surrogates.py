@@ -38,6 +38,10 @@ PATTERNS = {
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 TITLE = rf"^({TITLES})\.? "
+#: Kinds whose spellings differ in the separators between their letters and digits.
+NUMBERS = ("card", "phone", "iban")
+SEPARATORS = r"[^\p{L}\p{N}]"
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def kind_of(entity: Column) -> Column:
@@ -51,7 +55,7 @@ def kind_of(entity: Column) -> Column:
 def canonical(entity: Column, kind: Column) -> Column:
     """Spellings of one entity agree: case, separators and titles do not matter."""
     return (
-        F.when(kind.isin("card", "phone", "iban"), F.upper(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")))
+        F.when(kind.isin(*NUMBERS), F.upper(F.regexp_replace(entity, rf"(?!^\+){SEPARATORS}", "")))
         .when(kind == "name", F.lower(F.regexp_replace(entity, TITLE, "")))
         .otherwise(F.lower(entity))
     )
@@ -92,6 +96,19 @@ def _formatted(value: Column, numbers: Column, hexadecimal: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def _laid_out(code: Column, entity: Column) -> Column:
+    """The letters and digits of ``code`` between the separators of ``entity``."""
+    code = F.regexp_replace(code, SEPARATORS, "")
+    count = lambda text: F.length(F.regexp_replace(text, SEPARATORS, ""))
+
+    def other(character: Column, i: Column) -> Column:
+        place = count(F.substring(entity, F.lit(1), i + 1))
+        return F.when(character.rlike(SEPARATORS), character).otherwise(F.substring(code, place, F.lit(1)))
+
+    rest = F.substring(code, count(entity) + 1, F.length(code))
+    return F.concat(F.array_join(F.transform(F.split(entity, ""), other), ""), rest)
+
+
 def _name(numbers: Column, female: Column, cyrillic: Column, two: Column) -> Column:
     n = lambda i: F.get(numbers, F.lit(i))
     syllables = lambda options: F.initcap(F.concat(*[_pick(options, n(i)) for i in (1, 2, 3, 4)]))
@@ -111,7 +128,7 @@ def draw(entity: Column, kind: Column, name: Column, key: str, attempt: Column)
     seed = F.concat_ws("|", F.lit(key), kind, name, attempt.cast("string"))
     numbers = _stream(seed, F.length(entity) + 8)
     number = lambda i: F.get(numbers, F.lit(i))
-    head = F.when(kind == "name", F.regexp_extract(entity, TITLE, 0)).when(kind == "phone", F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0))
+    head = F.when(kind == "name", F.regexp_extract(entity, TITLE, 0)).when(kind == "phone", F.regexp_extract(entity, COUNTRY_CODE, 0))
     head = head.when(kind == "iban", F.substring(entity, 1, 2)).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+$", 0)).otherwise("")
     body = F.substring(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
@@ -134,7 +151,9 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     kind = kind_of(F.col("entity"))
     known = entities.distinct().withColumn("kind", kind).withColumn("name", canonical(F.col("entity"), F.col("kind")))
     # A name's gender is part of who is meant: the title decides, the first spelling speaks for the rest.
-    people = settle(known.groupBy("kind", "name").agg(F.min("entity").alias("spelling")))
+    # Numbers are drawn without separators, so all their spellings get the same letters and digits.
+    spelling = F.when(F.col("kind").isin(*NUMBERS), F.col("name")).otherwise(F.min("entity"))
+    people = settle(known.groupBy("kind", "name").agg(spelling.alias("spelling")))
     waiting, done = people.withColumn("attempt", F.lit(0)), None
     originals = people.select("kind", F.col("name").alias("drawn"))
     while True:
@@ -153,8 +172,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     chosen = done.select("kind", "name", "spelling", "attempt", "surrogate")
     joined = known.join(chosen, ["kind", "name"])
     # Other spellings get the same letters and digits in their own format.
-    spelled = draw(F.col("entity"), F.col("kind"), F.col("name"), key, F.col("attempt"))
-    return joined.select("entity", F.when(F.col("entity") == F.col("spelling"), F.col("surrogate")).otherwise(spelled).alias("surrogate"))
+    spelled = F.when(F.col("kind").isin(*NUMBERS), _laid_out(F.col("surrogate"), F.col("entity")))
+    spelled = spelled.when(F.col("entity") == F.col("spelling"), F.col("surrogate"))
+    spelled = spelled.otherwise(draw(F.col("entity"), F.col("kind"), F.col("name"), key, F.col("attempt")))
+    return joined.select("entity", spelled.alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:

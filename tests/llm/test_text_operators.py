@@ -281,6 +281,21 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_kind(spark):
     assert surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_spellings_of_one_number_get_one_surrogate(spark):
+    numbers = [
+        ("4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"),
+        ("+49 (030) 555-1234", "+490305551234", "+49 030 555 1234"),
+        ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "DE89 370400440532013000"),
+    ]
+    entities = spark.createDataFrame([(n,) for same in numbers for n in same], "entity string")
+    found = {r["entity"]: r["surrogate"] for r in surrogates.surrogate_table(entities, "key").collect()}
+    plain = lambda text: "".join(filter(str.isalnum, text))
+    for same in numbers:
+        assert len({plain(found[n]) for n in same}) == 1 and plain(found[same[0]]) != plain(same[0])
+        assert all([c for c in found[n] if not c.isalnum()] == [c for c in n if not c.isalnum()] for n in same)
+    assert found["+490305551234"].startswith("+49") and found["DE89370400440532013000"].startswith("DE")
+
+
 # archives
 
 
