@@ -6,6 +6,10 @@ tell which original it was.  Surrogates keep kind and format: digits stay digits
 letters stay in their script and case, names keep the gender that the title gives.
 Draws are checked against each other and against the originals, and drawn again
 where two would meet, so different entities stay different.
+
+Titles tell where persons are named.  Their full and family names are then replaced
+in the whole text, with or without a title.  A family name has one surrogate, and a
+given name one within its family, so "Mr. Paul Jones", "Paul Jones" and "Jones" agree.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ SYLLABLES = ("ba", "do", "fe", "ga", "ko", "la", "mi", "no", "pe", "ri", "sa", "
 SYLLABLES_CYRILLIC = ("ба", "до", "фе", "га", "ко", "ла", "ми", "но", "пе", "ри", "са", "то", "ва", "зу", "ле", "ню")
 
 TITLES = "|".join(FEMALE_TITLES + MALE_TITLES)
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:\p{Lu}\p{Ll}++)?(?:-\p{Lu}\p{Ll}++)?"
 #: Kinds in the order in which they are tried where a word begins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -34,7 +39,7 @@ PATTERNS = {
     "card": r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": r"(?:\+\d{8,15}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,5}|0\d(?: \d\d){4})(?!\d)",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "name": rf"(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?:{TITLES})\.? {NAME}(?: {NAME})?",
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 TITLE = rf"^({TITLES})\.? "
@@ -53,10 +58,10 @@ def kind_of(entity: Column) -> Column:
 
 
 def canonical(entity: Column, kind: Column) -> Column:
-    """Spellings of one entity agree: case, separators and titles do not matter."""
+    """Spellings of one entity agree: case and separators do not matter, and of a name the family counts."""
     return (
         F.when(kind.isin(*NUMBERS), F.upper(F.regexp_replace(entity, rf"(?!^\+){SEPARATORS}", "")))
-        .when(kind == "name", F.lower(F.regexp_replace(entity, TITLE, "")))
+        .when(kind == "name", F.lower(F.regexp_extract(entity, "[^ ]+$", 0)))
         .otherwise(F.lower(entity))
     )
 
@@ -109,34 +114,44 @@ def _laid_out(code: Column, entity: Column) -> Column:
     return F.concat(F.array_join(F.transform(F.split(entity, ""), other), ""), rest)
 
 
-def _name(numbers: Column, female: Column, cyrillic: Column, two: Column) -> Column:
-    n = lambda i: F.get(numbers, F.lit(i))
-    syllables = lambda options: F.initcap(F.concat(*[_pick(options, n(i)) for i in (1, 2, 3, 4)]))
-    given = F.when(cyrillic, F.when(female, _pick(FEMALE_NAMES_CYRILLIC, n(0))).otherwise(_pick(MALE_NAMES_CYRILLIC, n(0))))
-    given = given.otherwise(F.when(female, _pick(FEMALE_NAMES, n(0))).otherwise(_pick(MALE_NAMES, n(0))))
-    family = F.when(cyrillic, syllables(SYLLABLES_CYRILLIC)).otherwise(syllables(SYLLABLES))
-    return F.when(two, F.concat_ws(" ", given, family)).otherwise(family)
+def _syllables(numbers: Column, cyrillic: Column, count: int) -> Column:
+    pick = lambda options: F.initcap(F.concat(*[_pick(options, F.get(numbers, F.lit(i))) for i in range(1, count + 1)]))
+    return F.when(cyrillic, pick(SYLLABLES_CYRILLIC)).otherwise(pick(SYLLABLES))
+
+
+def _given(numbers: Column, female: Column, cyrillic: Column, attempt: Column) -> Column:
+    """A given name; from the fourth attempt on a double one, since there are few."""
+    pick = lambda options: _pick(options, F.get(numbers, F.lit(0)))
+    name = F.when(cyrillic, F.when(female, pick(FEMALE_NAMES_CYRILLIC)).otherwise(pick(MALE_NAMES_CYRILLIC)))
+    name = name.otherwise(F.when(female, pick(FEMALE_NAMES)).otherwise(pick(MALE_NAMES)))
+    return F.when(attempt < 4, name).otherwise(F.concat(name, F.lit("-"), _syllables(numbers, cyrillic, 4)))
+
+
+def _numbers(key: str, kind: Column, name: Column, attempt: Column, length: Column) -> Column:
+    return _stream(F.concat_ws("|", F.lit(key), kind, name, attempt.cast("string")), length + 8)
 
 
 def draw(entity: Column, kind: Column, name: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity at the given attempt.
 
-    Country codes, an address's last domain part and a name's title stay.  From the
-    eighth attempt on the surrogate grows by a part, so a crowded format cannot
-    keep two entities from differing.
+    Country codes and an address's last domain part stay.  Kind ``name`` is a family
+    name, ``given`` a full name of which only the given part is drawn, as a man's: a
+    woman's has the same place in its list.  From the eighth attempt on the surrogate
+    grows by a part, so a crowded format cannot keep two entities from differing.
     """
-    seed = F.concat_ws("|", F.lit(key), kind, name, attempt.cast("string"))
-    numbers = _stream(seed, F.length(entity) + 8)
+    numbers = _numbers(key, kind, name, attempt, F.length(entity))
     number = lambda i: F.get(numbers, F.lit(i))
-    head = F.when(kind == "name", F.regexp_extract(entity, TITLE, 0)).when(kind == "phone", F.regexp_extract(entity, COUNTRY_CODE, 0))
+    head = F.when(kind == "phone", F.regexp_extract(entity, COUNTRY_CODE, 0))
     head = head.when(kind == "iban", F.substring(entity, 1, 2)).otherwise("")
-    tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+$", 0)).otherwise("")
+    tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+$", 0))
+    tail = tail.when(kind == "given", F.regexp_extract(entity, " [^ ]+$", 0)).otherwise("")
     body = F.substring(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
-    female = F.rtrim(F.regexp_replace(head, r"\.", "")).isin(*FEMALE_TITLES)
+    cyrillic = entity.rlike(r"\p{IsCyrillic}")
     ip = F.concat_ws(".", *[(number(i) % 254 + 1).cast("string") for i in range(4)])
     other = (
         F.when(kind == "ip", ip)
-        .when(kind == "name", _name(numbers, female, body.rlike(r"\p{IsCyrillic}"), body.rlike(r"[ -]")))
+        .when(kind == "name", F.when(attempt < 2, _syllables(numbers, cyrillic, 4)).otherwise(_syllables(numbers, cyrillic, 6)))
+        .when(kind == "given", _given(numbers, F.lit(False), cyrillic, attempt))
         .otherwise(_formatted(body, numbers, kind == "secret"))
     )
     return F.concat(head, other, F.when(attempt >= 8, attempt.cast("string")).otherwise(""), tail)
@@ -145,15 +160,19 @@ def draw(entity: Column, kind: Column, name: Column, key: str, attempt: Column)
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``entity`` and its ``surrogate`` for every distinct text in column ``entity``.
 
+    A full name needs its title, which gives the gender; a family name does not.
     Spellings of one entity share the draw.  Where the draws of two entities meet,
     or one meets an original, the later one by hash draws again.
     """
     kind = kind_of(F.col("entity"))
     known = entities.distinct().withColumn("kind", kind).withColumn("name", canonical(F.col("entity"), F.col("kind")))
-    # A name's gender is part of who is meant: the title decides, the first spelling speaks for the rest.
+    full = F.lower(F.regexp_replace("entity", TITLE, ""))
+    known = known.withColumn("full", F.when(F.col("kind") == "name", full).otherwise(F.col("name")))
+    persons = known.where((F.col("kind") == "name") & F.col("full").contains(" "))
+    drawn_apart = known.unionByName(persons.withColumns({"kind": F.lit("given"), "name": F.col("full")}))
     # Numbers are drawn without separators, so all their spellings get the same letters and digits.
-    spelling = F.when(F.col("kind").isin(*NUMBERS), F.col("name")).otherwise(F.min("entity"))
-    people = settle(known.groupBy("kind", "name").agg(spelling.alias("spelling")))
+    spelling = F.when(F.col("kind").isin(*NUMBERS, "name", "given"), F.col("name")).otherwise(F.min("entity"))
+    people = settle(drawn_apart.groupBy("kind", "name").agg(spelling.alias("spelling")))
     waiting, done = people.withColumn("attempt", F.lit(0)), None
     originals = people.select("kind", F.col("name").alias("drawn"))
     while True:
@@ -170,9 +189,15 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         if waiting.isEmpty():
             break
     chosen = done.select("kind", "name", "spelling", "attempt", "surrogate")
-    joined = known.join(chosen, ["kind", "name"])
+    given = chosen.where(F.col("kind") == "given").select(F.col("name").alias("full"), F.col("attempt").alias("given_attempt"))
+    joined = known.join(chosen, ["kind", "name"]).join(given, "full", "left")
     # Other spellings get the same letters and digits in their own format.
     spelled = F.when(F.col("kind").isin(*NUMBERS), _laid_out(F.col("surrogate"), F.col("entity")))
+    title, tried = F.regexp_extract("entity", TITLE, 0), F.col("given_attempt")
+    female = F.regexp_extract("entity", TITLE, 1).isin(*FEMALE_TITLES)
+    numbers = _numbers(key, F.lit("given"), F.col("full"), tried, F.length("full"))
+    first_name = F.concat(_given(numbers, female, F.col("full").rlike(r"\p{IsCyrillic}"), tried), F.when(tried >= 8, tried.cast("string")).otherwise(""), F.lit(" "))
+    spelled = spelled.when(F.col("kind") == "name", F.concat(title, F.when(tried.isNotNull(), first_name).otherwise(""), "surrogate"))
     spelled = spelled.when(F.col("entity") == F.col("spelling"), F.col("surrogate"))
     spelled = spelled.otherwise(draw(F.col("entity"), F.col("kind"), F.col("name"), key, F.col("attempt")))
     return joined.select("entity", spelled.alias("surrogate"))
@@ -184,15 +209,28 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     Nulls stay null, with zero replaced; texts without personal data are unchanged.
     Repeated rows and rows of equal texts get equal results.  All other columns stay.
     """
-    text, found = F.col(text_column), "_found"
+    text, found, people, pattern = F.col(text_column), "_found", "_people", "_pattern"
     marked = docs.withColumn(found, F.coalesce(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array().cast("array<string>")))
     clean = marked.where(F.size(found) == 0).drop(found).withColumn("n_replaced", F.lit(0))
-    held = settle(marked.where(F.size(found) > 0))
-    places = held.select(found).distinct().select(found, F.posexplode(found).alias("_place", "entity"))
+    held = marked.where(F.size(found) > 0).withColumn(people, F.filter(found, lambda x: x.rlike(TITLE)))
+    names = F.transform(people, lambda x: F.regexp_replace(x, TITLE, ""))
+    names = F.array_union(names, F.transform(names, lambda x: F.regexp_extract(x, "[^ ]+$", 0)))
+    # In falling order a longer name comes before those that it begins with.
+    named = F.concat(F.lit(ANY[:-1] + "|(?:"), F.array_join(F.sort_array(names, False), "|"), F.lit(r")(?![\p{L}\p{N}]))"))
+    held = held.withColumn(pattern, F.when(F.size(people) > 0, named))
+    again = F.when(F.col(pattern).isNotNull(), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.col(found))
+    held = settle(held.withColumn(found, again).drop(people))
+    places = held.select(found).distinct().withColumn(people, F.filter(found, lambda x: x.rlike(TITLE)))
+    places = places.select(found, people, F.posexplode(found).alias("_place", "_text"))
+    # A full name without title is looked up with the one that it has elsewhere in the text.
+    titled = F.get(F.filter(people, lambda x: F.regexp_replace(x, TITLE, "") == F.col("_text")), F.lit(0))
+    titled = F.when((F.size(people) > 0) & ~F.col("_text").rlike(TITLE), titled)
+    places = places.select(found, "_place", "_text", F.coalesce(titled, "_text").alias("entity"))
     table = surrogate_table(places.select("entity"), key)
-    other = places.join(table, "entity").groupBy(found)
+    surrogate = F.when(F.col("entity") == F.col("_text"), F.col("surrogate")).otherwise(F.regexp_replace("surrogate", TITLE, ""))
+    other = places.join(table, "entity").withColumn("surrogate", surrogate).groupBy(found)
     other = other.agg(F.transform(F.sort_array(F.collect_list(F.struct("_place", "surrogate"))), lambda x: x["surrogate"]).alias("_other"))
-    parts = F.split(text, ANY, -1)
+    parts = F.when(F.col(pattern).isNotNull(), F.split(text, F.col(pattern), -1)).otherwise(F.split(text, ANY, -1))
     rebuilt = F.array_join(F.flatten(F.transform(parts, lambda p, i: F.array(p, F.coalesce(F.get("_other", i), F.lit(""))))), "")
     changed = held.join(other, found).withColumns({text_column: rebuilt, "n_replaced": F.size("_other")})
-    return clean.unionByName(changed.drop(found, "_other"))
+    return clean.unionByName(changed.drop(found, pattern, "_other"))

@@ -296,6 +296,23 @@ def test_spellings_of_one_number_get_one_surrogate(spark):
     assert found["+490305551234"].startswith("+49") and found["DE89370400440532013000"].startswith("DE")
 
 
+def test_names_without_title_follow_the_titled_ones(spark):
+    texts = [
+        "Mr. Paul Jones came. Paul Jones sat; Jones spoke, and Mr. Jones left Jonestown with Mrs. Anna Jones. Anna Jones slept.",
+        "Jones alone, no title",
+        "Mr. Peter Jones and Mrs. O'Brien: O'Brien won",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(surrogates.replace_personal_data(docs, "key"))
+    words = found[0]["text"].replace(".", "").replace(";", "").split()
+    paul, family, anna = words[1], words[2], words[16]
+    assert found[0]["text"] == texts[0].replace("Jonestown", "J-town").replace("Paul", paul).replace("Anna", anna).replace("Jones", family).replace("J-town", "Jonestown")
+    assert paul in surrogates.MALE_NAMES and anna in surrogates.FEMALE_NAMES and family != "Jones"
+    assert found[0]["n_replaced"] == 6 and found[1]["text"] == texts[1]
+    _, peter, same, _, _, other, again, _ = found[2]["text"].replace(":", "").split()
+    assert same == family and peter not in (paul, "Peter") and other == again not in (family, "O'Brien")
+
+
 # archives
 
 
