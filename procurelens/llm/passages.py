@@ -6,6 +6,8 @@ grams with the smallest hash.  Equal windows have equal anchors, and neighbourin
 windows mostly share theirs, so a document becomes a few pieces: stretches of
 windows with one anchor.  Pieces that no other document has are settled by
 counting; only different pieces around the same anchor have their texts compared.
+Where very many differ, as around a line that most documents have between other words,
+their windows are counted one by one instead, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from procurelens.llm.batches import map_batches, settle, texts
 SLAB = 1 << 22
 #: Pieces compared in one go; all those around an anchor stay together.
 TOGETHER = 20_000
+#: Different pieces around one anchor whose texts still fit in one task's memory.
+LARGEST = 5_000
 PLACE_BITS = np.uint64(24)
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -92,6 +96,13 @@ def anchored_pieces(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndar
     return grams[places[starts]].view(np.int64), pieces.view(np.int64), starts, windows, lead
 
 
+def window_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
+    """A hash of every window, the same wherever it stands."""
+    up, down = _powers.get(len(hashes) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * down[: len(hashes)], dtype=np.uint64)]
+    return _mixed((sums[window:] - sums[:-window]) * up[: len(hashes) - window + 1]).view(np.int64)
+
+
 def pieces(docs: DataFrame, units: Units) -> DataFrame:
     """Every piece of every document; texts shorter than a window have none."""
 
@@ -109,6 +120,30 @@ def pieces(docs: DataFrame, units: Units) -> DataFrame:
     return map_batches(docs, run, PIECES)
 
 
+def _counted_windows(docs: DataFrame, wanted: DataFrame, units: Units, first_only: bool) -> DataFrame:
+    """Windows of the wanted pieces that another piece has too, found by counting equal ones."""
+
+    def run(batches: Iterable[dict]) -> Iterator[dict]:
+        for batch in batches:
+            found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * len(WINDOWS)]
+            for doc, data, asked in zip(batch["doc_id"], batch["data"], batch["wanted"]):
+                parts = units.cut(data)
+                for x in asked:
+                    start, windows, lead = x["example"].values()
+                    hashes = window_hashes(units.hashes(parts[start : start + windows + units.window - 1]), units.window)
+                    begin = np.arange(windows)
+                    same = (np.full(windows, value) for value in (x["anchor"], x["piece"], doc))
+                    found.append((*same, begin, lead - begin, hashes))
+            yield dict(zip(WINDOWS, map(np.concatenate, zip(*found))))
+
+    windows = settle(map_batches(docs.join(wanted, "doc_id"), run, WINDOWS))
+    equal = ["anchor", "place", "hash"]
+    counts = windows.groupBy(*equal).agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b"))
+    counts = counts.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1).select(*equal, "a")
+    again = windows.join(counts, equal).where(F.col("first") > F.col("a") if first_only else F.lit(True))
+    return again.select(*KEY, "begin", (F.col("begin") + 1).alias("end"))
+
+
 def removable_spans(
     docs: DataFrame,
     units: Units,
@@ -133,9 +168,12 @@ def removable_spans(
     example = F.min_by(F.struct("start", "windows", "lead"), F.struct("doc_id", "start")).alias("example")
     distinct = settle(shared.groupBy(*KEY).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), example))
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b"))
-    groups = groups.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1).select("anchor")
-    wanted = distinct.join(groups, "anchor").select(F.col("first").alias("doc_id"), F.struct(*KEY, "example").alias("wanted"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted"))
+    groups = settle(groups.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1).select("anchor", "n"))
+    large = groups.where(F.col("n") > LARGEST)
+
+    def wanted(groups: DataFrame) -> DataFrame:
+        asked = distinct.join(groups.select("anchor"), "anchor").select(F.col("first").alias("doc_id"), F.struct(*KEY, "example").alias("wanted"))
+        return asked.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted"))
 
     def fetch(batches: Iterable[dict]) -> Iterator[dict]:
         for batch in batches:
@@ -148,7 +186,7 @@ def removable_spans(
                     rows.append((x["anchor"], x["piece"], doc, lead, text))
             yield dict(zip(TEXTS, zip(*rows) if rows else [()] * len(TEXTS)))
 
-    fetched = map_batches(docs.join(wanted, "doc_id"), fetch, TEXTS)
+    fetched = map_batches(docs.join(wanted(groups.where(F.col("n") <= LARGEST)), "doc_id"), fetch, TEXTS)
 
     def compare_groups(batches: Iterable[dict]) -> Iterator[dict]:
         rows: list[tuple] = []
@@ -166,7 +204,10 @@ def removable_spans(
         yield answer()
 
     sorted_texts = fetched.repartition("anchor").sortWithinPartitions("anchor", "first", "piece")
-    ranges = map_batches(sorted_texts, compare_groups, RANGES).groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    ranges = map_batches(sorted_texts, compare_groups, RANGES)
+    if not large.isEmpty():
+        ranges = ranges.unionByName(_counted_windows(docs, wanted(large), units, first_only))
+    ranges = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     repeated = distinct.where((F.col("copies") > 1)).select(*KEY, "first", "copies")
     known = settle(repeated.join(ranges, KEY, "full").withColumn("copies", F.coalesce("copies", F.lit(1))))
     all_windows = F.array(F.struct(F.lit(0).alias("begin"), F.col("windows").alias("end")))
@@ -177,6 +218,7 @@ def removable_spans(
 
 
 TEXTS = {"anchor": "bigint", "piece": "bigint", "first": "bigint", "lead": "int", "text": "binary"}
+WINDOWS = {"anchor": "bigint", "piece": "bigint", "first": "bigint", "begin": "int", "place": "int", "hash": "bigint"}
 RANGES = {"anchor": "bigint", "piece": "bigint", "begin": "int", "end": "int"}
 
 

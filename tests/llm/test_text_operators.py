@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from procurelens.llm import (
     decontamination,
     packing,
+    passages,
     quality,
     repeated_bytes,
     shared_passages,
@@ -180,7 +181,13 @@ def copied_texts():
     return ODD + texts + [texts[3], " ".join(edited), "ab" * 900, "x" + "ab" * 500, "same " * 45 + "end"]
 
 
-def test_shared_passages_equal_brute_force(table, copied_texts):
+@pytest.fixture(params=[passages.LARGEST, 2])
+def largest_group(request, monkeypatch):
+    """Compare texts around an anchor, or count their windows as for very common lines."""
+    monkeypatch.setattr(passages, "LARGEST", request.param)
+
+
+def test_shared_passages_equal_brute_force(table, copied_texts, largest_group):
     window, first = 50, {}
     words = [(t or "").encode().split() for t in copied_texts]
     windows = [[b" ".join(x[j : j + window]) for j in range(len(x) - window + 1)] for x in words]
@@ -194,7 +201,7 @@ def test_shared_passages_equal_brute_force(table, copied_texts):
         assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept"]) == (len(words[i]), len(gone), kept)
 
 
-def test_repeated_bytes_equal_brute_force(table, copied_texts):
+def test_repeated_bytes_equal_brute_force(table, copied_texts, largest_group):
     window = 120
     data = [(t or "").encode() for t in copied_texts]
     counts = Counter(x[j : j + window] for x in data for j in range(len(x) - window + 1))
