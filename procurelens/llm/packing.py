@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from re import compile as pattern
+from re import escape
 from zlib import crc32
 
 import tiktoken
@@ -62,7 +63,10 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 400_000):
-        merges = json.loads(tokenizer_json)["model"]["merges"]
+        found = json.loads(tokenizer_json)
+        merges = found["model"]["merges"]
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in found.get("added_tokens", ())}
+        self._at_added = pattern(f"({'|'.join(map(escape, sorted(self.added, key=len, reverse=True)))})")
         self.ranks = byte_vocabulary(tokenizer_json)
         known, first = byte_of_character(), len(self.ranks) - len(merges)
         for i in (0, len(merges) // 2, len(merges) - 1):
@@ -84,6 +88,13 @@ class TextEncoder:
     _cut = pattern(r"(?<!\s) (?=\S)")
 
     def encode(self, text: str) -> bytes:
+        """Packed ids; the tokenizer's added tokens stand for themselves and part the text."""
+        if not any(token in text for token in self.added):
+            return self._encode_words(text)
+        parts = self._at_added.split(text)
+        return b"".join(self.added[part] if i % 2 else self._encode_words(part) for i, part in enumerate(parts))
+
+    def _encode_words(self, text: str) -> bytes:
         if text[:1].isspace() or text[-1:].isspace() or self._adjacent.search(text):
             first, *rest = self._cut.split(text)
         else:
@@ -148,8 +159,8 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: which sequence holds it, at which offset, and a checksum of its ids.
 
-    ``tokenizer_json`` is the text of a byte-level BPE ``tokenizer.json``; special
-    tokens written in a text count as ordinary text.  Every document ends with
+    ``tokenizer_json`` is the text of a byte-level BPE ``tokenizer.json``; its added
+    tokens keep their ids where a text has them.  Every document ends with
     ``end_id``, so an empty or null text is one token.  Documents longer than
     ``capacity`` are cut into full pieces after a shorter first one.  Repeated
     rows are packed as often as they occur; an empty table gives an empty result.

@@ -146,8 +146,7 @@ def test_packed_ids_and_places(table, tokenizer_text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_text)
-    tokenizer.encode_special_tokens = True
-    texts = ODD + [" ".join(prose(i, 30 * i)) for i in range(30)]
+    texts = ODD + ["a <|endoftext|><|endoftext|> b", "end<|endoftext|>"] + [" ".join(prose(i, 30 * i)) for i in range(30)]
     rows = packing.pack_documents(table(texts), tokenizer_text, capacity=256).collect()
     places = Counter()
     for i, text in enumerate(texts):
