@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from procurelens import storage
 from procurelens.llm import (
     decontamination,
+    mixture_packing,
     packing,
     quality,
     repeated_bytes,
@@ -20,6 +21,7 @@ from procurelens.llm import (
     token_counts,
     toxicity,
     warc,
+    whitening,
 )
 from procurelens.llm.batches import documents
 
@@ -95,3 +97,14 @@ def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses when every 400-byte string found twice goes."""
     found = repeated_bytes.remove_repeated_bytes(documents(spark, root), window=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's places in training sequences that keep the corpus's mixture of sources."""
+    return mixture_packing.pack_mixture(documents(spark, root), tokenizer_json())
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of every embedding along the four leading components, with unit variance."""
+    found = whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"), components=4)
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
