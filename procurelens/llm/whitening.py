@@ -21,6 +21,7 @@ from procurelens.llm.batches import map_batches, settle
 
 #: Vectors in one row of the blocked table.
 BLOCK = 4096
+PARTITION_BLOCKS = 64
 
 WHITENED = {"vec_id": "bigint", "component": "int", "deviation": "string", "whitened": "double"}
 
@@ -42,29 +43,29 @@ def quantized(embeddings: DataFrame, scale: int, id_column: str, vector_column:
 
 
 def blocks_of(vectors: DataFrame) -> DataFrame:
-    """The vectors ``x`` as matrices of up to ``BLOCK`` rows, packed into one binary value each."""
+    """The vectors ``x`` as matrices of up to ``BLOCK`` rows, packed into one binary value each.
+
+    Every product reads all of them, so they lie in few partitions: one for each core, or
+    more where they would exceed ``PARTITION_BLOCKS`` blocks.
+    """
 
     def pack(batches: Iterable[dict]) -> Iterator[dict]:
         for batch in batches:
             for at in range(0, len(batch["x"]), BLOCK):
                 yield {"block": [np.array(batch["x"][at : at + BLOCK], dtype=np.int64).tobytes()]}
 
-    return map_batches(vectors.select("x"), pack, {"block": "binary"})
+    vectors = settle(vectors)
+    partitions = max(vectors.sparkSession.sparkContext.defaultParallelism, vectors.count() // (BLOCK * PARTITION_BLOCKS))
+    return settle(map_batches(vectors.repartition(partitions), pack, {"block": "binary"}))
 
 
-def summed(blocks: DataFrame, length: int, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum of ``function``'s arrays over all blocks; added up by Spark, entry by entry."""
+def summed(blocks: DataFrame, length: int, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
+    """Sum of ``function``'s arrays over all blocks, added up in a tree of tasks; 0 without blocks."""
 
-    def total(batches: Iterable[dict]) -> Iterator[dict]:
-        found = sum(
-            function(np.frombuffer(block, dtype=np.int64).reshape(-1, length)) for batch in batches for block in batch["block"]
-        )
-        if not isinstance(found, int):
-            yield {"entry": range(found.size), "value": found.ravel().tolist()}
+    def add(total: np.ndarray | int, row) -> np.ndarray:
+        return total + function(np.frombuffer(row["block"], dtype=np.int64).reshape(-1, length))
 
-    kind = "bigint" if np.issubdtype(function(np.zeros((1, length), dtype=np.int64)).dtype, np.integer) else "double"
-    rows = map_batches(blocks, total, {"entry": "int", "value": kind}).groupBy("entry").agg(F.sum("value").alias("value"))
-    return np.array([r["value"] for r in rows.orderBy("entry").collect()])
+    return blocks.rdd.treeAggregate(0, add, lambda a, b: a + b)
 
 
 def orthonormal(directions: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -171,18 +172,17 @@ def whiten(
     the vectors don't vary have no row, so a table of equal vectors or none gives no rows.
     """
     vectors = quantized(embeddings, scale, id_column, vector_column)
-    blocks = settle(blocks_of(vectors.select("x").distinct()))
+    blocks = blocks_of(vectors.select("x").distinct())
     first = vectors.select(F.size("x").alias("length")).first()
     length = first["length"] if first else 1
     counted = summed(blocks, length, lambda x: np.append(x.sum(axis=0), len(x)))
-    sums, n = (counted[:-1], int(counted[-1])) if len(counted) else (np.zeros(length, dtype=np.int64), 1)
+    sums, n = (counted[:-1], int(counted[-1])) if first else (np.zeros(length, dtype=np.int64), 1)
     mean = sums / n
 
     def product(columns: np.ndarray) -> np.ndarray:
-        found = summed(blocks, length, lambda x: (x - mean).T @ ((x - mean) @ columns))
-        return found.reshape(columns.shape) / n
+        return summed(blocks, length, lambda x: (x - mean).T @ ((x - mean) @ columns)) / n
 
-    trace = float(summed(blocks, length, lambda x: np.array([((x - mean) ** 2).sum()])).sum()) / n
+    trace = float(summed(blocks, length, lambda x: ((x - mean) ** 2).sum())) / n
     values, axes = (np.zeros(0), np.zeros((length, 0))) if not trace else leading_eigenpairs(product, length, components, trace)
     varied = values > 1e-12 * trace
     values, axes = values[varied], axes[:, varied]
