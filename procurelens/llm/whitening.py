@@ -11,6 +11,7 @@ approximations at once; the driver holds a few vectors of the embedding's length
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -65,7 +66,9 @@ def summed(blocks: DataFrame, length: int, function: Callable[[np.ndarray], np.n
     def add(total: np.ndarray | int, row) -> np.ndarray:
         return total + function(np.frombuffer(row["block"], dtype=np.int64).reshape(-1, length))
 
-    return blocks.rdd.treeAggregate(0, add, lambda a, b: a + b)
+    rows = blocks.rdd
+    levels = 1 + int(math.log(rows.getNumPartitions(), 100))  # about a hundred partial sums meet in one place
+    return rows.treeAggregate(0, add, lambda a, b: a + b, levels)
 
 
 def orthonormal(directions: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -122,32 +125,36 @@ def corrections(product: Product, values: np.ndarray, residuals: np.ndarray, kno
     return np.column_stack(found)
 
 
-def leading_eigenpairs(product: Product, length: int, wanted: int, size: float, steps: int = 6, largest: int = 40) -> tuple[np.ndarray, np.ndarray]:
+def leading_eigenpairs(
+    product: Product, length: int, wanted: int, size: float, sought: int = 16, steps: int = 3, largest: int = 60
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` largest eigenvalues of a symmetric matrix and their unit vectors, largest first.
 
     ``product`` multiplies the matrix with columns, ``size`` is its trace, which bounds the
-    rounding errors of a product.  The search space restarts from its best directions when
-    it has ``largest`` columns.
+    rounding errors of a product.  A product with many columns costs one pass like any
+    other, so up to ``sought`` approximations are improved together; that helps where
+    eigenvalues lie close.  The search space restarts from its best directions when it
+    would exceed ``largest`` columns.
     """
     wanted = min(wanted, length)
+    sought = max(wanted, min(sought, length))
     enough = 4 * np.finfo(float).eps * size
-    space = orthonormal(np.random.default_rng(0).standard_normal((length, min(length, 2 * wanted))), np.zeros((length, 0)))
+    space = orthonormal(np.random.default_rng(0).standard_normal((length, sought)), np.zeros((length, 0)))
     image = product(space)
     while True:
         values, turns = np.linalg.eigh((space.T @ image + image.T @ space) / 2)
-        values, turns = values[::-1], turns[:, ::-1]
-        vectors, images = space @ turns[:, :wanted], image @ turns[:, :wanted]
-        residuals = images - values[:wanted] * vectors
+        values, turns = values[::-1][:sought], turns[:, ::-1][:, :sought]
+        vectors, images = space @ turns, image @ turns
+        residuals = images - values * vectors
         open_ = np.linalg.norm(residuals, axis=0) > enough
-        if not open_.any() or space.shape[1] == length:
-            return values[:wanted], vectors
-        if space.shape[1] + wanted > max(largest, 3 * wanted):
-            keep = turns[:, : 2 * wanted]
-            space, image = space @ keep, image @ keep
+        if not open_[:wanted].any() or space.shape[1] == length:
+            return values[:wanted], vectors[:, :wanted]
+        if space.shape[1] + sought > max(largest, 3 * sought):
+            space, image = vectors, images
         # Locked vectors stay in every projection; an open one is kept out of its own correction only.
         locked = vectors[:, ~open_]
         known = [np.column_stack([locked, vector]) for vector in vectors[:, open_].T]
-        added = orthonormal(corrections(product, values[:wanted][open_], residuals[:, open_], known, steps), space)
+        added = orthonormal(corrections(product, values[open_], residuals[:, open_], known, steps), space)
         if not added.shape[1]:
             added = orthonormal(np.random.default_rng(space.shape[1]).standard_normal((length, 1)), space)
         space, image = np.column_stack([space, added]), np.column_stack([image, product(added)])
