@@ -54,6 +54,27 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Places in the filter of ``possibly_in``: 16 MB however many ids there are.
+FILTER_PLACES = 1 << 27
+
+
+def possibly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``listed``: false only where ``doc_id`` is certainly not among ``ids``.
+
+    A join by id moves every text between executors.  Joining only listed documents spares
+    the others.  The ids set bits in a filter of fixed size, which is small enough to
+    broadcast; where different ids share a bit, a few documents more are listed.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_PLACES)) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("__bits")
+    held = ids.groupBy(F.bitmap_bucket_number(place).alias("__bucket")).agg(bits)
+    marked = docs.join(F.broadcast(held), F.bitmap_bucket_number(place) == F.col("__bucket"), "left")
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) > 0, F.lit(False))
+    return marked.select(*docs.columns, listed.alias("listed"))
+
+
 class Remembered(dict):
     """Results of ``function`` by argument; the owner clears it when it grows large."""
 

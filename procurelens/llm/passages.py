@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.llm.batches import map_batches, settle, texts
+from procurelens.llm.batches import map_batches, possibly_in, settle, texts
 
 #: Windows handled at once; longer documents go through in overlapping slabs.
 SLAB = 1 << 22
@@ -120,7 +120,7 @@ def pieces(docs: DataFrame, units: Units) -> DataFrame:
     return map_batches(docs, run, PIECES)
 
 
-def _counted_windows(docs: DataFrame, wanted: DataFrame, units: Units, first_only: bool) -> DataFrame:
+def _counted_windows(asked: DataFrame, units: Units, first_only: bool) -> DataFrame:
     """Windows of the wanted pieces that another piece has too, found by counting equal ones."""
 
     def run(batches: Iterable[dict]) -> Iterator[dict]:
@@ -136,7 +136,7 @@ def _counted_windows(docs: DataFrame, wanted: DataFrame, units: Units, first_onl
                     found.append((*same, begin, lead - begin, hashes))
             yield dict(zip(WINDOWS, map(np.concatenate, zip(*found))))
 
-    windows = settle(map_batches(docs.join(wanted, "doc_id"), run, WINDOWS))
+    windows = settle(map_batches(asked, run, WINDOWS))
     equal = ["anchor", "place", "hash"]
     counts = windows.groupBy(*equal).agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b"))
     counts = counts.where(F.col("a") < F.col("b") if first_only else F.col("n") > 1).select(*equal, "a")
@@ -173,7 +173,10 @@ def removable_spans(
 
     def wanted(groups: DataFrame) -> DataFrame:
         asked = distinct.join(groups.select("anchor"), "anchor").select(F.col("first").alias("doc_id"), F.struct(*KEY, "example").alias("wanted"))
-        return asked.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted"))
+        return settle(asked.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted")))
+
+    def holding(asked: DataFrame) -> DataFrame:
+        return possibly_in(docs, asked.select("doc_id")).where("listed").drop("listed").join(asked, "doc_id")
 
     def fetch(batches: Iterable[dict]) -> Iterator[dict]:
         for batch in batches:
@@ -186,7 +189,7 @@ def removable_spans(
                     rows.append((x["anchor"], x["piece"], doc, lead, text))
             yield dict(zip(TEXTS, zip(*rows) if rows else [()] * len(TEXTS)))
 
-    fetched = map_batches(docs.join(wanted(groups.where(F.col("n") <= LARGEST)), "doc_id"), fetch, TEXTS)
+    fetched = map_batches(holding(wanted(groups.where(F.col("n") <= LARGEST))), fetch, TEXTS)
 
     def compare_groups(batches: Iterable[dict]) -> Iterator[dict]:
         rows: list[tuple] = []
@@ -206,7 +209,7 @@ def removable_spans(
     sorted_texts = fetched.repartition("anchor").sortWithinPartitions("anchor", "first", "piece")
     ranges = map_batches(sorted_texts, compare_groups, RANGES)
     if not large.isEmpty():
-        ranges = ranges.unionByName(_counted_windows(docs, wanted(large), units, first_only))
+        ranges = ranges.unionByName(_counted_windows(holding(wanted(large)), units, first_only))
     ranges = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     repeated = distinct.where((F.col("copies") > 1)).select(*KEY, "first", "copies")
     known = settle(repeated.join(ranges, KEY, "full").withColumn("copies", F.coalesce("copies", F.lit(1))))
@@ -238,11 +241,18 @@ def covered(size: int, spans: list[dict] | None, window: int) -> np.ndarray:
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, function: Callable, columns: dict[str, str]) -> DataFrame:
-    """``function(data, spans)`` of every document, its spans being null if nothing goes."""
+    """``function(data, spans)`` of every document, its spans being null if nothing goes.
+
+    Documents that lose nothing are handled where they are read.
+    """
 
     def run(batches: Iterable[dict]) -> Iterator[dict]:
         for batch in batches:
             rows = [(doc, *function(data, found)) for doc, data, found in zip(*(batch[c] for c in ("doc_id", "data", "spans")))]
             yield dict(zip(columns, zip(*rows) if rows else [()] * len(columns)))
 
-    return map_batches(docs.join(spans, "doc_id", "left").select("doc_id", "data", "spans"), run, columns)
+    spans = settle(spans)
+    marked = possibly_in(docs, spans.select("doc_id"))
+    changed = marked.where("listed").join(spans, "doc_id", "left").select("doc_id", "data", "spans")
+    same = marked.where("NOT listed").select("doc_id", "data", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return map_batches(changed, run, columns).unionByName(map_batches(same, run, columns))
