@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
+from procurelens.operators.ordering import in_ranges, with_positions
 
 # ---------------------------------------------------------------- regression
 
@@ -183,24 +183,23 @@ UNION ALL SELECT 'weighted avg', {round_sql(safe(f'{p0} * (tn + fp) + {p1} * (tp
 # ---------------------------------------------------------------- ROC and PR
 
 
-def _score_steps(df: DataFrame, label: str, score: str, rows_per_bucket: int | None) -> DataFrame:
+def _score_steps(df: DataFrame, label: str, score: str, ranges: int | None) -> DataFrame:
     """Per distinct score, falling: positives, negatives and their running totals."""
     y = F.col(label).cast("int")
     per_score = df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
     )
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    cuts = quantile_cuts(per_score, F.col("threshold"), **kwargs)
-    bucketed = per_score.withColumn("__b", value_bucket(F.col("threshold"), cuts, descending=True))
-    steps = with_positions(bucketed, order=[F.col("threshold").desc()], bucket="__b", running=["pos", "neg"])
+    order = [F.col("threshold").desc()]
+    per_score = in_ranges(per_score, order, ranges)
+    steps = with_positions(per_score, order=order, bucket="__b", running=["pos", "neg"])
     # class totals are two numbers
     totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     return steps.withColumns({"P": F.lit(totals["P"] or 0), "N": F.lit(totals["N"] or 0)}).drop("__b")
 
 
-def roc_curve(df: DataFrame, label: str, score: str, rows_per_bucket: int | None = None) -> DataFrame:
+def roc_curve(df: DataFrame, label: str, score: str, ranges: int | None = None) -> DataFrame:
     """(threshold, fpr, tpr): a start point (NULL, 0, 0) and one point per distinct score."""
-    steps = _score_steps(df, label, score, rows_per_bucket)
+    steps = _score_steps(df, label, score, ranges)
     points = steps.select(
         "threshold",
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("cum_neg") / F.col("N")).alias("fpr"),
@@ -210,21 +209,21 @@ def roc_curve(df: DataFrame, label: str, score: str, rows_per_bucket: int | None
     return start.unionByName(points)
 
 
-def roc_auc(df: DataFrame, label: str, score: str, rows_per_bucket: int | None = None) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, ranges: int | None = None) -> DataFrame:
     """Trapezoid area under the ROC curve; NULL when a class is missing.
 
     Each distinct score adds neg/N times the mean of the true-positive rates
     before and after it, so the sum needs only the running totals.
     """
-    steps = _score_steps(df, label, score, rows_per_bucket)
+    steps = _score_steps(df, label, score, ranges)
     contrib = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
     area = steps.agg(F.sum(contrib).alias("s"), F.first("P").alias("P"), F.first("N").alias("N"))
     return area.select(F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("s") / (F.col("P") * F.col("N"))).alias("auc"))
 
 
-def pr_curve(df: DataFrame, label: str, score: str, rows_per_bucket: int | None = None) -> DataFrame:
+def pr_curve(df: DataFrame, label: str, score: str, ranges: int | None = None) -> DataFrame:
     """(threshold, recall, precision): anchor (NULL, 0, 1), then one point per distinct score."""
-    steps = _score_steps(df, label, score, rows_per_bucket)
+    steps = _score_steps(df, label, score, ranges)
     points = steps.select(
         "threshold",
         F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("recall"),
@@ -234,9 +233,9 @@ def pr_curve(df: DataFrame, label: str, score: str, rows_per_bucket: int | None
     return start.unionByName(points)
 
 
-def pr_auc(df: DataFrame, label: str, score: str, rows_per_bucket: int | None = None) -> DataFrame:
+def pr_auc(df: DataFrame, label: str, score: str, ranges: int | None = None) -> DataFrame:
     """Trapezoid area under the PR curve from (recall 0, precision 1), not average precision."""
-    steps = _score_steps(df, label, score, rows_per_bucket)
+    steps = _score_steps(df, label, score, ranges)
     seen = F.col("cum_pos") + F.col("cum_neg")
     before = seen - F.col("pos") - F.col("neg")
     prec = F.col("cum_pos") / seen

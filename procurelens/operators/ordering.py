@@ -4,30 +4,28 @@ A window with no ``PARTITION BY`` moves the whole table into one task.  The
 helpers here give the same result in parallel:
 
 1. Every row gets a *bucket*: an integer that never decreases along the
-   requested order (a hash prefix for seeded orders, or the interval between
-   approximate quantile cut points for value orders).  Equal sort values
-   always share a bucket.
+   requested order (a hash prefix for seeded orders, or the range of the order that
+   Spark's range partitioning puts it in).  There are as many ranges as shuffle
+   partitions, so they stay small however large the table is.
 2. A small per-bucket table of row counts and partial sums is built and its
    exclusive running totals computed.  Its size is bounded by the number of
    buckets, so it is safe to broadcast.
 3. A window partitioned by bucket numbers rows and accumulates sums inside
    each bucket; adding the bucket offsets gives the global values.
 
-Used for reproducible splits, stratified folds, Pareto shares, ranks, ROC and
-PR curves and exact quantiles.
+Used for stratified folds, Pareto shares, ranks, ROC and PR curves.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelens.storage import ensure_checkpoint_dir
+
 HASH_BUCKET_DIGITS = 4  # 16**4 = 65536 buckets for seeded orders
-MAX_VALUE_BUCKETS = 4096
-ROWS_PER_BUCKET = 1_000_000
 
 
 def seeded_hash(columns: Sequence[Column], seed: int) -> Column:
@@ -49,47 +47,15 @@ def hash_bucket(hash_col: Column, digits: int = HASH_BUCKET_DIGITS) -> Column:
     return F.conv(F.substring(hash_col, 1, digits), 16, 10).cast("int")
 
 
-def _count_at_most(value: Column, cuts: Sequence[float], lo: int, hi: int) -> Column:
-    # Number of cut points <= value, known to lie in [lo, hi]; a balanced
-    # tree of comparisons keeps each row at log2(len(cuts)) steps.
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(value >= F.lit(cuts[mid - 1]), _count_at_most(value, cuts, mid, hi)).otherwise(
-        _count_at_most(value, cuts, lo, mid - 1)
-    )
-
-
-def value_bucket(value: Column, cuts: Sequence[float], descending: bool = False, nulls_last: bool = True) -> Column:
-    """Bucket index of ``value`` among sorted ``cuts``, ascending along the order.
-
-    For a descending order the index is mirrored so that it still grows along
-    the order.  NULL values get their own bucket at the end (or the start).
-    """
-    v = value.cast("double")
-    n = len(cuts)
-    idx = _count_at_most(v, list(cuts), 0, n) if n else F.lit(0)
-    if descending:
-        idx = F.lit(n) - idx
-    null_bucket = F.lit(n + 1) if nulls_last else F.lit(-1)
-    return F.when(v.isNull(), null_bucket).otherwise(idx).cast("int")
-
-
-def quantile_cuts(df: DataFrame, value: Column, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
-    """Approximate, distinct cut points that split ``value`` into buckets of about ``rows_per_bucket``.
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None, bucket: str = "__b") -> DataFrame:
+    """``df`` with the number of the range of ``order`` that each row lies in, for ``with_positions``.
 
-    One pass computes the count and an approximate percentile array; the
-    number of cut points is capped, so the driver receives a bounded list.
+    Rows equal in ``order`` share a range, so it should tell most rows apart.  The result is
+    stored beside the checkpoints, since ranges are drawn anew each time a plan runs.
     """
-    stats = df.agg(F.count(value).alias("n")).first()
-    n = stats["n"] or 0
-    buckets = min(MAX_VALUE_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 4 * buckets)
-    row = df.agg(F.percentile_approx(value.cast("double"), probs, accuracy).alias("q")).first()
-    return sorted({float(x) for x in (row["q"] or []) if x is not None})
+    ensure_checkpoint_dir(df.sparkSession)
+    parted = df.repartitionByRange(*([ranges] if ranges else []), *order)
+    return parted.withColumn(bucket, F.spark_partition_id()).checkpoint()
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

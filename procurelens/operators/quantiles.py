@@ -1,103 +1,83 @@
-"""Exact quantiles that scale with the data.
+"""Exact quantiles of any number of groups, as a table.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's
-memory, which does not hold for money or ids over a large history.
-``exact_quantiles`` therefore
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory,
+which does not hold for money or ids over a large history.  Here a sketch per group
+first says between which two values each quantile lies.  Only the values between
+them are counted and ordered, a few thousandths of a large group; all values below are
+one count.  So a group that holds a third of all rows still spreads over all tasks, and
+no value passes through the driver.
 
-1. counts rows per distinct value (a partially aggregated shuffle),
-2. gives every distinct value its cumulative count with the bucketed running
-   sum of ``procurelens.operators.ordering`` (no single-task window), and
-3. pulls back only the handful of distinct values whose cumulative range
-   covers the order statistics needed.
-
-It interpolates linearly between order statistics (pandas' and SQL's
-``quantile_cont`` definition).  Only O(columns x groups x probabilities)
-rows reach the driver.
+Quantiles interpolate linearly between order statistics, as pandas' ``quantile`` and
+SQL's ``quantile_cont`` do.  NULL values are skipped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
+#: Groups with fewer rows are ordered whole; larger ones are narrowed first.
+ORDERED_ROWS = 2000
 
 
-def _targets(n: int, probs: Sequence[float]) -> list[tuple[float, int, int, float]]:
-    out = []
-    for p in probs:
-        h = (n - 1) * p
-        lo = math.floor(h)
-        hi = min(lo + 1, n - 1)
-        out.append((p, lo, hi, h - lo))
-    return out
+def grouped_quantiles(
+    df: DataFrame, value: Column | str, probs: Sequence[float], group: Sequence[str] = (), ordered_rows: int = ORDERED_ROWS
+) -> DataFrame:
+    """One row per group with ``n`` non-null values: the group's columns, ``n`` and ``quantiles`` in the order of ``probs``.
+
+    A NULL in a group column is a group of its own.  Without ``group`` the table is one group.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    key = F.struct(*group) if group else F.lit(0)
+    data = df.select(key.alias("g"), value.cast("double").alias("v")).where(F.col("v").isNotNull())
+    # The sketch is off by n / ordered_rows ranks at most.  Twice that beyond it covers both order
+    # statistics that a quantile lies between, in every group that is narrowed.
+    margin = 3 / ordered_rows
+    cuts = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
+    sketch = data.groupBy("g").agg(F.count("*").alias("n"), F.percentile_approx("v", cuts, ordered_rows).alias("cuts"))
+    whole = F.col("n") < ordered_rows
+    wanted = []
+    for i, p in enumerate(probs):
+        place = (F.col("n") - 1) * F.lit(float(p))
+        low = F.lit(float("-inf")) if p <= margin else F.when(whole, float("-inf")).otherwise(F.col("cuts")[i])
+        high = F.lit(float("inf")) if p >= 1 - margin else F.when(whole, float("inf")).otherwise(F.col("cuts")[len(probs) + i])
+        parts = {"i": F.lit(i), "low": low, "high": high, "rank": F.floor(place), "between": place - F.floor(place)}
+        wanted.append(F.struct(*[column.alias(name) for name, column in parts.items()]))
+    sketch = sketch.select("g", "n", F.array(*wanted).alias("wanted"))
+
+    near = data.join(sketch, "g").select("g", "n", "v", F.explode("wanted").alias("w")).where("isnan(v) or v <= w.high")
+    counted = near.groupBy("g", "n", "w", F.when(F.col("v") >= F.col("w.low"), F.col("v")).alias("v")).agg(F.count("*").alias("c"))
+    inside = Window.partitionBy("g", "n", "w").orderBy(F.col("v").asc_nulls_first())
+    ordered = counted.withColumn("upto", F.sum("c").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("c") <= rank) & (rank < F.col("upto")), F.col("v")))
+
+    found = ordered.groupBy("g", "n", "w").agg(at(F.col("w.rank")).alias("below"), at(F.col("w.rank") + 1).alias("above"))
+    exact = F.when(F.col("w.between") == 0, F.col("below")).otherwise(
+        F.col("below") + F.col("w.between") * (F.col("above") - F.col("below"))
+    )
+    # one entry per quantile
+    listed = found.groupBy("g", "n").agg(F.array_sort(F.collect_list(F.struct("w.i", exact.alias("q")))).alias("q"))
+    return listed.select(*[F.col("g")[name].alias(name) for name in group], "n", F.col("q")["q"].alias("quantiles"))
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    group: str | None = None,
-    rows_per_bucket: int | None = None,
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], group: str | None = None, rows_per_bucket: int = ORDERED_ROWS
 ) -> dict[tuple[str, object], dict[float, float | None]]:
-    """Linear-interpolation quantiles of each numeric column, optionally per group.
+    """Quantiles of several columns in one pass, for use on the driver: ``{(column, group_value): {p: value}}``.
 
-    Returns ``{(column, group_value): {p: value}}``; a column with no
-    non-null values in a group maps each p to None.  NULL values are skipped.
+    For few groups only; ``grouped_quantiles`` takes any number.  A column with no
+    non-null values maps each p to None.
     """
-    group_cols = [group] if group else []
-    stacked = None
-    for c in columns:
-        part = df.select(
-            *[F.col(g) for g in group_cols],
-            F.lit(c).alias("__column"),
-            F.col(c).cast("double").alias("__v"),
-        ).where(F.col("__v").isNotNull())
-        stacked = part if stacked is None else stacked.unionByName(part)
-    counted = stacked.groupBy(*group_cols, "__column").agg(F.count(F.lit(1)).alias("__n")).collect()
-    totals = {(r["__column"], r[group] if group else None): r["__n"] for r in counted}
-    result = {key: {p: None for p in probs} for key in totals}
-    if group is None:
-        result |= {(c, None): {p: None for p in probs} for c in columns}
-    if not totals:
-        return result
-    counts = stacked.groupBy(*group_cols, "__column", "__v").agg(F.count(F.lit(1)).alias("__c"))
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    cuts = quantile_cuts(counts, F.col("__v"), **kwargs)
-    bucketed = counts.withColumn("__b", value_bucket(F.col("__v"), cuts))
-    positioned = with_positions(
-        bucketed, order=[F.col("__v").asc()], bucket="__b", partition_by=[*group_cols, "__column"], running=["__c"]
-    )
-    cond = None
-    for (c, g), n in totals.items():
-        ranks = sorted({r for _, lo, hi, _ in _targets(n, probs) for r in (lo, hi)})
-        key_cond = F.col("__column") == F.lit(c)
-        if group:
-            key_cond = key_cond & (F.col(group).isNull() if g is None else F.col(group) == F.lit(g))
-        rank_cond = None
-        for r in ranks:
-            t = (F.col("cum___c") - F.col("__c") <= F.lit(r)) & (F.lit(r) < F.col("cum___c"))
-            rank_cond = t if rank_cond is None else rank_cond | t
-        term = key_cond & rank_cond
-        cond = term if cond is None else cond | term
-    hits = positioned.where(cond).select(*group_cols, "__column", "__v", "__c", "cum___c").collect()
-    for (c, g), n in totals.items():
-        rows = [
-            (r["cum___c"] - r["__c"], r["cum___c"], r["__v"])
-            for r in hits
-            if r["__column"] == c and (not group or r[group] == g)
-        ]
-
-        def at(rank: int) -> float:
-            for start, stop, v in rows:
-                if start <= rank < stop:
-                    return v
-            raise RuntimeError(f"order statistic {rank} of {c} not found")
-
-        result[(c, g)] = {p: at(lo) + frac * (at(hi) - at(lo)) for p, lo, hi, frac in _targets(n, probs)}
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    stacked = df.select(*([group] if group else []), F.explode(values).alias("stacked")).select(*([group] if group else []), "stacked.*")
+    keys = ["column", *([group] if group else [])]
+    result = {} if group else {(c, None): dict.fromkeys(probs) for c in columns}
+    for row in grouped_quantiles(stacked, "value", probs, keys, rows_per_bucket).collect():
+        result[(row["column"], row[group] if group else None)] = dict(zip(probs, row["quantiles"]))
     return result
 
 

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import null_if_no_values, percentage, percentage_sql
-from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
+from procurelens.operators.ordering import in_ranges, with_positions
 from procurelens.operators.quantiles import quantiles_of
+from procurelens.storage import ensure_checkpoint_dir
 
 # --------------------------------------------------------------------------
 # Purchases by vendor and product
@@ -123,26 +124,20 @@ def _spend_by_description(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("Description").agg(F.sum("Dollars").alias("total_value"))
 
 
-def product_rank(purchases: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def product_rank(purchases: DataFrame, ranges: int | None = None) -> DataFrame:
     """Every description ranked by spend, rank with gaps; NULL totals share the last rank.
 
-    The rank is computed in parallel: descriptions are bucketed by ranges of
-    spend (ties share a bucket) and ranked inside each bucket, then shifted
-    by the number of descriptions in earlier buckets.
+    Only the distinct totals are ranked, each with its number of descriptions, and then
+    joined back.  So descriptions with equal spend never have to meet in one task.
     """
-    totals = _spend_by_description(purchases)
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    cuts = quantile_cuts(totals, F.col("total_value"), **kwargs)
-    bucketed = totals.withColumn("__b", value_bucket(F.col("total_value"), cuts, descending=True))
-    ranked = with_positions(
-        bucketed,
-        order=[F.col("total_value").desc_nulls_last(), F.col("Description").asc_nulls_last()],
-        bucket="__b",
-        rank_order=[F.col("total_value").desc_nulls_last()],
-        position_col="__pos",
-        rank_col="product_rank",
-    )
-    return ranked.select("Description", "total_value", F.col("product_rank").cast("int").alias("product_rank"))
+    ensure_checkpoint_dir(purchases.sparkSession)
+    spend = _spend_by_description(purchases).checkpoint()  # one row per description, read twice
+    order = [F.col("total_value").desc_nulls_last()]
+    totals = in_ranges(spend.groupBy("total_value").agg(F.count("*").alias("n")), order, ranges)
+    placed = with_positions(totals, order, "__b", running=["n"])
+    ranks = placed.select(F.col("total_value").alias("__total"), (F.col("cum_n") - F.col("n") + 1).cast("int").alias("product_rank"))
+    ranked = spend.join(ranks, F.col("total_value").eqNullSafe(F.col("__total")))
+    return ranked.select("Description", "total_value", "product_rank")
 
 
 PRODUCT_RANK_SQL = """
@@ -153,23 +148,16 @@ FROM (SELECT Description, CAST(SUM(Dollars) AS DECIMAL(28,2)) AS total_value
 """
 
 
-def pareto_share(purchases: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def pareto_share(purchases: DataFrame, ranges: int | None = None) -> DataFrame:
     """Descriptions by spend with each one's share and the running cumulative share.
 
     Groups with a NULL total are left out.  Position follows spend descending,
     ties by description.  The running sum is exact (decimal) and computed
-    per spend bucket in parallel.
+    per range of the order in parallel.
     """
-    totals = _spend_by_description(purchases).where(F.col("total_value").isNotNull())
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    cuts = quantile_cuts(totals, F.col("total_value"), **kwargs)
-    bucketed = totals.withColumn("__b", value_bucket(F.col("total_value"), cuts, descending=True))
-    positioned = with_positions(
-        bucketed,
-        order=[F.col("total_value").desc(), F.col("Description").asc_nulls_last()],
-        bucket="__b",
-        running=["total_value"],
-    )
+    order = [F.col("total_value").desc(), F.col("Description").asc_nulls_last()]
+    totals = in_ranges(_spend_by_description(purchases).where(F.col("total_value").isNotNull()), order, ranges)
+    positioned = with_positions(totals, order=order, bucket="__b", running=["total_value"])
     # the grand total is one number
     grand_total = totals.agg(F.sum("total_value")).first()[0]
     joined = positioned.withColumn("grand", F.lit(grand_total).cast("decimal(38,2)"))
@@ -270,10 +258,11 @@ def freight_share_summary(page: DataFrame) -> DataFrame:
     """
     pct = F.col("freight_percentage")
     with_median = page.withColumn("__m", F.median(pct).over(Window.partitionBy()))
-    # worst vendor: largest percentage, ties to the smaller name
-    worst_key = F.when(pct.isNotNull(), F.struct((-pct).alias("neg_pct"), F.col("VendorName").alias("name")))
+    # worst vendor: largest percentage, ties to the smaller name, a missing name last
+    name = F.col("VendorName")
+    worst_key = F.when(pct.isNotNull(), F.struct((-pct).alias("neg_pct"), name.isNull().alias("nameless"), name.alias("name")))
     return with_median.agg(
-        F.count(pct).cast("long").alias("vendors"),
+        F.count(F.lit(1)).cast("long").alias("vendors"),
         F.max("__m").alias("median_percentage"),
         F.count_if(pct > F.col("__m")).cast("long").alias("above_median"),
         F.avg(pct).alias("mean_percentage"),
@@ -284,7 +273,7 @@ def freight_share_summary(page: DataFrame) -> DataFrame:
 
 FREIGHT_SHARE_SUMMARY_SQL = f"""
 WITH page AS ({VENDOR_FREIGHT_SHARE_PAGE_SQL}),
-s AS (SELECT CAST(COUNT(freight_percentage) AS BIGINT) AS vendors,
+s AS (SELECT CAST(COUNT(*) AS BIGINT) AS vendors,
              MEDIAN(freight_percentage) AS median_percentage,
              AVG(freight_percentage) AS mean_percentage FROM page),
 w AS (SELECT VendorName AS worst_vendor, freight_percentage AS worst_percentage FROM page

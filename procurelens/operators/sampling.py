@@ -3,33 +3,76 @@
 Splits and folds are fixed by a seed and the row values alone: rows are
 ordered by ``md5(seed | values)`` and the first ``ceil(share * n)`` of each
 class are the test rows.  Unlike ``randomSplit`` the result does not depend
-on partitioning, and the sizes are exact.  The global order is computed with
-the bucketed running positions of ``procurelens.operators.ordering``, never a
-single-task window.
+on partitioning, and the sizes are exact.  A split needs no order of all rows:
+``first_hashes`` counts hashes by their first digits until it knows the digits
+that part the first k rows from the rest, and each row is compared with these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procurelens.operators.ordering import _null_safe_join, seeded_positions
+from procurelens.operators.ordering import seeded_hash, seeded_positions, with_positions
 
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 
 
+#: Digits by which hashes are counted at a time.
+DIGITS = 4
+
+
 def _ceil_share(count: Column, share: float) -> Column:
     # ceil(share * n) in integer arithmetic: 0.2 * 35 is 7.000000000000001 in floating point.
     frac = Fraction(str(share))
     return F.floor((count * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) / F.lit(frac.denominator))
 
 
+def _stratum(strata: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*strata)) if strata else F.lit("")
+
+
+def first_hashes(
+    df: DataFrame, digest: Column, wanted: Callable[[Column], Column], strata: Sequence[str] = ()
+) -> tuple[Column, list[tuple[str, str, int]]]:
+    """A condition for the ``wanted(n)`` rows with the smallest digests among the n rows of each stratum.
+
+    Each pass counts the rows that are still undecided by the next digits of their hex
+    digests.  With fewer rows than such digits one or two passes do.  ``strata`` are columns of few
+    values, such as a label: one boundary for each reaches the driver.
+
+    If a boundary falls between rows with equal digests, none of them meets the condition.
+    They are listed as (stratum, digest, rows still to take).
+    """
+    hashed = df.select(_stratum(strata).alias("stratum"), digest.alias("h"))
+    inside, left = F.lit(True), wanted(F.sum("n").over(Window.partitionBy("stratum")))
+    chosen, tied, length = F.lit(False), [], 0
+    while True:
+        length += DIGITS
+        counts = hashed.where(inside).groupBy("stratum", F.substring("h", 1, length).alias("digits")).agg(F.count("*").alias("n"))
+        # at most 16 ** DIGITS rows in each stratum
+        before = F.coalesce(F.sum("n").over(Window.partitionBy("stratum").orderBy("digits").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        placed = counts.select("stratum", "digits", "n", (left - before).cast("bigint").alias("more"), (before + F.col("n") >= left).alias("reached"))
+        undecided = []
+        for stratum, digits, n, more, _ in placed.where("reached and more > 0").collect():
+            here, at = _stratum(strata) == stratum, F.substring(digest, 1, length)
+            chosen = chosen | (here & (at <= digits if more == n else at < digits))
+            if more < n:
+                (undecided if length < 32 else tied).append((stratum, digits, more))
+        if not undecided:
+            return chosen, tied
+        inside, left = F.lit(False), F.lit(None).cast("bigint")
+        for stratum, digits, more in undecided:
+            here = (F.col("stratum") == stratum) & F.col("h").startswith(digits)
+            inside, left = inside | here, F.when(F.col("stratum") == stratum, F.lit(more)).otherwise(left)
+
+
 def assign_split(
     df: DataFrame,
     key_columns: Sequence[Column],
@@ -42,16 +85,23 @@ def assign_split(
 
     ``key_columns`` must identify a row's values (equal keys mean
     interchangeable rows); doubles should be left out because their text form
-    differs between engines.
+    differs between engines.  ``df`` is read once or twice to find the split, so it should
+    be stored where it is costly to compute.
     """
-    ranked = seeded_positions(df, key_columns, seed, strata=strata, position_col="__pos")
-    if strata:
-        counts = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("__cnt"))
-        ranked = _null_safe_join(ranked, counts, list(strata))
-    else:
-        ranked = ranked.withColumn("__cnt", F.lit(df.count()))
-    is_test = F.col("__pos") <= _ceil_share(F.col("__cnt"), test_share)
-    return ranked.withColumn(split_col, F.when(is_test, "test").otherwise("train")).drop("__pos", "__cnt")
+    digest = seeded_hash(key_columns, seed)
+    first, tied = first_hashes(df, digest, lambda n: _ceil_share(n, test_share), strata)
+    split = df.withColumn(split_col, F.when(first, "test").otherwise("train"))
+    if not tied:
+        return split
+    # The boundary runs through rows that are all alike: number these to take as many as are missing.
+    place, more = F.concat(_stratum(strata), F.lit(" "), digest), F.lit(0)
+    for stratum, digits, left in tied:
+        more = F.when(place == f"{stratum} {digits}", left).otherwise(more)
+    alike = df.withColumn("__more", more).where(F.col("__more") > 0).withColumn("__place", place)
+    alike = alike.withColumn("__row", F.monotonically_increasing_id()).withColumn("__b", F.shiftright("__row", 33).cast("int"))
+    numbered = with_positions(alike, [F.col("__row")], "__b", partition_by=["__place"], position_col="__pos")
+    parted = numbered.withColumn(split_col, F.when(F.col("__pos") <= F.col("__more"), "test").otherwise("train"))
+    return split.where(more == 0).unionByName(parted.select(*split.columns))
 
 
 def assign_folds(

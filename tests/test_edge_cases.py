@@ -88,7 +88,7 @@ def test_product_rank_has_gaps_across_buckets(spark):
     lines = [{"Description": f"P{i}", "Dollars": Decimal(v)} for i, v in enumerate([100, 100, 50, 50, 20, 10, 10, 5])]
     lines.append({"Description": None, "Dollars": None})
     df = rows_of(spark, PURCHASES, lines)
-    got = {r.Description: r.product_rank for r in reports.product_rank(df, rows_per_bucket=2).collect()}
+    got = {r.Description: r.product_rank for r in reports.product_rank(df, ranges=3).collect()}
     assert got == {"P0": 1, "P1": 1, "P2": 3, "P3": 3, "P4": 5, "P5": 6, "P6": 6, "P7": 8, None: 9}
 
 
@@ -102,7 +102,7 @@ def test_roc_and_pr_areas(spark):
     df = spark.createDataFrame([(1, 0.9), (0, 0.9), (1, 0.4), (0, 0.1)], "label int, score double")
     assert metrics.roc_auc(df, "label", "score").first().auc == pytest.approx(0.625)
     assert metrics.pr_auc(df, "label", "score").first().pr_auc == pytest.approx(0.6667, abs=1e-4)
-    roc = metrics.roc_curve(df, "label", "score", rows_per_bucket=1).orderBy(F.col("threshold").desc_nulls_first()).collect()
+    roc = metrics.roc_curve(df, "label", "score", ranges=5).orderBy(F.col("threshold").desc_nulls_first()).collect()
     assert [(r.fpr, r.tpr) for r in roc] == [(0.0, 0.0), (0.5, 0.5), (0.5, 1.0), (1.0, 1.0)]
     pr = metrics.pr_curve(df, "label", "score").orderBy(F.col("threshold").desc_nulls_first()).collect()
     assert [(r.recall, r.precision) for r in pr] == [(0.0, 1.0), (0.5, 0.5), (1.0, 2 / 3), (1.0, 0.5)]

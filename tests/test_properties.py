@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from procurelens.operators import reports
-from procurelens.operators.ordering import quantile_cuts, value_bucket, with_positions
-from procurelens.operators.quantiles import exact_quantiles
+from procurelens.operators.ordering import in_ranges, with_positions
+from procurelens.operators.quantiles import exact_quantiles, grouped_quantiles
 from procurelens.operators.sampling import assign_folds, assign_split
+from procurelens.operators.stats import box_stats
 from procurelens.sources.schemas import BEGIN_INVENTORY, END_INVENTORY, PURCHASE_PRICES, PURCHASES
 
 
@@ -69,9 +72,8 @@ def test_folds_are_balanced_within_class(spark, generated):
 
 def test_bucketed_positions_match_a_single_window(spark, generated):
     df = generated.withColumn("w", F.coalesce(F.col("v"), F.lit(-1)))
-    cuts = quantile_cuts(df, F.col("w"), rows_per_bucket=30)
-    assert len(cuts) > 3
-    bucketed = df.withColumn("__b", value_bucket(F.col("w"), cuts, descending=True))
+    bucketed = in_ranges(df, [F.col("w").desc()], ranges=7)
+    assert bucketed.select("__b").distinct().count() > 3
     order = [F.col("w").desc(), F.col("a").asc(), F.col("b").asc()]
     got = with_positions(bucketed, order, "__b", running=["a"], rank_order=[F.col("w").desc()])
     window = Window.orderBy(*order)
@@ -179,3 +181,33 @@ def test_date_parsing_matches_a_strict_reference(spark):
 
     got = {r.i: r.d for r in df.select("i", parse_ymd("t").alias("d")).collect()}
     assert [got[i] for i in range(len(texts))] == [reference(t) for t in texts]
+
+
+def test_splits_are_exact_when_rows_repeat(spark):
+    rows = [(i % 3 == 0, i) for i in range(700)] + [(True, 5)] * 900 + [(None, 1)] * 11
+    df = spark.createDataFrame(rows, "label boolean, a int")
+    split = assign_split(df, [F.col("a")], test_share=0.3, strata=["label"])
+    sizes = {(r["label"], r["split"]): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    for label in (True, False, None):
+        n = sum(r[0] is label for r in rows)
+        assert sizes[(label, "test")] == math.ceil(3 * n / 10) and sizes[(label, "train")] == n - math.ceil(3 * n / 10)
+    digest = {a: hashlib.md5(f"42|{a}".encode()).hexdigest() for a in range(700)}
+    test = {r["a"] for r in split.where("not label and split = 'test'").collect()}
+    assert max(digest[a] for a in test) < min(digest[a] for a in range(700) if a % 3 and a not in test)
+
+
+def test_quantiles_of_many_groups_stay_a_table(spark):
+    rng = np.random.default_rng(3)
+    groups = np.where(rng.random(60_000) < 0.3, -1, rng.integers(0, 20_000, 60_000))
+    frame = pd.DataFrame({"g": groups, "v": np.round(np.exp(3 * rng.standard_normal(60_000)), 2)})
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    found = grouped_quantiles(spark.createDataFrame(frame), "v", probs, ["g"]).toPandas().set_index("g").sort_index()
+    expected = frame.groupby("g")["v"].quantile(probs).unstack()
+    assert found.index.equals(expected.index)
+    assert np.array(found["quantiles"].tolist()) == pytest.approx(expected.to_numpy(), rel=1e-12)
+
+
+def test_box_figures_of_text_groups(spark):
+    df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 50)] + [(None, 7.0), ("b", None)], "g string, v double")
+    found = {r["g"]: tuple(r)[1:] for r in box_stats(df, "v", "g").collect()}
+    assert found == {"a": (5, 2.0, 3.0, 4.0, 1.0, 4.0, 1), None: (1, 7.0, 7.0, 7.0, 7.0, 7.0, 0)}
