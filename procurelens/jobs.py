@@ -9,12 +9,12 @@ where possible; jobs that fit models or write tables do so in the store (see
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import costs
+from procurelens.functions.dates import parse_ymd
+from procurelens.operators import costs, forecasts
 from procurelens.operators import features as feat
 from procurelens.operators import metrics, models, quality, reports, stats, stock, vendors
 from procurelens.operators.sampling import assign_folds, balanced_weights, standardize_long
@@ -174,19 +174,58 @@ def product_profit(spark, root):
 
 def stock_ledger(spark, root):
     """Receipts, sales and running balance of every store item per day of 2024 on which it moved."""
-    names = ("begin_inventory", "purchases")
-    ledger, undated = stock.stock_ledger(*[_t(spark, root, n) for n in names], _sold(spark, root), "2024-01-01", "2024-12-31")
+    ledger, undated = _ledger(spark, root)
     path = _out(spark, root, "reports", "stock_ledger")
     ledger.write.mode("overwrite").parquet(path)
     log.info("stock movements without a valid date (left out): %d", undated.first()[0])
     return spark.read.parquet(path)
 
 
+def _ledger(spark, root):
+    names = ("begin_inventory", "purchases")
+    return stock.stock_ledger(*[_t(spark, root, n) for n in names], _sold(spark, root), "2024-01-01", "2024-12-31")
+
+
 def reorder_plan(spark, root):
     """Days of cover, supply time and units short of every item stocked at the end of 2024."""
     return stock.reorder_plan(_t(spark, root, "end_inventory"), _t(spark, root, "purchases"), _sold(spark, root), "2024-12-31")
 
 
+def lost_sales(spark, root):
+    """Revenue probably lost on every store item while it was out of stock in 2024."""
+    return stock.lost_sales(_reusable(spark, _ledger(spark, root)[0]), _sold(spark, root))
+
+
+def closing_stock_at_cost(spark, root):
+    """Year-end stock of every store item valued at the prices last paid for it."""
+    valued = _reusable(spark, stock.closing_stock_at_cost(_t(spark, root, "end_inventory"), _t(spark, root, "purchases"), "2024-12-31"))
+    uncosted = F.sum(F.greatest("on_hand", F.lit(0)) - F.col("costed_units"))
+    log.info("closing stock at cost %s; units without a known cost %s", *valued.agg(F.sum("stock_value"), uncosted).first())
+    return valued
+
+
+def stock_transfers(spark, root):
+    """Units to move between stores so that surplus stock fills shortages; writes what stays short."""
+    plan = _reusable(spark, reorder_plan(spark, root))
+    moves, short = stock.stock_transfers(plan, _t(spark, root, "end_inventory"))
+    short.write.mode("overwrite").parquet(_out(spark, root, "reports", "short_after_transfers"))
+    short = spark.read.parquet(_out(spark, root, "reports", "short_after_transfers"))
+    log.info("products still short after all transfers: %d, units: %s", *short.agg(F.count("*"), F.sum("units_short")).first())
+    return moves
+
+
+def sales_forecast(spark, root):
+    """Weekly sales of every product forecast for the last 13 weeks of 2024, beside what was sold; writes the next 13."""
+    weekly = _reusable(spark, forecasts.weekly_sales(_sold(spark, root)))
+    ahead = forecasts.sales_forecast(weekly, "2024-12-30").select("Brand", "week_start", "forecast")
+    ahead.write.mode("overwrite").parquet(_out(spark, root, "reports", "sales_forecast"))
+    tested = _reusable(spark, forecasts.sales_forecast(weekly, "2024-09-30"))
+    error = tested.agg(F.avg(F.pow(F.col("units_sold") - F.col("forecast"), 2))).first()[0]
+    naive = forecasts.squared_errors(weekly, "2024-09-30", 13)[1]
+    log.info("mean squared error of the forecast: %s; of repeating the last week: %s", error, naive)
+    return tested
+
+
 def vendor_master(spark, root):
     """One record per vendor number: usual name, stray spellings and numbers with the same name."""
     path = _out(spark, root, "reports", "vendor_master")
@@ -264,9 +303,10 @@ def missing_purchases(spark, root):
 
 def drop_duplicate_invoices(spark, root):
     """Invoice rows with exact repeats removed."""
-    out, counts = quality.drop_duplicate_rows(_t(spark, root, "vendor_invoice"))
-    log.info("repeated invoice rows removed: %d", counts.get["rows_removed"])
-    return out
+    invoices = _t(spark, root, "vendor_invoice")
+    distinct = _reusable(spark, invoices.dropDuplicates())  # counted and returned from one shuffle
+    log.info("repeated invoice rows removed: %d", invoices.count() - distinct.count())
+    return distinct
 
 
 def positive_freight(spark, root):
@@ -313,11 +353,24 @@ def clean_freight(spark, root):
 
 def clean_invoices(spark, root):
     """Rows left after each matched-invoice cleaning step and those without PO lines; writes the cleaned rows."""
+    # Matched and de-duplicated once, for the counts and the cleaned rows.
+    distinct = _distinct_matched(spark, root).persist()
+    try:
+        report = ir.matched_steps_report(distinct)
+        log.info("matched invoice columns with nulls: %s", report["nulls"])
+        cleaned = quality.drop_incomplete(distinct.drop("__copies"), feat.RISK_FEATURES)
+        cleaned.write.mode("overwrite").parquet(_out(spark, root, "cleaned", "invoices"))
+    finally:
+        distinct.unpersist()
+    names = ["no_po_lines", "input", "deduplicated", "complete"]
+    return spark.createDataFrame(
+        [(n, i, int(report["steps"][n])) for i, n in enumerate(names)], "step string, step_order int, rows_after bigint"
+    )
+
+
+def _distinct_matched(spark, root):
     matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
-    quality.clean_invoices(matched, feat.RISK_FEATURES).write.mode("overwrite").parquet(_out(spark, root, "cleaned", "invoices"))
-    nulls = quality.missing_report(matched).where(F.col("null_count") > 0).collect()
-    log.info("matched invoice columns with nulls: %s", [(r["column"], r["null_count"]) for r in nulls])
-    return quality.clean_invoices_steps(matched, feat.RISK_FEATURES)
+    return matched.groupBy(*matched.columns).agg(F.count(F.lit(1)).alias("__copies"))
 
 
 def quarantine_purchase_lines(spark, root):
@@ -368,7 +421,7 @@ def bulk_discount(spark, root):
 
 def freight_by_order_size(spark, root):
     """Invoices, total freight and mean freight per unit per order-size class."""
-    return fr.freight_by_order_size(_prepared_freight(spark, root, reuse=False))
+    return fr.freight_by_order_size(_prepared_freight(spark, root))
 
 
 def scatter_points(spark, root):
@@ -414,15 +467,25 @@ def _reusable(spark, df):
     return df.checkpoint(eager=True)
 
 
-def _prepared_invoices(spark, root, reuse=True):
-    prepared = ir.prepare_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
-    return _reusable(spark, prepared) if reuse else prepared
+def _labelled_invoices(spark, root):
+    # Complete matched invoices with their label, for jobs that don't need the split.
+    matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
+    return ir.labelled_invoices(matched.dropDuplicates())
+
+
+def _prepared_invoices(spark, root):
+    # Matched and de-duplicated once; finding the split and later passes read the stored rows.
+    matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
+    return ir.prepare_from_distinct(_reusable(spark, matched.dropDuplicates()))
+
+
+def _prepared_freight(spark, root):
+    return fr.prepare_from_distinct(_cleaned_freight(spark, root, reuse=True))
 
 
-def _prepared_freight(spark, root, reuse=True):
-    # De-duplicated once; quartiles, split and result all read the stored rows.
-    prepared = fr.prepare_from_distinct(_cleaned_freight(spark, root, reuse=True))
-    return _reusable(spark, prepared) if reuse else prepared
+def _split_freight(spark, root):
+    # The rows that models are fitted and tested on, without order sizes.
+    return fr.split_freight(_cleaned_freight(spark, root, reuse=True))
 
 
 def prepare_freight(spark, root):
@@ -444,8 +507,7 @@ def prepare_freight(spark, root):
 def prepare_invoices(spark, root):
     """The matched, cleaned, labelled and split invoice table; writes it and logs its checks."""
     # The PO rollup join and the de-duplicating shuffle run once for the report and the table.
-    matched = ir.matched_invoices(_t(spark, root, "vendor_invoice"), _t(spark, root, "purchases"))
-    distinct = matched.groupBy(*matched.columns).agg(F.count(F.lit(1)).alias("__copies")).persist()
+    distinct = _distinct_matched(spark, root).persist()
     try:
         report = ir.matched_steps_report(distinct)
         log.info("invoice preparation steps (no_po_lines = matched rows without PO lines): %s", report["steps"])
@@ -464,7 +526,7 @@ def prepare_invoices(spark, root):
 def invoice_scatter_by_label(spark, root):
     """Dollars and freight of every prepared invoice with its risk label, for a coloured scatter chart."""
     flag = F.col("flag_invoice")
-    return _prepared_invoices(spark, root, reuse=False).select(
+    return _labelled_invoices(spark, root).select(
         "PONumber",
         F.col("invoice_dollars").cast("double").alias("invoice_dollars"),
         F.col("Freight").cast("double").alias("Freight"),
@@ -475,17 +537,17 @@ def invoice_scatter_by_label(spark, root):
 
 def label_balance(spark, root):
     """Normal and risky invoice counts, shares, their ratio and an imbalance warning."""
-    return feat.label_balance(_prepared_invoices(spark, root, reuse=False))
+    return feat.label_balance(_labelled_invoices(spark, root))
 
 
 def correlation_matrix(spark, root):
     """Pearson correlations between the six risk features and the label."""
-    return stats.correlation_matrix(_prepared_invoices(spark, root, reuse=False), [*feat.RISK_FEATURES, "flag_invoice"])
+    return stats.correlation_matrix(_labelled_invoices(spark, root), [*feat.RISK_FEATURES, "flag_invoice"])
 
 
 def welch_ttest(spark, root):
     """Welch t-test of risky against normal invoices for each risk feature."""
-    return stats.welch_ttest(_prepared_invoices(spark, root, reuse=False), feat.RISK_FEATURES)
+    return stats.welch_ttest(_labelled_invoices(spark, root), feat.RISK_FEATURES)
 
 
 def significant_features(spark, root):
@@ -495,25 +557,22 @@ def significant_features(spark, root):
 
 def histogram(spark, root):
     """40-bin histogram of freight on the labelled invoices."""
-    return stats.histogram(_prepared_invoices(spark, root), "Freight", 40)
+    return stats.histogram(_reusable(spark, _labelled_invoices(spark, root)), "Freight", 40)
 
 
 def box_stats(spark, root):
     """Quartiles, whiskers and outliers of receiving delay for normal and risky invoices."""
-    return stats.box_stats(_prepared_invoices(spark, root), "avg_receiving_delay", "flag_invoice")
+    return stats.box_stats(_reusable(spark, _labelled_invoices(spark, root)), "avg_receiving_delay", "flag_invoice")
 
 
 def train_test_split(spark, root):
     """Seeded, exact 80/20 split of the cleaned freight rows."""
-    cleaned = _cleaned_freight(spark, root)
-    from procurelens.operators.sampling import assign_split
-
-    return assign_split(cleaned, fr.split_keys()).select("PONumber", "Quantity", "Dollars", "Freight", "split")
+    return _split_freight(spark, root).select("PONumber", "Quantity", "Dollars", "Freight", "split")
 
 
 def stratified_split(spark, root):
     """Seeded 80/20 split of labelled invoices, exact within each label."""
-    return _prepared_invoices(spark, root, reuse=False).select("PONumber", "flag_invoice", "split")
+    return _prepared_invoices(spark, root).select("PONumber", "flag_invoice", "split")
 
 
 def standardize(spark, root):
@@ -523,7 +582,7 @@ def standardize(spark, root):
 
 def balanced_weights_job(spark, root):
     """Per-class training weights that balance normal and risky invoices."""
-    return balanced_weights(ir.train_rows(_prepared_invoices(spark, root, reuse=False)), "flag_invoice")
+    return balanced_weights(ir.train_rows(_prepared_invoices(spark, root)), "flag_invoice")
 
 
 def cross_validation_folds(spark, root):
@@ -535,8 +594,8 @@ def cross_validation_folds(spark, root):
 # -------------------------------------------------------------- evaluation
 
 
-def _standin_predictions(spark, root, reuse=True):
-    test = ir.test_rows(_prepared_invoices(spark, root, reuse=reuse))
+def _standin_predictions(spark, root):
+    test = ir.test_rows(_prepared_invoices(spark, root))
     return test.select(
         "PONumber",
         "flag_invoice",
@@ -547,17 +606,17 @@ def _standin_predictions(spark, root, reuse=True):
 
 def classifier_metrics(spark, root):
     """Accuracy and F1 of a fixed days-to-pay rule on the test invoices."""
-    return metrics.classifier_metrics(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
+    return metrics.classifier_metrics(_standin_predictions(spark, root), "flag_invoice", "prediction")
 
 
 def classification_report(spark, root):
     """Per-class precision, recall, F1 and support of the days-to-pay rule."""
-    return metrics.classification_report(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
+    return metrics.classification_report(_standin_predictions(spark, root), "flag_invoice", "prediction")
 
 
 def confusion_matrix(spark, root):
     """Confusion counts of the days-to-pay rule, all four cells."""
-    return metrics.confusion_matrix(_standin_predictions(spark, root, reuse=False), "flag_invoice", "prediction")
+    return metrics.confusion_matrix(_standin_predictions(spark, root), "flag_invoice", "prediction")
 
 
 def roc_curve(spark, root):
@@ -582,7 +641,7 @@ def pr_auc(spark, root):
 
 def regression_metrics(spark, root):
     """R2, MAE, RMSE and MAPE of a 1%-of-value freight rule on the test invoices."""
-    test = _prepared_freight(spark, root, reuse=False).where(F.col("split") == "test")
+    test = _split_freight(spark, root).where(F.col("split") == "test")
     scored = test.select(F.col("Freight").cast("double").alias("actual"), (F.col("Dollars").cast("double") * 0.01).alias("predicted"))
     return metrics.regression_metrics(scored, "actual", "predicted")
 
@@ -590,19 +649,24 @@ def regression_metrics(spark, root):
 # ------------------------------------------------------------ freight models
 
 
-def _freight_model(spark, root, name):
-    prepared = _prepared_freight(spark, root)
+def _fitted_freight(spark, root, name):
+    prepared = _split_freight(spark, root)
     return prepared, models.fit_freight(prepared.where(F.col("split") == "train"), name)
 
 
+def _published(spark, root, name):
+    return models.load_published(spark, _out(spark, root, "models", name))
+
+
 def freight_linear(spark, root):
-    """Least-squares freight coefficients on quantity and dollars."""
-    _, model = _freight_model(spark, root, "linear")
+    """Least-squares freight coefficients on quantity and dollars; publishes the model for quotes."""
+    _, model = _fitted_freight(spark, root, "linear")
+    models.publish_model(spark, model, _out(spark, root, "models", "freight_linear"))
     return spark.createDataFrame(models.linear_terms(model), "term string, coefficient double")
 
 
 def _freight_test_predictions(spark, root, name):
-    prepared, model = _freight_model(spark, root, name)
+    prepared, model = _fitted_freight(spark, root, name)
     return models.predict(model, prepared.where(F.col("split") == "test"), ["PONumber", "Freight"])
 
 
@@ -618,73 +682,50 @@ def freight_forest(spark, root):
 
 def compare_regressors(spark, root):
     """Test R2, MAE and RMSE of the three freight models."""
-    prepared = _prepared_freight(spark, root)
+    prepared = _split_freight(spark, root)
     return fr.compare_regressors(prepared, fr.fit_all(prepared))
 
 
 def select_best_model(spark, root):
-    """The freight model with the best test R2; saves it."""
-    prepared = _prepared_freight(spark, root)
+    """The freight model with the best test R2; publishes it."""
+    prepared = _split_freight(spark, root)
     fitted = fr.fit_all(prepared)
     compared = spark.createDataFrame(fr.compare_regressors(prepared, fitted).collect(), fr.COMPARE_SCHEMA)
     best = fr.select_best(compared, "R2")
-    models.save_model(fitted[best.first()["model"]], _out(spark, root, "models", "freight_best"))
+    models.publish_model(spark, fitted[best.first()["model"]], _out(spark, root, "models", "freight_best"))
     return best
 
 
 def train_freight(spark, root):
-    """Fits the three freight models, selects by R2 and saves the best."""
-    table, _ = fr.train_freight(spark, _prepared_freight(spark, root), _out(spark, root, "models", "freight"))
+    """Fits the three freight models, selects by R2 and publishes the best."""
+    table, _ = fr.train_freight(spark, _split_freight(spark, root), _out(spark, root, "models", "freight"))
     return table
 
 
-def _own_model_folder(spark, root, name):
-    # Every run saves to a folder of its own, so runs at the same time never share a model.
-    return _out(spark, root, "models", f"{name}-{uuid.uuid4()}")
-
-
-def _trained_freight_model(spark, root):
-    prepared = _prepared_freight(spark, root)
-    path = _own_model_folder(spark, root, "freight")
-    fr.train_freight(spark, prepared, path)
-    return prepared, path
-
-
 def evaluate_freight(spark, root):
-    """Trains and saves a freight model, loads it back, reports test metrics and writes diagnostic tables."""
-    prepared, path = _trained_freight_model(spark, root)
-    return fr.evaluate_freight(spark, prepared, path, output_dir=_out(spark, root, "reports", "freight"))
+    """Test metrics of the freight model that train_freight published; writes diagnostic tables."""
+    model, reports = _out(spark, root, "models", "freight"), _out(spark, root, "reports", "freight")
+    return fr.evaluate_freight(spark, _reusable(spark, _prepared_freight(spark, root)), model, output_dir=reports)
 
 
 def actual_vs_predicted(spark, root):
-    """Order value, actual and predicted freight of every test invoice, by value."""
-    prepared, path = _trained_freight_model(spark, root)
-    model = models.load_model(spark, path)
-    test = prepared.where(F.col("split") == "test")
-    return (
-        models.predict(model, test, ["PONumber", "Dollars", F.col("Freight").cast("double").alias("actual")])
-        .orderBy(F.col("Dollars").asc_nulls_last(), "PONumber")
-    )
+    """Order value, actual freight and the published model's prediction for every test invoice, by value."""
+    test = _split_freight(spark, root).where(F.col("split") == "test")
+    actual = F.col("Freight").cast("double").alias("actual")
+    scored = models.predict(_published(spark, root, "freight"), test, ["PONumber", "Dollars", actual])
+    return scored.orderBy(F.col("Dollars").asc_nulls_last(), "PONumber")
 
 
 def residuals(spark, root):
     """45-bin histogram of least-squares freight residuals on the test invoices."""
-    prepared, model = _freight_model(spark, root, "linear")
+    prepared, model = _fitted_freight(spark, root, "linear")
     return fr.residual_histogram(prepared, model)
 
 
-def _saved_linear(spark, root):
-    prepared, model = _freight_model(spark, root, "linear")
-    path = _own_model_folder(spark, root, "freight_linear")
-    models.save_model(model, path)
-    return prepared, models.load_model(spark, path)
-
-
 def score_freight(spark, root):
-    """Predicted freight for every invoice from the saved least-squares model."""
-    _, model = _saved_linear(spark, root)
+    """Predicted freight for every invoice from the published least-squares model."""
     invoices = _t(spark, root, "vendor_invoice").where(F.col("Quantity").isNotNull() & F.col("Dollars").isNotNull())
-    scored = models.predict(model, invoices, ["PONumber", "Quantity", "Dollars"])
+    scored = models.predict(_published(spark, root, "freight_linear"), invoices, ["PONumber", "Quantity", "Dollars"])
     return scored.withColumn("predicted_freight", F.round("predicted", 4)).drop("predicted")
 
 
@@ -703,21 +744,20 @@ def freight_quote(spark, root):
 
 def freight_scale_curve(spark, root):
     """Predicted freight per unit at 200 quantities for every freight-bearing invoice."""
-    _, model = _saved_linear(spark, root)
     rows = _cleaned_freight(spark, root).select("PONumber", "Dollars")
     grid = rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(199)))).withColumn(
         "Quantity", (F.lit(10) + F.col("i") * 10).cast("int")
     )
-    scored = models.predict(model, grid, ["PONumber", "Dollars", F.col("Quantity").alias("quantity")])
+    linear = _published(spark, root, "freight_linear")
+    scored = models.predict(linear, grid, ["PONumber", "Dollars", F.col("Quantity").alias("quantity")])
     return scored.select("PONumber", "Dollars", "quantity", "predicted", (F.col("predicted") / F.col("quantity")).alias("per_unit"))
 
 
 def model_roundtrip(spark, root):
-    """Predictions of a freight model before saving and after loading it back."""
-    prepared, model = _freight_model(spark, root, "linear")
-    path = _own_model_folder(spark, root, "freight_roundtrip")
-    models.save_model(model, path)
-    loaded = models.load_model(spark, path)
+    """Predictions of a freight model before publishing and after loading it back."""
+    prepared, model = _fitted_freight(spark, root, "linear")
+    version = models.publish_model(spark, model, _out(spark, root, "models", "freight_roundtrip"))
+    loaded = models.load_model(spark, _out(spark, root, "models", "freight_roundtrip") + f"/versions/{version}")
     test = prepared.where(F.col("split") == "test").select("PONumber", "Quantity", "Dollars")
     before = models.predict(model, test, ["PONumber", "Quantity", "Dollars"], "predicted_before")
     return models.predict(loaded, before, ["PONumber", "Quantity", "Dollars", "predicted_before"], "predicted_after")
@@ -726,8 +766,13 @@ def model_roundtrip(spark, root):
 # --------------------------------------------------------------- risk models
 
 
+def _risk_rows(spark, root):
+    # Models read their rows many times.
+    return _reusable(spark, _prepared_invoices(spark, root))
+
+
 def _risk_test(spark, root, name):
-    prepared = _prepared_invoices(spark, root)
+    prepared = _risk_rows(spark, root)
     model = models.fit_risk(ir.train_rows(prepared), name)
     return ir.test_predictions(model, prepared).select("PONumber", "flag_invoice", "risk_proba", "prediction")
 
@@ -749,68 +794,66 @@ def risk_forest(spark, root):
 
 def compare_classifiers(spark, root):
     """Test accuracy and F1 of the three risk models."""
-    prepared = _prepared_invoices(spark, root)
+    prepared = _risk_rows(spark, root)
     return ir.compare_classifiers(prepared, ir.fit_baselines(prepared))
 
 
 def tune_risk_tree(spark, root):
-    """Depth and minimum leaf of the risk tree chosen by 5-fold risky-class F1; saves the refit."""
-    prepared = _prepared_invoices(spark, root)
+    """Depth, minimum split and minimum leaf of the risk tree by 5-fold risky-class F1; publishes the refit tree."""
+    prepared = _risk_rows(spark, root)
     _, chosen, refit = ir.tune_tree(prepared)
-    models.save_model(refit, _out(spark, root, "models", "risk_tuned"))
+    models.publish_model(spark, refit, _out(spark, root, "models", "risk_tuned"))
     log.info("refit tuned tree, test metrics: %s", ir.metrics_row("tuned_tree", refit, prepared).first())
     return chosen
 
 
 def risk_tree_cv_grid(spark, root):
     """Per-fold precision, recall and F1 of every tree setting searched."""
-    grid, _, _ = ir.tune_tree(_prepared_invoices(spark, root))
+    grid, _, _ = ir.tune_tree(_risk_rows(spark, root))
     return grid
 
 
 def feature_importance(spark, root):
-    """Importance of each risk feature in the tuned tree."""
-    _, _, refit = ir.tune_tree(_prepared_invoices(spark, root))
-    return spark.createDataFrame(models.feature_importances(refit), models.IMPORTANCE_SCHEMA)
+    """Importance of each risk feature in the tree that tune_risk_tree published."""
+    tuned = _published(spark, root, "risk_tuned")
+    return spark.createDataFrame(models.feature_importances(tuned), models.IMPORTANCE_SCHEMA)
 
 
 def train_invoice_risk(spark, root):
-    """Fits the risk models and the tuned tree, reports test metrics, saves the tuned tree."""
-    return ir.train_invoice_risk(spark, _prepared_invoices(spark, root), _out(spark, root, "models", "risk"))
+    """Fits the risk models and a tuned tree, reports test metrics, publishes the tuned tree."""
+    return ir.train_invoice_risk(spark, _risk_rows(spark, root), _out(spark, root, "models", "risk"))
+
 
+def train_risk_unweighted(spark, root):
+    """Per-class test scores of unweighted risk models on nine features, with a plain split."""
+    return ir.train_unweighted(_prepared_invoices(spark, root))
 
-def _trained_risk_model(spark, root):
-    path = _own_model_folder(spark, root, "risk")
-    prepared = _prepared_invoices(spark, root)
-    ir.train_invoice_risk(spark, prepared, path)
-    return prepared, path
+
+def risk_backtest(spark, root):
+    """How well the risk tree finds risky invoices from April 2024 on, trained once or anew each month."""
+    rollup = feat.po_rollup(_t(spark, root, "purchases"))
+    matched = feat.invoice_features(_t(spark, root, "vendor_invoice"), rollup, extra=("InvoiceDate",))
+    keys = [c for c in matched.columns if c != "InvoiceDate"]
+    dated = matched.groupBy(*keys).agg(F.min(parse_ymd("InvoiceDate")).alias("date"))
+    return ir.backtest(_reusable(spark, ir.labelled_invoices(dated)), "2024-04-01")
 
 
 def evaluate_invoice_risk(spark, root):
-    """Trains and saves a risk model, loads it back, reports per-class metrics and writes diagnostic tables."""
-    prepared, path = _trained_risk_model(spark, root)
-    return ir.evaluate_invoice_risk(spark, prepared, path, output_dir=_out(spark, root, "reports", "risk"))
+    """Per-class test metrics of the tree that train_invoice_risk published; writes diagnostic tables."""
+    model, reports = _out(spark, root, "models", "risk"), _out(spark, root, "reports", "risk")
+    return ir.evaluate_invoice_risk(spark, _risk_rows(spark, root), model, output_dir=reports)
 
 
 def score_invoice_risk(spark, root):
-    """Predicted class, label and risk probability of every matched invoice."""
-    _, path = _trained_risk_model(spark, root)
-    model = models.load_model(spark, path)
+    """Predicted class, label and risk probability of every matched invoice, from the published tree."""
+    model = _published(spark, root, "risk")
     features = invoice_features(spark, root)
     matched = features.dropna(subset=list(feat.RISK_FEATURES))
     missing = None
     for c in feat.RISK_FEATURES:
         missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
     log.info("invoice rows not scored for missing features: %d", features.agg(F.count_if(missing)).first()[0])
-    scored = models.risk_scores(model, matched, ["PONumber"]).withColumn("risk_proba", F.round("risk_proba", 4))
-    # the class follows the reported (rounded) probability, so the columns never disagree
-    prediction = F.when(F.col("risk_proba") > 0.5, 1).otherwise(0).cast("int")
-    return scored.select(
-        "PONumber",
-        prediction.alias("prediction"),
-        F.when(prediction == 1, "RISKY").otherwise("NORMAL").alias("label"),
-        "risk_proba",
-    )
+    return ir.labelled_scores(models.risk_scores(model, matched, ["PONumber"]))
 
 
 # ------------------------------------------------------------------- ingest
@@ -930,6 +973,33 @@ def merge_invoice_updates(spark, root):
     return table
 
 
+def invoice_history(spark, root):
+    """Every version of every invoice with the period in which it applied; adds the landed ones to the history table."""
+    from procurelens.operators.invoices import merge_invoice_history
+
+    table, unkeyed = merge_invoice_history(spark, _t(spark, root, "vendor_invoice"), _out(spark, root, "history", "vendor_invoice"))
+    log.info("landed invoice rows without a key or load time (not in the history): %d", unkeyed)
+    return table
+
+
+def freight_outliers(spark, root):
+    """Invoices charged far more freight than their vendor usually charges for that order value."""
+    from procurelens.operators import freight_lines, invoices
+
+    current = _reusable(spark, invoices.latest_versions(_t(spark, root, "vendor_invoice")))
+    charged = freight_lines.charged(current)
+    left_out = charged.select("VendorNumber").distinct().count() - freight_lines.vendor_lines(charged).count()
+    log.info("vendors with a single order value, left out: %d", left_out)
+    return freight_lines.freight_outliers(current)
+
+
+def order_consolidation(spark, root):
+    """Freight saved if each vendor's orders of one week were placed as a single order."""
+    from procurelens.operators import freight_lines, invoices
+
+    return freight_lines.order_consolidation(_reusable(spark, invoices.latest_versions(_t(spark, root, "vendor_invoice"))))
+
+
 def resent_invoices(spark, root):
     """Vendor/PO pairs invoiced with different amounts."""
     from procurelens.operators.invoices import resent_invoices as resent

@@ -9,7 +9,7 @@ would pull all its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import days_between, parse_ymd, parse_ymd_sql
@@ -107,6 +107,63 @@ def _current_schema(with_block: bool = False):
     return StructType([fields[c] for c in CURRENT_COLUMNS] + extra)
 
 
+HISTORY_COLUMNS = ("VendorNumber", "PONumber", "loaded_at", "InvoiceDate", "PayDate", "Quantity", "Dollars", "Freight")
+
+
+def invoice_versions(invoices: DataFrame) -> DataFrame:
+    """Every version of every invoice, numbered, with the period in which it applied.
+
+    A version is what landed for a vendor and order at one time.  Of several rows that
+    landed together, the one with the larger dollars, freight, quantity and dates counts.
+    """
+    ranked = ("Dollars", "Freight", "Quantity", "InvoiceDate", "PayDate")
+    landed = invoices.dropna(subset=[*INVOICE_KEY, "loaded_at"]).groupBy(*INVOICE_KEY, "loaded_at")
+    versions = landed.agg(F.max(F.struct(*ranked)).alias("w")).select(*INVOICE_KEY, "loaded_at", "w.*")
+    order = Window.partitionBy(*INVOICE_KEY).orderBy("loaded_at")
+    return versions.select(
+        *INVOICE_KEY,
+        F.row_number().over(order).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(order).alias("valid_to"),
+        "InvoiceDate",
+        "PayDate",
+        "Quantity",
+        "Dollars",
+        "Freight",
+    )
+
+
+INVOICE_HISTORY_SQL = """
+WITH v AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY VendorNumber, PONumber, loaded_at
+                                        ORDER BY Dollars DESC NULLS LAST, Freight DESC NULLS LAST, Quantity DESC NULLS LAST,
+                                                 InvoiceDate DESC NULLS LAST, PayDate DESC NULLS LAST) AS rn
+           FROM vendor_invoice WHERE VendorNumber IS NOT NULL AND PONumber IS NOT NULL AND loaded_at IS NOT NULL)
+SELECT VendorNumber, PONumber, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, loaded_at AS valid_from,
+       LEAD(loaded_at) OVER w AS valid_to, InvoiceDate, PayDate, Quantity, Dollars, Freight
+FROM v WHERE rn = 1 WINDOW w AS (PARTITION BY VendorNumber, PONumber ORDER BY loaded_at)
+"""
+
+
+def merge_invoice_history(spark: SparkSession, landed: DataFrame, table_path: str, po_block: int = PO_BLOCK) -> tuple[DataFrame, int]:
+    """Add ``landed`` to the history table at ``table_path``; the table and the rows without a key or load time.
+
+    Rows may come late, again or in any batches: the versions of the orders in a batch are
+    numbered anew from all that is known, so the table is always that of all rows at once.
+    Only partitions of those orders are read and replaced, as in ``merge_invoice_updates``.
+    """
+    unkeyed = landed.where(F.isnull("VendorNumber") | F.isnull("PONumber") | F.isnull("loaded_at")).count()
+    block = F.floor(F.col("PONumber") / F.lit(po_block)).cast("long")
+    incoming = landed.dropna(subset=[*INVOICE_KEY, "loaded_at"]).select(*HISTORY_COLUMNS)
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path)
+        stored = stored.join(incoming.select(block.alias("po_block")).distinct(), "po_block", "left_semi")
+        incoming = stored.withColumnRenamed("valid_from", "loaded_at").select(*HISTORY_COLUMNS).unionByName(incoming)
+    ensure_checkpoint_dir(spark)
+    merged = invoice_versions(incoming).withColumn("po_block", block).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("po_block").parquet(table_path)
+    return spark.read.schema(merged.schema).parquet(table_path).drop("po_block"), unkeyed
+
+
 def resent_invoices(invoices: DataFrame) -> DataFrame:
     """(VendorNumber, PONumber) groups invoiced with two or more different amounts."""
     keyed = invoices.where(F.col("VendorNumber").isNotNull() & F.col("PONumber").isNotNull())

@@ -14,6 +14,9 @@ per-fold scores can be reported too; the depths of the grid share one fit.
 from __future__ import annotations
 
 import itertools
+import time
+import uuid
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,13 +25,13 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from procurelens.operators.features import RISK_FEATURES
 from procurelens.operators.sampling import SEED, standardizer
-from procurelens.storage import path_exists
+from procurelens.storage import create_marker, ensure_checkpoint_dir, names_in, path_exists
 
 FREIGHT_FEATURES = ("Quantity", "Dollars")
 FREIGHT_MODELS = ("linear", "tree", "forest")
@@ -37,6 +40,7 @@ MAX_BINS = 64
 UNLIMITED_DEPTH = 30  # MLlib's deepest tree stands in for "no depth limit"
 TUNE_DEPTHS = (3, 5, 7, 10, None)
 TUNE_MIN_LEAF = (1, 2, 4)
+TUNE_MIN_SPLIT = (2, 5, 10)
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -97,9 +101,10 @@ def risk_estimator(
     seed: int = SEED,
     max_depth: int | None = 5,
     min_leaf: int = 1,
+    forest_features: int = 2,
     cache_node_ids: bool | None = None,
 ) -> Pipeline:
-    """Unfitted class-weighted pipeline ('logistic', 'tree' or 'forest') on ``features``.
+    """Unfitted weighted pipeline ('logistic', 'tree' or 'forest') on ``features``.
 
     ``train`` must carry a ``weight`` column; logistic regression standardises
     with training statistics and uses an L2 penalty equivalent to C = 1 on
@@ -136,7 +141,13 @@ def risk_estimator(
         )
     elif name == "forest":
         est = RandomForestClassifier(
-            numTrees=100, maxDepth=6, featureSubsetStrategy="2", seed=seed, weightCol="weight", impurity="gini", maxBins=MAX_BINS
+            numTrees=100,
+            maxDepth=6,
+            featureSubsetStrategy=str(forest_features),
+            seed=seed,
+            weightCol="weight",
+            impurity="gini",
+            maxBins=MAX_BINS,
         )
     else:
         raise ValueError(f"unknown risk model {name!r}")
@@ -158,8 +169,11 @@ def class_weighted(train: DataFrame, label: str = "flag_invoice") -> DataFrame:
     return train.withColumn("weight", weight)
 
 
-def fit_risk(train: DataFrame, name: str, features: Sequence[str] = RISK_FEATURES, **params) -> PipelineModel:
-    weighted = with_risk_label(class_weighted(train))
+def fit_risk(
+    train: DataFrame, name: str, features: Sequence[str] = RISK_FEATURES, balanced: bool = True, **params
+) -> PipelineModel:
+    """Fit one classifier; ``balanced`` gives both classes the same total weight, else all rows count alike."""
+    weighted = with_risk_label(class_weighted(train) if balanced else train.withColumn("weight", F.lit(1.0)))
     return risk_estimator(name, weighted, features, **params).fit(weighted)
 
 
@@ -174,25 +188,18 @@ def risk_scores(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> Dat
 
 # ------------------------------------------------------------------ tuning
 
-GRID_SCHEMA = StructType(
-    [
-        StructField("max_depth", IntegerType(), True),
-        StructField("min_leaf", IntegerType(), False),
-        StructField("fold", IntegerType(), False),
-        StructField("precision", DoubleType(), True),
-        StructField("recall", DoubleType(), True),
-        StructField("f1", DoubleType(), True),
-    ]
-)
+GRID_SCHEMA = "max_depth int, min_split int, min_leaf int, fold int, precision double, recall double, f1 double"
 
 #: Partitions of the tuning rows.  Split points are sampled per partition, so a fixed
 #: number gives the same scores on every cluster.
 TREE_PARTITIONS = 8
 
 
-def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column]:
-    # Balanced class weights of each fold's training part (all other folds),
-    # from one aggregate of the (fold, class) counts.
+def _fold_weights(data: DataFrame, folds: int, label: str, balanced: bool) -> dict[int, F.Column]:
+    # Class weights of each fold's training part (all other folds), from one aggregate
+    # of the (fold, class) counts; all 1 unless balanced.
+    if not balanced:
+        return {k: F.lit(1.0) for k in range(folds)}
     counts = {(r["fold"], r[label]): r["n"] for r in data.groupBy("fold", label).agg(F.count(F.lit(1)).alias("n")).collect()}
     classes = sorted({c for _, c in counts})
     weights = {}
@@ -207,114 +214,137 @@ def _fold_weights(data: DataFrame, folds: int, label: str) -> dict[int, F.Column
     return weights
 
 
-def _tree_structure(node, depth_left: int):
-    # (prediction, split feature index or None, threshold, left, right) down to
-    # ``depth_left`` levels; a deeper subtree is not needed by any cut.
-    prediction = float(node.prediction())
-    if depth_left == 0 or node.getClass().getSimpleName() == "LeafNode":
-        return (prediction, None, None, None, None)
-    split = node.split()
-    return (
-        prediction,
-        int(split.featureIndex()),
-        float(split.threshold()),
-        _tree_structure(node.leftChild(), depth_left - 1),
-        _tree_structure(node.rightChild(), depth_left - 1),
-    )
+def saved_tree(spark: SparkSession, model: PipelineModel) -> tuple[str, DataFrame]:
+    """Save a pipeline that ends in a tree beside the checkpoints; its folder and the tree's nodes as a table.
+
+    Nodes are numbered from the root, left branches first, and know the rows that reached
+    them in training (``rawCount``, unweighted).
+    """
+    ensure_checkpoint_dir(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/tree-{uuid.uuid4()}"
+    model.save(folder)
+    last = len(model.stages) - 1
+    return folder, spark.read.parquet(f"{folder}/stages/{last}_{model.stages[-1].uid}/data")
+
+
+def is_cut(node, level: int, max_depth: int | None, min_split: int) -> bool:
+    """Whether a tree grown with these settings would end at a node of a larger tree."""
+    return node["leftChild"] < 0 or level == max_depth or node["rawCount"] < min_split
 
 
-def cut_tree_prediction(structure, depth: int, features: Sequence[str]) -> F.Column:
-    """Class predicted by a fitted tree cut at ``depth``, as a native CASE expression.
+def leaf_predictions(nodes: Sequence, settings: Sequence[tuple[int | None, int]]) -> list[list[float]]:
+    """For each leaf, left to right, what the tree cut to each (max_depth, min_split) predicts there.
 
-    A node's prediction is the majority (weighted) class of the training rows
-    that reach it, so cutting a greedily grown tree at ``depth`` predicts
-    exactly what a tree grown only to ``depth`` with the same data and
-    settings predicts.
+    How a node is split depends on its rows alone, not on these settings, and a node
+    predicts the majority of its training rows.  So a tree cut where the settings would
+    have stopped it is the tree that they grow.
     """
-    prediction, feature, threshold, left, right = structure
-    if depth == 0 or feature is None:
-        return F.lit(prediction)
-    value = F.col(features[feature]).cast("double")
-    return F.when(value <= F.lit(threshold), cut_tree_prediction(left, depth - 1, features)).otherwise(
-        cut_tree_prediction(right, depth - 1, features)
-    )
+    found, ahead = [], [(0, 0, [None] * len(settings))]
+    while ahead:
+        number, level, above = ahead.pop()
+        node = nodes[number]
+        here = [
+            node["prediction"] if known is None and is_cut(node, level, *setting) else known
+            for known, setting in zip(above, settings)
+        ]
+        if node["leftChild"] < 0:
+            found.append(here)
+        else:
+            ahead += [(node["rightChild"], level + 1, here), (node["leftChild"], level + 1, here)]
+    return found
+
+
+def with_min_split(spark: SparkSession, model: PipelineModel, min_split: int) -> PipelineModel:
+    """The tree that a minimum of ``min_split`` training rows for a split would have grown.
+
+    MLlib has no such setting.  The fitted tree's saved nodes are cut where they have too
+    few rows, numbered anew and loaded again.
+    """
+    folder, table = saved_tree(spark, model)
+    nodes, kept, ahead = table.orderBy("id").collect(), [], [(0, None, None)]
+    leaf = next(node for node in nodes if node["leftChild"] < 0).asDict()
+    no_split = {name: leaf[name] for name in ("gain", "leftChild", "rightChild", "split")}
+    while ahead:
+        number, parent, side = ahead.pop()
+        node = nodes[number].asDict() | {"id": len(kept)}
+        if parent is not None:
+            kept[parent][side] = len(kept)
+        if is_cut(nodes[number], 0, None, min_split):
+            node |= no_split
+        else:
+            ahead += [(node["rightChild"], len(kept), "rightChild"), (node["leftChild"], len(kept), "leftChild")]
+        kept.append(node)
+    if len(kept) == len(nodes):
+        return model
+    rows = [tuple(node[name] for name in table.columns) for node in kept]
+    tree = f"{folder}/stages/{len(model.stages) - 1}_{model.stages[-1].uid}/data"
+    spark.createDataFrame(rows, table.schema).coalesce(1).write.mode("overwrite").parquet(tree)
+    return PipelineModel.load(folder)
 
 
 def tree_grid_scores(
     train_with_folds: DataFrame,
     depths: Sequence[int | None] = TUNE_DEPTHS,
     min_leaves: Sequence[int] = TUNE_MIN_LEAF,
+    min_splits: Sequence[int] = TUNE_MIN_SPLIT,
     folds: int = 5,
     label: str = "flag_invoice",
     features: Sequence[str] = RISK_FEATURES,
     parallelism: int = 8,
     partitions: int = TREE_PARTITIONS,
+    balanced: bool = True,
 ) -> DataFrame:
     """Class-1 precision, recall and F1 on each held-out fold for every grid setting.
 
     Each (minimum leaf, fold) pair fits one tree of the largest depth on the
     other folds, with class weights balanced on those rows, as a
-    class-weighted estimator inside a cross-validation would.  Shallower
-    settings are that tree cut at their depth (see ``cut_tree_prediction``),
-    so a depth grid costs one fit, and every depth is scored on the held-out
-    fold in the same aggregate pass.  Fits run concurrently from a thread pool
-    over one persisted input.
+    class-weighted estimator inside a cross-validation would.  Shallower trees and
+    larger minimum splits are that tree cut short (see ``leaf_predictions``), so
+    the held-out rows are counted once per leaf and class, and every setting's scores
+    follow from these counts.  Fits run concurrently from a thread pool over one persisted input.
     """
     spark: SparkSession = train_with_folds.sparkSession
-    fold_weights = _fold_weights(train_with_folds, folds, label)
+    fold_weights = _fold_weights(train_with_folds, folds, label, balanced)
     data = train_with_folds.repartition(partitions).persist()
     deepest = None if any(d is None for d in depths) else max(depths)
-    deepest_limit = UNLIMITED_DEPTH if deepest is None else deepest
-    cuts = sorted({d for d in depths if d is not None and d < deepest_limit})
+    settings = list(itertools.product(depths, min_splits))
 
     def run(task):
         leaf, fold = task
         part = with_risk_label(data.where(F.col("fold") != fold).withColumn("weight", fold_weights[fold]), label)
         model = risk_estimator("tree", part, features, max_depth=deepest, min_leaf=leaf).fit(part)
-        structure = _tree_structure(model.stages[-1]._java_obj.rootNode(), max(cuts, default=0))
-        held_out = model.transform(data.where(F.col("fold") == fold))
-        predictions = {deepest: F.col("prediction")}
-        predictions.update({d: cut_tree_prediction(structure, d, features) for d in cuts})
-        y = F.col(label)
-        aggs = []
-        for i, (d, p) in enumerate(predictions.items()):
-            aggs += [
-                F.count_if((y == 1) & (p == 1)).alias(f"tp{i}"),
-                F.count_if((y == 0) & (p == 1)).alias(f"fp{i}"),
-                F.count_if((y == 1) & (p == 0)).alias(f"fn{i}"),
-            ]
-        c = held_out.agg(*aggs).first()
+        _, nodes = saved_tree(spark, model)
+        predicted = leaf_predictions(nodes.orderBy("id").collect(), settings)
+        model.stages[-1].setLeafCol("leaf")
+        reached = model.transform(data.where(F.col("fold") == fold)).groupBy("leaf", label).agg(F.count("*").alias("n")).collect()
         out = []
-        for i, d in enumerate(predictions):
-            tp, fp, fn = c[f"tp{i}"], c[f"fp{i}"], c[f"fn{i}"]
+        for i, (depth, split) in enumerate(settings):
+            tally = Counter()
+            for row in reached:
+                tally[row[label], predicted[int(row["leaf"])][i]] += row["n"]
+            tp, fp, fn = tally[1, 1], tally[0, 1], tally[1, 0]
             precision = tp / (tp + fp) if tp + fp else 0.0
             recall = tp / (tp + fn) if tp + fn else 0.0
             f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-            out.append((d, leaf, fold, precision, recall, f1))
+            out.append((depth, split, leaf, fold, precision, recall, f1))
         return out
 
     tasks = list(itertools.product(min_leaves, range(folds)))
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            rows = [r for rs in pool.map(run, tasks) for r in rs if r[0] in depths]
+            rows = [r for rs in pool.map(run, tasks) for r in rs]
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
 def choose_setting(grid: DataFrame) -> DataFrame:
-    """Mean F1 per setting and the one chosen: best mean, ties to smaller depth then smaller leaf."""
-    means = grid.groupBy("max_depth", "min_leaf").agg(F.avg("f1").alias("mean_f1"))
-    depth_key = F.coalesce(F.col("max_depth"), F.lit(10**9))
-    best = means.orderBy(F.col("mean_f1").desc(), depth_key.asc(), F.col("min_leaf").asc()).limit(1)
-    best = best.select(F.col("max_depth").alias("__d"), F.col("min_leaf").alias("__l"), F.lit(True).alias("chosen"))
-    # the grid has one row per setting: a bounded broadcast
-    joined = means.join(
-        F.broadcast(best), means["max_depth"].eqNullSafe(best["__d"]) & (means["min_leaf"] == best["__l"]), "left"
-    )
-    return joined.select(
-        "max_depth", "min_leaf", "mean_f1", F.coalesce(F.col("chosen"), F.lit(False)).alias("chosen")
-    )
+    """Mean F1 per setting and the one chosen: best mean, ties to the smaller depth, then leaf, then split."""
+    setting = ["max_depth", "min_split", "min_leaf"]
+    means = grid.groupBy(*setting).agg(F.avg("f1").alias("mean_f1"))
+    # the grid has one row per setting: a bounded, unpartitioned window
+    order = [F.col("mean_f1").desc(), F.col("max_depth").asc_nulls_last(), "min_leaf", "min_split"]
+    return means.withColumn("chosen", F.row_number().over(Window.orderBy(*order)) == 1)
 
 
 def feature_importances(model: PipelineModel, features: Sequence[str] = RISK_FEATURES) -> list[tuple[str, float]]:
@@ -340,3 +370,24 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     if not path_exists(spark, f"{path.rstrip('/')}/metadata"):
         raise ModelNotFoundError(f"no saved model at {path}")
     return PipelineModel.load(path)
+
+
+def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Save a new version of the model kept at ``path`` and make it the one that scoring uses.
+
+    A version is complete before its name appears under ``published``, and creating that
+    name is a single step, so readers find either the version before or the new one.
+    Earlier versions stay for runs that still use them.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4()}"
+    save_model(model, f"{path}/versions/{version}")
+    create_marker(spark, f"{path}/published/{version}")
+    return version
+
+
+def load_published(spark: SparkSession, path: str) -> PipelineModel:
+    """The latest published version of the model kept at ``path``; having none is an error."""
+    versions = names_in(spark, f"{path}/published")
+    if not versions:
+        raise ModelNotFoundError(f"no model has been published at {path}")
+    return load_model(spark, f"{path}/versions/{max(versions)}")

@@ -158,11 +158,6 @@ def counted(df: DataFrame, step) -> tuple[DataFrame, StepCounts]:
     return out, StepCounts(df, out)
 
 
-def drop_duplicate_rows(df: DataFrame) -> tuple[DataFrame, StepCounts]:
-    """Each distinct row once (NULLs equal), with the counts of rows in, out and removed."""
-    return counted(df, lambda d: d.dropDuplicates())
-
-
 DROP_DUPLICATE_INVOICES_SQL = "SELECT DISTINCT * FROM vendor_invoice"
 
 # ------------------------------------------------------------------ filters
@@ -235,13 +230,6 @@ def clean_freight(invoices: DataFrame) -> DataFrame:
     return drop_incomplete(positive_freight(invoices.dropDuplicates()), FREIGHT_REQUIRED)
 
 
-def _steps(wide: DataFrame, names: Sequence[str], start: int) -> DataFrame:
-    stack = ", ".join(f"'{n}', {i}, CAST(COALESCE(`{n}`, 0) AS BIGINT)" for i, n in enumerate(names, start))
-    return wide.selectExpr(f"stack({len(names)}, {stack}) AS (step, step_order, rows_after)").select(
-        "step", F.col("step_order").cast("int"), F.col("rows_after").cast("long")
-    )
-
-
 CLEAN_FREIGHT_STEPS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM vendor_invoice)
 SELECT 'input' AS step, 1 AS step_order, CAST((SELECT COUNT(*) FROM vendor_invoice) AS BIGINT) AS rows_after
@@ -252,29 +240,6 @@ UNION ALL SELECT 'complete', 4, CAST((SELECT COUNT(*) FROM d WHERE Freight > 0 A
 """
 
 
-def clean_invoices(features: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Invoice cleaning after matching: de-duplicate, then drop rows missing a feature."""
-    return drop_incomplete(features.dropDuplicates(), required)
-
-
-def clean_invoices_steps(features: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows after each invoice cleaning step, plus the matched rows with no PO lines."""
-    distinct = features.groupBy(*features.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    complete = None
-    for c in required:
-        t = F.col(c).isNotNull()
-        complete = t if complete is None else complete & t
-    # total_item_dollars is NULL exactly when the invoice found no PO lines
-    no_lines = F.col("total_item_dollars").isNull()
-    wide = distinct.agg(
-        F.sum(F.when(no_lines, F.col("__copies")).otherwise(0)).alias("no_po_lines"),
-        F.sum("__copies").alias("input"),
-        F.count(F.lit(1)).alias("deduplicated"),
-        F.count_if(complete).alias("complete"),
-    )
-    return _steps(wide, ["no_po_lines", "input", "deduplicated", "complete"], start=0)
-
-
 # -------------------------------------------------------------- quarantine
 
 def quarantine_reason() -> F.Column:

@@ -1,4 +1,4 @@
-"""Running stock of store items, and what to reorder."""
+"""Running stock of store items: what to reorder or move, what stock-outs cost, and what is left at cost."""
 
 from __future__ import annotations
 
@@ -106,3 +106,134 @@ SELECT *, CASE WHEN daily_sales <> 0 THEN (on_hand + on_order) / daily_sales END
        CASE WHEN daily_sales * lead_days - on_hand - on_order < 0 THEN 0 ELSE daily_sales * lead_days - on_hand - on_order END AS units_short
 FROM a
 """
+
+
+def lost_sales(ledger: DataFrame, sold: DataFrame) -> DataFrame:
+    """Units and revenue that items without stock would probably have sold, at their usual pace and price.
+
+    ``ledger`` is ``stock_ledger``'s.  Days without stock count in the pace too, so the
+    loss is not overstated.
+    """
+    held = ledger.select("InventoryId", "days_held", "sold", F.when(F.col("balance") <= 0, F.col("days_held")).alias("empty"))
+    priced = sold.where("SalesDollars IS NOT NULL AND SalesQuantity IS NOT NULL")
+    rows = _stack(held, _item_rows(priced, dollars=F.col("SalesDollars"), units=F.col("SalesQuantity")))
+    sums = rows.groupBy("InventoryId").agg(
+        _sum("empty").alias("empty_days"),
+        (F.sum("sold") / F.sum("days_held")).alias("daily_sales"),
+        (F.sum("dollars").cast("double") / F.nullif(F.sum("units"), F.lit(0))).alias("unit_price"),
+    )
+    lost = sums.where("empty_days > 0").withColumn("lost_units", F.col("daily_sales") * F.col("empty_days"))
+    revenue = F.when(F.col("lost_units") == 0, 0.0).otherwise(F.col("lost_units") * F.col("unit_price"))
+    return lost.select("InventoryId", "empty_days", "daily_sales", "lost_units", "unit_price", revenue.alias("lost_revenue"))
+
+
+LOST_SALES_SQL = f"""
+WITH l AS (SELECT InventoryId, CAST(COALESCE(SUM(days_held) FILTER (balance <= 0), 0) AS BIGINT) AS empty_days,
+                  CAST(SUM(sold) AS DOUBLE) / SUM(days_held) AS daily_sales FROM ({STOCK_LEDGER_SQL}) GROUP BY InventoryId),
+p AS (SELECT InventoryId, CAST(SUM(SalesDollars) AS DOUBLE) / NULLIF(SUM(SalesQuantity), 0) AS unit_price
+      FROM (SELECT DISTINCT * FROM items_sold) WHERE SalesDollars IS NOT NULL AND SalesQuantity IS NOT NULL GROUP BY InventoryId)
+SELECT l.InventoryId, empty_days, daily_sales, daily_sales * empty_days AS lost_units, unit_price,
+       CASE WHEN daily_sales * empty_days = 0 THEN 0 ELSE daily_sales * empty_days * unit_price END AS lost_revenue
+FROM l LEFT JOIN p ON l.InventoryId = p.InventoryId WHERE empty_days > 0
+"""
+
+
+def closing_stock_at_cost(end: DataFrame, purchases: DataFrame, last_day: str) -> DataFrame:
+    """Closing stock of every item at the prices last paid, as if the oldest units sold first.
+
+    Receipts of one day and price are summed first, so an item's running total meets few
+    rows however often it is bought.  Units beyond all receipts have no known cost.
+    """
+    on_hand = _item_rows(end, units=F.col("onHand")).groupBy("InventoryId").agg(F.sum("units").cast("bigint").alias("on_hand"))
+    received = parse_ymd("ReceivingDate")
+    lines = _item_rows(purchases, day=received, price=F.col("PurchasePrice"), units=F.col("Quantity"))
+    lines = lines.where((F.col("day") <= _day(last_day)) & (F.col("units") > 0) & F.col("price").isNotNull())
+    lots = lines.groupBy("InventoryId", "day", "price").agg(F.sum("units").alias("units"))
+    newest = Window.partitionBy("InventoryId").orderBy(F.desc("day"), F.desc("price"))
+    newer = F.coalesce(F.sum("units").over(newest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    taken = F.greatest(F.least(F.col("units"), F.col("on_hand") - F.col("newer")), F.lit(0))
+    costed = on_hand.where("on_hand > 0").join(lots.withColumn("newer", newer), "InventoryId").withColumn("taken", taken)
+    values = costed.groupBy("InventoryId").agg(F.sum("taken").alias("taken"), F.sum(F.col("taken") * F.col("price")).alias("value"))
+    known = F.col("on_hand").isNotNull()
+    return on_hand.join(values, "InventoryId", "left").select(
+        "InventoryId",
+        "on_hand",
+        F.when(known, F.coalesce("taken", F.lit(0))).cast("bigint").alias("costed_units"),
+        F.when(known, F.coalesce("value", F.lit(0))).cast("decimal(28,2)").alias("stock_value"),
+    )
+
+
+CLOSING_STOCK_AT_COST_SQL = f"""
+WITH e AS (SELECT InventoryId, CAST(SUM(onHand) AS BIGINT) AS on_hand FROM (SELECT DISTINCT * FROM end_inventory)
+           WHERE InventoryId IS NOT NULL GROUP BY InventoryId),
+l AS (SELECT InventoryId, Quantity, PurchasePrice,
+             COALESCE(SUM(Quantity) OVER (PARTITION BY InventoryId ORDER BY {parse_ymd_sql('ReceivingDate')} DESC, PurchasePrice DESC
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS newer
+      FROM (SELECT DISTINCT * FROM purchases)
+      WHERE {parse_ymd_sql('ReceivingDate')} <= DATE '2024-12-31' AND Quantity > 0 AND PurchasePrice IS NOT NULL),
+t AS (SELECT e.InventoryId, on_hand, GREATEST(LEAST(Quantity, on_hand - newer), 0) AS taken, PurchasePrice
+      FROM e LEFT JOIN l ON e.InventoryId = l.InventoryId AND on_hand > 0)
+SELECT InventoryId, ANY_VALUE(on_hand) AS on_hand,
+       CAST(CASE WHEN ANY_VALUE(on_hand) IS NOT NULL THEN COALESCE(SUM(taken) FILTER (PurchasePrice IS NOT NULL), 0) END AS BIGINT) AS costed_units,
+       CAST(CASE WHEN ANY_VALUE(on_hand) IS NOT NULL THEN COALESCE(SUM(taken * PurchasePrice), 0) END AS DECIMAL(28,2)) AS stock_value
+FROM t GROUP BY InventoryId
+"""
+
+#: Numbers this near to a whole one count as that number.
+WHOLE = 0.000001
+
+
+def _whole(value: Column, rounded: Column) -> Column:
+    return F.when(F.abs(value - F.round(value)) <= WHOLE, F.round(value)).otherwise(rounded).cast("bigint")
+
+
+def stock_transfers(plan: DataFrame, end: DataFrame, spare_days: int = 90) -> tuple[DataFrame, DataFrame]:
+    """Units to move from items with a surplus to items of the same product that are short, and what stays short.
+
+    ``plan`` is ``reorder_plan``'s.  Within a product, needs and surpluses are laid end to
+    end, each from the largest; where a need and a surplus lie side by side, units move.  So
+    one sorted pass per product replaces pairing every item with every other.
+    """
+    brands = _item_rows(end, Brand=F.col("Brand")).groupBy("InventoryId").agg(F.min("Brand").alias("Brand")).where("Brand IS NOT NULL")
+    short, over = F.coalesce("units_short", F.lit(0.0)), F.col("on_hand") - spare_days * F.col("daily_sales")
+    items = plan.join(brands, "InventoryId").withColumn("need", _whole(short, F.ceil(short)))
+    spare = F.when(F.col("need") == 0, F.greatest(F.coalesce(_whole(over, F.floor(over)), F.lit(0)), F.lit(0))).otherwise(0)
+    items = items.withColumn("spare", spare).where("need > 0 OR spare > 0")
+    side, units = F.col("need") > 0, F.greatest("need", "spare")
+    row = Window.partitionBy("Brand", "side").orderBy(F.desc("units"), "InventoryId")
+    laid = items.select("Brand", "InventoryId", side.alias("side"), units.alias("units"))
+    laid = laid.withColumn("upto", F.sum("units").over(row.rowsBetween(Window.unboundedPreceding, 0)))
+    item = F.struct("InventoryId")
+    starts = laid.groupBy("Brand", (F.col("upto") - F.col("units")).alias("start")).agg(
+        F.max(F.when(F.col("side"), item)).alias("to"), F.max(F.when(~F.col("side"), item)).alias("from")
+    )
+    totals = laid.groupBy("Brand").agg(_sum_where("side").alias("needed"), _sum_where("NOT side").alias("spared"))
+    order = Window.partitionBy("Brand").orderBy("start")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    moves = starts.join(totals, "Brand").select(
+        "Brand",
+        F.last("from", True).over(so_far)["InventoryId"].alias("from_item"),
+        F.last("to", True).over(so_far)["InventoryId"].alias("to_item"),
+        (F.least(F.coalesce(F.lead("start").over(order), "needed"), "needed", "spared") - F.col("start")).alias("units"),
+    )
+    still_short = totals.select("Brand", F.greatest(F.col("needed") - F.col("spared"), F.lit(0)).alias("units_short")).where("units_short > 0")
+    return moves.where("units > 0"), still_short
+
+
+def _sum_where(condition: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.expr(condition), F.col("units"))), F.lit(0)).cast("bigint")
+
+
+STOCK_TRANSFERS_SQL = f"""
+WITH b AS (SELECT InventoryId, MIN(Brand) AS Brand FROM end_inventory WHERE InventoryId IS NOT NULL GROUP BY InventoryId),
+r AS (SELECT Brand, p.InventoryId, COALESCE(units_short, 0) AS s, on_hand - 90 * daily_sales AS o FROM ({REORDER_PLAN_SQL}) p
+      JOIN b ON b.InventoryId = p.InventoryId WHERE Brand IS NOT NULL),
+n AS (SELECT *, CASE WHEN ABS(s - ROUND(s)) <= 0.000001 THEN ROUND(s) ELSE CEIL(s) END AS need,
+                CASE WHEN ABS(o - ROUND(o)) <= 0.000001 THEN ROUND(o) ELSE FLOOR(o) END AS spare FROM r),
+a AS (SELECT Brand, InventoryId, need AS units, SUM(need) OVER (PARTITION BY Brand ORDER BY need DESC, InventoryId) AS upto FROM n WHERE need > 0),
+z AS (SELECT Brand, InventoryId, spare AS units, SUM(spare) OVER (PARTITION BY Brand ORDER BY spare DESC, InventoryId) AS upto
+      FROM n WHERE need = 0 AND spare > 0)
+SELECT a.Brand, z.InventoryId AS from_item, a.InventoryId AS to_item,
+       CAST(LEAST(a.upto, z.upto) - GREATEST(a.upto - a.units, z.upto - z.units) AS BIGINT) AS units
+FROM a JOIN z ON a.Brand = z.Brand WHERE LEAST(a.upto, z.upto) > GREATEST(a.upto - a.units, z.upto - z.units)
+"""

@@ -80,12 +80,16 @@ def prepare_freight(invoices: DataFrame, seed: int = SEED, test_share: float = T
     return prepare_from_distinct(invoices.dropDuplicates(), seed, test_share)
 
 
+def split_freight(cleaned: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
+    """Cleaned invoice rows split for training and testing; all that the models need."""
+    return assign_split(cleaned, split_keys(), test_share=test_share, seed=seed)
+
+
 def prepare_from_distinct(distinct: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """``prepare_freight`` for invoice rows that are already de-duplicated."""
     cleaned = quality.drop_incomplete(quality.positive_freight(distinct), quality.FREIGHT_REQUIRED)
     q25, q75 = quantity_quartiles(cleaned)
-    split = assign_split(cleaned, split_keys(), test_share=test_share, seed=seed)
-    return feat.freight_per_unit(split).select(
+    return feat.freight_per_unit(split_freight(cleaned, seed, test_share)).select(
         "VendorNumber",
         "PONumber",
         "Quantity",
@@ -200,24 +204,24 @@ TRAIN_SCHEMA = StructType([*COMPARE_SCHEMA.fields, StructField("selected", Boole
 
 
 def train_freight(spark: SparkSession, prepared: DataFrame, model_path: str) -> tuple[DataFrame, str]:
-    """Fit the three regressors, score them on test rows, save the best by R2.
+    """Fit the three regressors, score them on test rows, publish the best by R2.
 
     Returns the comparison table (with ``selected``) and the chosen model name.
     """
     fitted = fit_all(prepared)
     compared = compare_regressors(prepared, fitted).collect()  # three rows
     best = select_best(spark.createDataFrame(compared, COMPARE_SCHEMA)).first()["model"]
-    models.save_model(fitted[best], model_path)
+    models.publish_model(spark, fitted[best], model_path)
     sample = spark.createDataFrame([(500, 12000.0)], "Quantity long, Dollars double")
     pred = models.predict(fitted[best], sample, ["Quantity", "Dollars"]).first()["predicted"]
-    log.info("freight model %s saved to %s; sample prediction for 500 units, $12000: %.4f", best, model_path, pred)
+    log.info("freight model %s published at %s; sample prediction for 500 units, $12000: %.4f", best, model_path, pred)
     rows = [(r["model"], r["R2"], r["MAE"], r["RMSE"], r["model"] == best) for r in compared]
     return spark.createDataFrame(rows, TRAIN_SCHEMA), best
 
 
 def evaluate_freight(spark: SparkSession, prepared: DataFrame, model_path: str, output_dir: str | None = None) -> DataFrame:
-    """Reload the saved model and report its test metrics; optionally write the diagnostic tables."""
-    model = models.load_model(spark, model_path)
+    """Load the published model and report its test metrics; optionally write the diagnostic tables."""
+    model = models.load_published(spark, model_path)
     test = prepared.where(F.col("split") == "test")
     scored = models.predict(model, test, ["PONumber", "Dollars", "Quantity", "Freight"]).withColumn(
         "actual", F.col("Freight").cast("double")

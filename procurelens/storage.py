@@ -52,17 +52,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    # The path and the file system that holds it, for any scheme that Hadoop supports.
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on its file system."""
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a directory (a table written by Spark is one; a single file is not)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; its folders are made as needed."""
+    hpath, fs = _file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    hpath, fs = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []

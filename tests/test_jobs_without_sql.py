@@ -106,6 +106,7 @@ def test_freight_scoring_follows_the_linear_terms(spark, root):
 
 
 def test_scale_curve_has_200_points_per_invoice(spark, root):
+    jobs.freight_linear(spark, root)
     curve = jobs.freight_scale_curve(spark, root)
     per_invoice = curve.groupBy("PONumber", "Dollars").agg(F.count("*").alias("n"), F.min("quantity").alias("lo"), F.max("quantity").alias("hi"))
     assert per_invoice.where((F.col("n") % 200 != 0) | (F.col("lo") != 10) | (F.col("hi") != 2000)).count() == 0
@@ -124,13 +125,41 @@ def test_model_roundtrip_and_selection(spark, root):
     selected = [r for r in trained.values() if r.selected][0]
     evaluated = jobs.evaluate_freight(spark, root).first()
     assert evaluated.R2 == pytest.approx(selected.R2, abs=1e-4)
+    listed = jobs.actual_vs_predicted(spark, root).collect()
+    assert [r.Dollars for r in listed] == sorted(r.Dollars for r in listed)
+    errors = [r.actual - r.predicted for r in listed]
+    assert math.sqrt(sum(e * e for e in errors) / len(errors)) == pytest.approx(selected.RMSE, abs=1e-4)
+
+
+def test_residual_bins_hold_every_test_invoice(spark, root):
+    terms = {r.term: r.coefficient for r in jobs.freight_linear(spark, root).collect()}
+    test = jobs.prepare_freight(spark, root).where("split = 'test'").collect()
+    left = [float(r.Freight) - terms["intercept"] - terms["Quantity"] * r.Quantity - terms["Dollars"] * float(r.Dollars) for r in test]
+    bins = jobs.residuals(spark, root).collect()
+    assert len(bins) == 45 and sum(r["count"] for r in bins) == len(test)
+    assert (bins[0].lower, bins[-1].upper) == (pytest.approx(min(left)), pytest.approx(max(left)))
+    counts, _ = np.histogram(left, bins=45)
+    assert sum(abs(r["count"] - c) for r, c in zip(bins, counts)) <= 2  # values at an edge
+
+
+def test_compared_classifiers_equal_scores_of_their_predictions(spark, root):
+    compared = {r.model: r for r in jobs.compare_classifiers(spark, root).collect()}
+    assert list(compared) == ["logistic", "tree", "forest"]
+    rows = jobs.risk_tree(spark, root).collect()
+    tp, wrong = sum(r.flag_invoice == r.prediction == 1 for r in rows), sum(r.flag_invoice != r.prediction for r in rows)
+    assert compared["tree"].Accuracy == pytest.approx(1 - wrong / len(rows), abs=1e-4)
+    assert compared["tree"].F1_risky == pytest.approx(2 * tp / (2 * tp + wrong) if tp else 0, abs=1e-4)
 
 
 def test_risk_evaluation_agrees_with_confusion_counts(spark, root):
+    trained = {r.model: r for r in jobs.train_invoice_risk(spark, root).collect()}
+    assert list(trained) == ["logistic", "tree", "forest", "tuned_tree"]
     report = {r.row: r for r in jobs.evaluate_invoice_risk(spark, root).collect()}
     n = report["accuracy"].support
     assert report["0"].support + report["1"].support == n
     assert report["accuracy"].precision is None
+    assert report["accuracy"].f1 == trained["tuned_tree"].Accuracy and report["1"].f1 == trained["tuned_tree"].F1_risky
+    jobs.tune_risk_tree(spark, root)
     importances = jobs.feature_importance(spark, root).collect()
     total = sum(r.importance for r in importances)
     assert total == pytest.approx(1.0) or total == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import numpy as np
@@ -78,7 +79,7 @@ def test_risk_models_give_probabilities(spark, invoices_prepared):
 
 
 def test_tuning_grid_and_importances(spark, invoices_prepared):
-    grid, chosen, refit = ir.tune_tree(invoices_prepared, depths=(3, None), min_leaves=(1, 4))
+    grid, chosen, refit = ir.tune_tree(invoices_prepared, depths=(3, None), min_leaves=(1, 4), min_splits=(2,))
     assert grid.count() == 2 * 2 * 5
     rows = chosen.collect()
     assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
@@ -119,23 +120,104 @@ def test_stream_restart_emits_each_row_once(spark, root):
     assert first == second == load_table(spark, root, "vendor_invoice").count()
 
 
-def test_score_invoice_risk_labels_agree(spark, root):
+def test_cut_trees_predict_like_trees_grown_with_the_settings(spark, invoices_prepared):
+    labelled = models.with_risk_label(models.class_weighted(ir.train_rows(invoices_prepared)))
+    deep = models.risk_estimator("tree", labelled, max_depth=None, min_leaf=2).fit(labelled)
+    settings = [(1, 2), (3, 2), (5, 2), (7, 2), (None, 2)]
+    predicted = models.leaf_predictions(models.saved_tree(spark, deep)[1].orderBy("id").collect(), settings)
+    deep.stages[-1].setLeafCol("leaf")
+    test = deep.transform(ir.test_rows(invoices_prepared)).withColumnRenamed("prediction", "deep").drop("features", "rawPrediction", "probability")
+    for i, (depth, _) in enumerate(settings):
+        shallow = models.risk_estimator("tree", labelled, max_depth=depth, min_leaf=2).fit(labelled)
+        rows = shallow.transform(test.drop(*[c for c in test.columns if c.endswith("__x")])).select("leaf", "prediction").collect()
+        assert rows and all(predicted[int(r.leaf)][i] == r.prediction for r in rows), depth
+
+
+def grown(rows, min_split, min_leaf, depth=30):
+    """A greedy Gini tree by trying every split: a function from a row to its class."""
+    ones = sum(y for *_, y in rows)
+    majority = float(2 * ones > len(rows))
+
+    def impurity(part):
+        share = sum(y for *_, y in part) / len(part)
+        return 2 * share * (1 - share) * len(part)
+
+    best = (1e-9, None, None)
+    if depth and len(rows) >= min_split:
+        for feature in range(len(rows[0]) - 1):
+            values = sorted({r[feature] for r in rows})
+            for low, high in zip(values, values[1:]):
+                sides = [r for r in rows if r[feature] <= low], [r for r in rows if r[feature] > low]
+                if min(map(len, sides)) >= min_leaf:
+                    best = max(best, (impurity(rows) - sum(map(impurity, sides)), feature, (low + high) / 2), key=lambda b: b[0])
+    gain, feature, cut = best
+    if feature is None:
+        return lambda row: majority
+    low, high = (grown([r for r in rows if (r[feature] > cut) == side], min_split, min_leaf, depth - 1) for side in (False, True))
+    return lambda row: high(row) if row[feature] > cut else low(row)
+
+
+def test_minimum_split_equals_a_tree_grown_by_trying_every_split(spark):
+    rnd = random.Random(4)
+    rows = [(float(rnd.randrange(40)) ** 1.5, float(rnd.randrange(37)), rnd.random()) for _ in range(230)]
+    rows = [(a, b, int(a + 5 * b + 90 * noise > 240)) for a, b, noise in rows]
+    df = spark.createDataFrame(rows, "a double, b double, flag_invoice int").coalesce(1)
+    for min_leaf, min_split in ((1, 2), (1, 10), (2, 25), (4, 5), (1, 500)):
+        fitted = models.fit_risk(df, "tree", ["a", "b"], balanced=False, max_depth=None, min_leaf=min_leaf)
+        cut = models.with_min_split(spark, fitted, min_split)
+        expected = grown(rows, min_split, min_leaf)
+        got = models.risk_scores(cut, df, ["a", "b"]).collect()
+        different = sum(expected((r.a, r.b)) != r.prediction for r in got)
+        assert different == 0, (min_leaf, min_split, different)
+        assert sum(models.feature_importances(cut, ["a", "b"])[i][1] for i in (0, 1)) == pytest.approx(float(min_split < 500))
+
+
+def test_minimum_splits_up_to_twice_the_leaf_change_nothing(spark, invoices_prepared):
+    grid, chosen, _ = ir.tune_tree(invoices_prepared, min_leaves=(4,))
+    scores = {(r.max_depth, r.min_split): r.mean_f1 for r in chosen.collect()}
+    assert len(scores) == 15 and grid.count() == 75
+    assert all(scores[depth, 2] == scores[depth, 5] for depth in (3, 5, 7, 10, None))
+
+
+def test_tuning_takes_only_as_many_rows_as_asked(spark, invoices_prepared):
+    _, _, tree = ir.tune_tree(invoices_prepared, most_rows=50, depths=(3,), min_leaves=(1,), min_splits=(2,))
+    assert models.saved_tree(spark, tree)[1].where("id = 0").first().rawCount == 50
+
+
+def test_unweighted_models_report_each_class(spark, invoices_prepared):
+    found = ir.train_unweighted(invoices_prepared, depths=(3, None), min_leaves=(1,)).collect()
+    complete = invoices_prepared.dropna(subset=list(ir.EXPLORED_FEATURES)).count()
+    assert {(r.model, r.flag_invoice) for r in found} == {(m, c) for m in ("logistic", "tree", "forest", "tuned_tree") for c in (0, 1)}
+    for model in ("logistic", "tree", "forest", "tuned_tree"):
+        assert sum(r.support for r in found if r.model == model) == -(-complete // 5)
+    assert all(0 <= v <= 1 for r in found for v in (r.precision, r.recall, r.f1))
+
+
+def test_scoring_uses_the_latest_published_model_and_needs_one(spark, freight_prepared, tmp_path):
+    path, rows = str(tmp_path / "freight"), freight_prepared.where("Quantity is not null").limit(3)
+    with pytest.raises(models.ModelNotFoundError):
+        models.load_published(spark, path)
+    for factor in (1, 2):
+        scaled = freight_prepared.withColumn("Freight", F.col("Freight") * factor)
+        model = models.fit_freight(scaled, "linear")
+        models.publish_model(spark, model, path)
+        latest = models.load_published(spark, path)
+        assert models.linear_terms(latest) == models.linear_terms(model)
+    assert models.predict(latest, rows, ["PONumber"]).count() == 3
+
+
+def test_class_follows_the_unrounded_probability(spark):
+    scored = spark.createDataFrame([(1, 0.50004, 1), (2, 0.49996, 0), (3, 0.9, 1)], "PONumber long, risk_proba double, prediction int")
+    found = [tuple(r) for r in ir.labelled_scores(scored).orderBy("PONumber").collect()]
+    assert found == [(1, 1, "RISKY", 0.5), (2, 0, "NORMAL", 0.5), (3, 1, "RISKY", 0.9)]
+
+
+def test_scored_invoices_agree_with_the_published_tree(spark, root):
+    jobs.train_invoice_risk(spark, root)
     scored = jobs.score_invoice_risk(spark, root)
     wrong = scored.where(
-        ((F.col("label") == "RISKY") != (F.col("prediction") == 1)) | ((F.col("risk_proba") > 0.5) != (F.col("prediction") == 1))
+        ((F.col("label") == "RISKY") != (F.col("prediction") == 1))
+        | (F.col("risk_proba") > 0.5) & (F.col("prediction") == 0)
+        | (F.col("risk_proba") < 0.5) & (F.col("prediction") == 1)
     ).count()
     assert wrong == 0
-
-
-def test_cut_tree_predicts_like_a_shallow_fit(spark, invoices_prepared):
-    train = models.class_weighted(ir.train_rows(invoices_prepared))
-    labelled = models.with_risk_label(train)
-    deep = models.risk_estimator("tree", labelled, max_depth=None, min_leaf=2).fit(labelled)
-    structure = models._tree_structure(deep.stages[-1]._java_obj.rootNode(), 7)
-    test = ir.test_rows(invoices_prepared)
-    for depth in (1, 3, 5, 7):
-        shallow = models.risk_estimator("tree", labelled, max_depth=depth, min_leaf=2).fit(labelled)
-        both = shallow.transform(test).select(
-            F.col("prediction").alias("fitted"), models.cut_tree_prediction(structure, depth, models.RISK_FEATURES).alias("cut")
-        )
-        assert both.where(F.col("fitted") != F.col("cut")).count() == 0, depth

@@ -63,6 +63,7 @@ def test_stored_columns_are_checked_and_counted(spark, root, tmp_path):
 
 
 def test_scoring_jobs_run_at_the_same_time(spark, root):
+    jobs.freight_linear(spark, root)
     names = [jobs.score_freight, jobs.freight_quote, jobs.freight_scale_curve] * 2
     with ThreadPoolExecutor(len(names)) as pool:
         assert all(pool.map(lambda job: job(spark, root).count() > 0, names))

@@ -76,7 +76,7 @@ def test_query_matches_sql(spark, name, dataset):
 
 
 def _more_cases():
-    from procurelens.operators import costs, invoices, stock, vendors
+    from procurelens.operators import costs, freight_lines, invoices, stock, vendors
     from procurelens.sources import ingest, tables
 
     return {
@@ -105,6 +105,14 @@ def _more_cases():
         "stock_ledger": (jobs.stock_ledger, stock.STOCK_LEDGER_SQL),
         "reorder_plan": (jobs.reorder_plan, stock.REORDER_PLAN_SQL),
         "vendor_master": (jobs.vendor_master, vendors.VENDOR_MASTER_SQL),
+        "invoice_history": (jobs.invoice_history, invoices.INVOICE_HISTORY_SQL),
+        "lost_sales": (jobs.lost_sales, stock.LOST_SALES_SQL),
+        "closing_stock_at_cost": (jobs.closing_stock_at_cost, stock.CLOSING_STOCK_AT_COST_SQL),
+        "stock_transfers": (jobs.stock_transfers, stock.STOCK_TRANSFERS_SQL),
+        "clean_invoices": (jobs.clean_invoices, ir.CLEAN_INVOICES_STEPS_SQL),
+        "invoice_scatter_by_label": (jobs.invoice_scatter_by_label, ir.INVOICE_SCATTER_SQL),
+        "freight_outliers": (jobs.freight_outliers, freight_lines.FREIGHT_OUTLIERS_SQL),
+        "order_consolidation": (jobs.order_consolidation, freight_lines.ORDER_CONSOLIDATION_SQL),
         "double_billing": (jobs.double_billing, vendors.DOUBLE_BILLING_SQL),
         "stock_value_by_store": (jobs.stock_value_by_store, reports.STOCK_VALUE_BY_STORE_SQL),
         "train_test_split": (jobs.train_test_split, fr.TRAIN_TEST_SPLIT_SQL),
