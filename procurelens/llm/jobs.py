@@ -59,9 +59,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(documents(spark, root), tokenizer_json())
 
 
-def surrogate_documents(spark: SparkSession, root: str, key: str = "procurelens") -> DataFrame:
-    """Every document with personal data replaced; ``key`` must be kept secret in production."""
-    return surrogates.replace_personal_data(documents(spark, root), key).select("doc_id", "text", "n_replaced")
+def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal data replaced."""
+    return surrogates.replace_personal_data(documents(spark, root), surrogates.surrogate_key(spark)).select("doc_id", "text", "n_replaced")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

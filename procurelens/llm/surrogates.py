@@ -14,7 +14,9 @@ given name one within its family, so "Mr. Paul Jones", "Paul Jones" and "Jones"
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -172,7 +174,9 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     drawn_apart = known.unionByName(persons.withColumns({"kind": F.lit("given"), "name": F.col("full")}))
     # Numbers are drawn without separators, so all their spellings get the same letters and digits.
     spelling = F.when(F.col("kind").isin(*NUMBERS, "name", "given"), F.col("name")).otherwise(F.min("entity"))
-    people = settle(drawn_apart.groupBy("kind", "name").agg(spelling.alias("spelling")))
+    # Entities are few bytes but take long to draw, so they are dealt to a fixed number of tasks.
+    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    people = settle(drawn_apart.groupBy("kind", "name").agg(spelling.alias("spelling")).repartition(tasks, "kind", "name"))
     waiting, done = people.withColumn("attempt", F.lit(0)), None
     originals = people.select("kind", F.col("name").alias("drawn"))
     while True:
@@ -190,7 +194,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             break
     chosen = done.select("kind", "name", "spelling", "attempt", "surrogate")
     given = chosen.where(F.col("kind") == "given").select(F.col("name").alias("full"), F.col("attempt").alias("given_attempt"))
-    joined = known.join(chosen, ["kind", "name"]).join(given, "full", "left")
+    joined = known.join(chosen, ["kind", "name"]).join(given, "full", "left").repartition(tasks, "entity")
     # Other spellings get the same letters and digits in their own format.
     spelled = F.when(F.col("kind").isin(*NUMBERS), _laid_out(F.col("surrogate"), F.col("entity")))
     title, tried = F.regexp_extract("entity", TITLE, 0), F.col("given_attempt")
@@ -203,6 +207,15 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     return joined.select("entity", spelled.alias("surrogate"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in the session setting ``procurelens.surrogate.key``, or else a new random one.
+
+    Whoever has the key can recompute which original a surrogate stands for, so none is
+    built in.  With a random key surrogates agree within one run only.
+    """
+    return spark.conf.get("procurelens.surrogate.key", None) or secrets.token_hex(32)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_column`` and a new column ``n_replaced``.
 
