@@ -40,7 +40,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put consistent surrogates in the place of personal data."""
-    replaced = surrogates.replace_personal_data(docs, key=spark.conf.get("procurelens.surrogate.key", "procurelens"))
+    replaced = surrogates.replace_personal_data(docs, surrogates.surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
