@@ -217,3 +217,13 @@ def test_histogram_closes_last_bin(spark):
     assert got == [(1, 1), (2, 1), (3, 1), (4, 2)]
     flat = spark.createDataFrame([(2.0,), (2.0,)], "v double")
     assert [r["count"] for r in stats.histogram(flat, "v", 3).collect()] == [2, 0, 0]
+
+
+def test_rank_of_many_products_with_the_same_spend(spark):
+    # Made-up purchase lines: most products cost the same.
+    lines = [{"Description": f"P{i}", "Dollars": Decimal(7 if i % 50 else i)} for i in range(4000)]
+    ranks = reports.product_rank(rows_of(spark, PURCHASES, lines), ranges=9).collect()
+    above = sum(line["Dollars"] > 7 for line in lines)
+    assert len(ranks) == 4000
+    assert {r.product_rank for r in ranks if r.total_value == 7} == {above + 1}
+    assert {r.product_rank for r in ranks if r.total_value == 0} == {4000}
