@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from procurelens.operators import reports
+from procurelens.operators import metrics, reports
 from procurelens.operators.ordering import in_ranges, with_positions
 from procurelens.operators.quantiles import exact_quantiles, grouped_quantiles
 from procurelens.operators.sampling import assign_folds, assign_split
@@ -211,3 +211,8 @@ def test_box_figures_of_text_groups(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 50)] + [(None, 7.0), ("b", None)], "g string, v double")
     found = {r["g"]: tuple(r)[1:] for r in box_stats(df, "v", "g").collect()}
     assert found == {"a": (5, 2.0, 3.0, 4.0, 1.0, 4.0, 1), None: (1, 7.0, 7.0, 7.0, 7.0, 7.0, 0)}
+
+
+def test_area_under_the_curve_when_pairs_outnumber_an_integer(spark):
+    rows = spark.range(100_000).selectExpr("cast(id % 2 as int) AS y", "cast(id % 2 as double) AS s")
+    assert metrics.roc_auc(rows, "y", "s").first()["auc"] == 1.0
