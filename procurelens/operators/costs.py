@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import parse_ymd
+from procurelens.operators.distinct import digested, distinct_rows
 from procurelens.operators.invoices import LATEST_VERSIONS_SQL, latest_versions
+from procurelens.storage import ensure_checkpoint_dir
 
 
 def _keyed(invoices: DataFrame) -> DataFrame:
@@ -100,8 +102,8 @@ def stock_shrinkage(
 ) -> tuple[DataFrame, DataFrame]:
     """Items missing more than ``tolerance`` units, and how many items have unknown stock.
 
-    The four tables become signed quantities in one stream of rows, so one shuffle by
-    item settles the balance.
+    The four tables become quantities in one stream of rows, so one shuffle by item settles
+    the balance.  Only items that are short or unknown are stored.
     """
     received = parse_ymd("ReceivingDate").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     parts = {
@@ -110,16 +112,17 @@ def stock_shrinkage(
         "sold": (sold, F.col("SalesQuantity"), F.lit(False)),
         "closing_stock": (end, F.col("onHand"), F.col("onHand").isNull()),
     }
-    rows = None
+    rows = []
     for name, (table, units, unknown) in parts.items():
-        known = table.where("InventoryId IS NOT NULL").dropDuplicates()
-        part = known.select("InventoryId", "Store", F.lit(name).alias("part"), units.cast("bigint").alias("units"), unknown.alias("unknown"))
-        rows = part if rows is None else rows.unionByName(part)
+        columns = {"Store": F.col("Store"), "part": F.lit(name), "units": units.cast("bigint"), "unknown": unknown}
+        rows.append(digested(table.where("InventoryId IS NOT NULL"), InventoryId=F.col("InventoryId"), **columns))
     sums = [F.coalesce(F.sum(F.when(F.col("part") == name, F.col("units"))), F.lit(0)).alias(name) for name in parts]
-    items = rows.groupBy("InventoryId").agg(F.min("Store").alias("Store"), F.max("unknown").alias("unknown"), *sums)
+    items = distinct_rows(rows, "InventoryId").groupBy("InventoryId").agg(F.min("Store").alias("Store"), F.max("unknown").alias("unknown"), *sums)
     missing = F.col("opening_stock") + F.col("received") - F.col("sold") - F.col("closing_stock")
-    short = items.where(~F.col("unknown")).withColumn("missing_units", missing).where(F.col("missing_units") > tolerance)
-    return short.select("Store", "InventoryId", *parts, "missing_units"), items.agg(F.count_if("unknown").alias("unknown"))
+    ensure_checkpoint_dir(begin.sparkSession)
+    found = items.withColumn("missing_units", missing).where(F.col("unknown") | (F.col("missing_units") > tolerance)).checkpoint()
+    short = found.where(~F.col("unknown")).select("Store", "InventoryId", *parts, "missing_units")
+    return short, found.agg(F.count_if("unknown").alias("unknown"))
 
 
 STOCK_SHRINKAGE_SQL = f"""
