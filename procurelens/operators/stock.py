@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import parse_ymd, parse_ymd_sql
+from procurelens.operators.distinct import digested, distinct_rows
 
 
 def _day(text: str) -> Column:
@@ -15,12 +14,13 @@ def _day(text: str) -> Column:
 
 
 def _item_rows(table: DataFrame, **columns: Column) -> DataFrame:
-    """Rows of known items, exact copies once, with the given columns beside the item."""
-    return table.where("InventoryId IS NOT NULL").dropDuplicates().select("InventoryId", *[c.alias(k) for k, c in columns.items()])
+    """Rows of known items with the given columns beside the item, for ``_by_item``."""
+    return digested(table.where("InventoryId IS NOT NULL"), InventoryId=F.col("InventoryId"), **columns)
 
 
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+def _by_item(*parts: DataFrame) -> DataFrame:
+    """The parts' rows, exact copies once, each item's in one partition."""
+    return distinct_rows([part.withColumn("part", F.lit(i)) for i, part in enumerate(parts)], "InventoryId").drop("part")
 
 
 def _sum(column: str) -> Column:
@@ -30,23 +30,23 @@ def _sum(column: str) -> Column:
 def stock_ledger(begin: DataFrame, purchases: DataFrame, sold: DataFrame, first_day: str, last_day: str) -> tuple[DataFrame, DataFrame]:
     """Receipts, sales and balance per item and day of movement, and how many movements have no valid date.
 
-    Opening stock is a row before an item's first day, so it needs no join.  Movements
-    are summed per day first: the running total then meets one row a day and item,
-    however often an item moves.
+    Opening stock is a row before an item's first day, so it needs no join, and rows are
+    moved once.  Movements are summed per day first: the running total then meets one row a
+    day and item, however often an item moves.
     """
-    moves = _stack(
+    moves = (
         _item_rows(purchases, movement_date=parse_ymd("ReceivingDate"), received=F.col("Quantity")),
         _item_rows(sold, movement_date=parse_ymd("SalesDate"), sold=F.col("SalesQuantity")),
     )
-    dated = moves.where(F.col("movement_date").between(_day(first_day), _day(last_day)))
+    dated = [m.where(F.col("movement_date").between(_day(first_day), _day(last_day))) for m in moves]
     opening = _item_rows(begin, movement_date=F.lit(None).cast("date"), opening=F.col("onHand"))
-    days = _stack(dated, opening).groupBy("InventoryId", "movement_date")
+    days = _by_item(*dated, opening).groupBy("InventoryId", "movement_date")
     days = days.agg(_sum("received").alias("received"), _sum("sold").alias("sold"), _sum("opening").alias("opening"))
     item = Window.partitionBy("InventoryId").orderBy(F.asc_nulls_first("movement_date"))
     balance = F.sum(F.col("opening") + F.col("received") - F.col("sold")).over(item.rowsBetween(Window.unboundedPreceding, 0))
     until = F.coalesce(F.lead("movement_date").over(item), F.date_add(_day(last_day), 1))
     ledger = days.withColumns({"balance": balance, "days_held": F.datediff(until, "movement_date")}).where("movement_date IS NOT NULL")
-    undated = moves.agg(F.count_if(F.col("movement_date").isNull()).alias("undated"))
+    undated = _by_item(*[m.where("movement_date IS NULL") for m in moves]).agg(F.count("*").alias("undated"))
     return ledger.select("InventoryId", "movement_date", "received", "sold", "balance", "days_held"), undated
 
 
@@ -72,7 +72,7 @@ def reorder_plan(end: DataFrame, purchases: DataFrame, sold: DataFrame, last_day
     """
     received, ordered, today = parse_ymd("ReceivingDate"), parse_ymd("PODate"), _day(last_day)
     recent = parse_ymd("SalesDate").between(F.date_sub(today, days - 1), today)
-    rows = _stack(
+    rows = _by_item(
         _item_rows(end, stocked=F.lit(True), stock=F.col("onHand")),
         _item_rows(purchases, coming=F.when(received <= today, None).otherwise(F.col("Quantity")), lead=F.datediff(received, ordered)),
         _item_rows(sold, units=F.when(recent, F.col("SalesQuantity"))),
@@ -112,17 +112,15 @@ def lost_sales(ledger: DataFrame, sold: DataFrame) -> DataFrame:
     """Units and revenue that items without stock would probably have sold, at their usual pace and price.
 
     ``ledger`` is ``stock_ledger``'s.  Days without stock count in the pace too, so the
-    loss is not overstated.
+    loss is not overstated.  Both sides are summed per item before they meet.
     """
     held = ledger.select("InventoryId", "days_held", "sold", F.when(F.col("balance") <= 0, F.col("days_held")).alias("empty"))
+    pace = held.groupBy("InventoryId").agg(_sum("empty").alias("empty_days"), (F.sum("sold") / F.sum("days_held")).alias("daily_sales"))
     priced = sold.where("SalesDollars IS NOT NULL AND SalesQuantity IS NOT NULL")
-    rows = _stack(held, _item_rows(priced, dollars=F.col("SalesDollars"), units=F.col("SalesQuantity")))
-    sums = rows.groupBy("InventoryId").agg(
-        _sum("empty").alias("empty_days"),
-        (F.sum("sold") / F.sum("days_held")).alias("daily_sales"),
-        (F.sum("dollars").cast("double") / F.nullif(F.sum("units"), F.lit(0))).alias("unit_price"),
-    )
-    lost = sums.where("empty_days > 0").withColumn("lost_units", F.col("daily_sales") * F.col("empty_days"))
+    priced = _by_item(_item_rows(priced, dollars=F.col("SalesDollars"), units=F.col("SalesQuantity")))
+    price = (F.sum("dollars").cast("double") / F.nullif(F.sum("units"), F.lit(0))).alias("unit_price")
+    lost = pace.where("empty_days > 0").join(priced.groupBy("InventoryId").agg(price), "InventoryId", "left")
+    lost = lost.withColumn("lost_units", F.col("daily_sales") * F.col("empty_days"))
     revenue = F.when(F.col("lost_units") == 0, 0.0).otherwise(F.col("lost_units") * F.col("unit_price"))
     return lost.select("InventoryId", "empty_days", "daily_sales", "lost_units", "unit_price", revenue.alias("lost_revenue"))
 
@@ -144,11 +142,11 @@ def closing_stock_at_cost(end: DataFrame, purchases: DataFrame, last_day: str) -
     Receipts of one day and price are summed first, so an item's running total meets few
     rows however often it is bought.  Units beyond all receipts have no known cost.
     """
-    on_hand = _item_rows(end, units=F.col("onHand")).groupBy("InventoryId").agg(F.sum("units").cast("bigint").alias("on_hand"))
+    on_hand = _by_item(_item_rows(end, units=F.col("onHand"))).groupBy("InventoryId").agg(F.sum("units").cast("bigint").alias("on_hand"))
     received = parse_ymd("ReceivingDate")
     lines = _item_rows(purchases, day=received, price=F.col("PurchasePrice"), units=F.col("Quantity"))
     lines = lines.where((F.col("day") <= _day(last_day)) & (F.col("units") > 0) & F.col("price").isNotNull())
-    lots = lines.groupBy("InventoryId", "day", "price").agg(F.sum("units").alias("units"))
+    lots = _by_item(lines).groupBy("InventoryId", "day", "price").agg(F.sum("units").alias("units"))
     newest = Window.partitionBy("InventoryId").orderBy(F.desc("day"), F.desc("price"))
     newer = F.coalesce(F.sum("units").over(newest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     taken = F.greatest(F.least(F.col("units"), F.col("on_hand") - F.col("newer")), F.lit(0))
@@ -194,7 +192,7 @@ def stock_transfers(plan: DataFrame, end: DataFrame, spare_days: int = 90) -> tu
     end, each from the largest; where a need and a surplus lie side by side, units move.  So
     one sorted pass per product replaces pairing every item with every other.
     """
-    brands = _item_rows(end, Brand=F.col("Brand")).groupBy("InventoryId").agg(F.min("Brand").alias("Brand")).where("Brand IS NOT NULL")
+    brands = end.where("InventoryId IS NOT NULL").groupBy("InventoryId").agg(F.min("Brand").alias("Brand")).where("Brand IS NOT NULL")
     short, over = F.coalesce("units_short", F.lit(0.0)), F.col("on_hand") - spare_days * F.col("daily_sales")
     items = plan.join(brands, "InventoryId").withColumn("need", _whole(short, F.ceil(short)))
     spare = F.when(F.col("need") == 0, F.greatest(F.coalesce(_whole(over, F.floor(over)), F.lit(0)), F.lit(0))).otherwise(0)

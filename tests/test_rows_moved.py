@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 from conftest import data_dir
 
-from procurelens.operators import costs
+from procurelens.operators import costs, stock
 from procurelens.operators.distinct import digested, distinct_rows
 from procurelens.sources.tables import load_table, table_path
 
 YEAR = ("2024-01-01", "2024-12-31")
 RESULTS = {
     "stock_shrinkage": lambda t: costs.stock_shrinkage(t("begin_inventory"), t("end_inventory"), t("purchases"), t("items_sold"), *YEAR)[0],
+    "stock_ledger": lambda t: stock.stock_ledger(t("begin_inventory"), t("purchases"), t("items_sold"), *YEAR)[0],
 }
 
 
