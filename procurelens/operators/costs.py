@@ -23,24 +23,30 @@ def landed_cost(purchases: DataFrame, invoices: DataFrame) -> tuple[DataFrame, D
     """Units, goods cost, freight and landed unit cost per brand, and the freight left unallocated.
 
     A purchase order's freight, from the latest version of its invoices, is shared
-    over its lines by their value.  Lines are summed per order and brand first, so the
-    join carries one row for each and no line meets an invoice twice.
+    over its lines by their value.  The freight of each order is stacked with the lines, so that
+    one pass over the lines by order settles both results; they are stored per brand.
     """
-    lines = purchases.dropDuplicates().groupBy("PONumber", "Brand").agg(_total("Quantity", "bigint").alias("units"), _total("Dollars").alias("goods"))
-    orders = lines.where("PONumber IS NOT NULL").groupBy("PONumber").agg(_total("goods").alias("order_value"))
-    freight = latest_versions(_keyed(invoices)).groupBy("PONumber").agg(_total("Freight").alias("freight"))
-    billed = freight.join(orders, "PONumber", "left")
-    shared = billed.where("order_value <> 0").withColumn("rate", F.col("freight").cast("double") / F.col("order_value").cast("double"))
-    known = lines.where("PONumber IS NOT NULL").join(shared.select("PONumber", "rate"), "PONumber", "left")
-    every = known.unionByName(lines.where("PONumber IS NULL").withColumn("rate", F.lit(None).cast("double")))
-    per_brand = every.groupBy("Brand").agg(
-        F.sum("units").alias("units"),
-        F.sum("goods").cast("decimal(28,2)").alias("goods_cost"),
+    columns = {"Brand": F.col("Brand"), "units": F.coalesce("Quantity", F.lit(0)), "goods": F.coalesce("Dollars", F.lit(0))}
+    ordered = digested(purchases.where("PONumber IS NOT NULL"), PONumber=F.col("PONumber"), **columns)
+    billed = latest_versions(_keyed(invoices)).groupBy("PONumber").agg(_total("Freight").alias("freight"))
+    billed = digested(billed, PONumber=F.col("PONumber"), freight=F.col("freight"), bill=F.lit(True))
+    order = Window.partitionBy("PONumber")
+    rows = distinct_rows([ordered, billed], "PONumber")
+    rows = rows.withColumns({"order_value": F.sum("goods").over(order), "freight_due": F.sum("freight").over(order)})
+    rate = F.col("freight_due").cast("double") / F.nullif(F.col("order_value").cast("double"), F.lit(0.0))
+    known = rows.select("Brand", "units", "goods", "bill", F.when(rate.isNull(), F.col("freight")).alias("unallocated"), rate.alias("rate"))
+    loose = distinct_rows([digested(purchases.where("PONumber IS NULL"), **columns)])
+    sums = known.unionByName(loose, allowMissingColumns=True).groupBy("Brand", "bill").agg(
+        _total("units", "bigint").alias("units"),
+        _total("goods").alias("goods_cost"),
         F.coalesce(F.sum(F.col("goods").cast("double") * F.col("rate")), F.lit(0.0)).alias("freight_cost"),
+        _total("unallocated").alias("unallocated"),
     )
+    ensure_checkpoint_dir(purchases.sparkSession)
+    sums = sums.checkpoint()
     unit = (F.col("goods_cost").cast("double") + F.col("freight_cost")) / F.nullif(F.col("units"), F.lit(0))
-    unallocated = billed.where("order_value IS NULL OR order_value = 0").agg(_total("freight").alias("unallocated"))
-    return per_brand.withColumn("landed_unit_cost", unit), unallocated
+    per_brand = sums.where("bill IS NULL").drop("bill", "unallocated").withColumn("landed_unit_cost", unit)
+    return per_brand, sums.agg(_total("unallocated").alias("unallocated"))
 
 
 LANDED_COST_SQL = f"""
