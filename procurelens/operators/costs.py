@@ -179,7 +179,8 @@ GROUP BY month_end, VendorNumber
 
 def product_profit(sold: DataFrame, landed: DataFrame) -> DataFrame:
     """Units, revenue, landed cost, gross profit and margin of every product sold; ``landed`` comes from ``landed_cost``."""
-    sales = sold.where("Brand IS NOT NULL").dropDuplicates().groupBy("Brand")
+    columns = {c: F.col(c) for c in ("Brand", "SalesQuantity", "SalesDollars")}
+    sales = distinct_rows([digested(sold.where("Brand IS NOT NULL"), **columns)]).groupBy("Brand")
     sales = sales.agg(_total("SalesQuantity", "bigint").alias("units_sold"), _total("SalesDollars").alias("revenue"))
     revenue = F.col("revenue").cast("double")
     profit = sales.join(landed.select("Brand", "landed_unit_cost"), "Brand", "left")

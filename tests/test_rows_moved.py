@@ -14,6 +14,7 @@ RESULTS = {
     "stock_shrinkage": lambda t: costs.stock_shrinkage(t("begin_inventory"), t("end_inventory"), t("purchases"), t("items_sold"), *YEAR)[0],
     "stock_ledger": lambda t: stock.stock_ledger(t("begin_inventory"), t("purchases"), t("items_sold"), *YEAR)[0],
     "landed_cost": lambda t: costs.landed_cost(t("purchases"), t("vendor_invoice"))[0],
+    "product_profit": lambda t: costs.product_profit(t("items_sold"), costs.landed_cost(t("purchases"), t("vendor_invoice"))[0]),
 }
 
 
