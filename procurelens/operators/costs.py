@@ -151,19 +151,22 @@ WHERE opening_stock + received - sold - closing_stock > 5
 def month_end_accruals(purchases: DataFrame, invoices: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
     """Goods received but not invoiced per month end and vendor, and the received lines without an order number.
 
-    Lines are summed per order, vendor and month end from which they count before they
-    are repeated for the month ends at which they are open.
+    Lines meet once by order.  They are summed per order, vendor and month end from which they
+    count before they are repeated for the month ends at which they are open.
     """
     ends = F.array(*[F.last_day(F.lit(f"{year}-{month:02}-01").cast("date")) for month in range(1, 13)])
-    lines = purchases.dropDuplicates().withColumn("received", parse_ymd("ReceivingDate")).where("received IS NOT NULL")
-    since = F.greatest(F.last_day("received"), F.element_at(ends, 1))
-    orders = lines.where("PONumber IS NOT NULL").groupBy("PONumber", "VendorNumber", since.alias("since")).agg(_total("Dollars").alias("dollars"))
+    since = F.greatest(F.last_day(parse_ymd("ReceivingDate")), F.element_at(ends, 1))
+    received = purchases.where(parse_ymd("ReceivingDate").isNotNull())
+    columns = {"PONumber": F.col("PONumber"), "VendorNumber": F.col("VendorNumber"), "since": since, "Dollars": F.col("Dollars")}
+    lines = distinct_rows([digested(received.where("PONumber IS NOT NULL"), **columns)], "PONumber")
+    orders = lines.groupBy("PONumber", "VendorNumber", "since").agg(_total("Dollars").alias("dollars"))
     billed = invoices.where("PONumber IS NOT NULL").groupBy("PONumber").agg(F.min(parse_ymd("InvoiceDate")).alias("billed"))
     is_open = lambda end: (F.col("since") <= end) & (F.col("billed").isNull() | (F.col("billed") > end))
     rows = orders.join(billed, "PONumber", "left").withColumn("month_end", F.explode(F.filter(ends, is_open)))
     per_order = rows.groupBy("month_end", "VendorNumber", "PONumber").agg(F.sum("dollars").alias("dollars"))
     table = per_order.groupBy("month_end", "VendorNumber").agg(F.count("*").alias("open_pos"), _total("dollars").alias("accrued_dollars"))
-    return table, lines.agg(F.count_if(F.col("PONumber").isNull()).alias("unmatched"))
+    unmatched = distinct_rows([digested(received.where("PONumber IS NULL"))])
+    return table, unmatched.agg(F.count("*").alias("unmatched"))
 
 
 MONTH_END_ACCRUALS_SQL = f"""

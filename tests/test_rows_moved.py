@@ -15,6 +15,7 @@ RESULTS = {
     "stock_ledger": lambda t: stock.stock_ledger(t("begin_inventory"), t("purchases"), t("items_sold"), *YEAR)[0],
     "landed_cost": lambda t: costs.landed_cost(t("purchases"), t("vendor_invoice"))[0],
     "product_profit": lambda t: costs.product_profit(t("items_sold"), costs.landed_cost(t("purchases"), t("vendor_invoice"))[0]),
+    "month_end_accruals": lambda t: costs.month_end_accruals(t("purchases"), t("vendor_invoice"), 2024)[0],
 }
 
 
