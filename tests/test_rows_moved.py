@@ -17,6 +17,7 @@ RESULTS = {
     "product_profit": lambda t: costs.product_profit(t("items_sold"), costs.landed_cost(t("purchases"), t("vendor_invoice"))[0]),
     "month_end_accruals": lambda t: costs.month_end_accruals(t("purchases"), t("vendor_invoice"), 2024)[0],
     "lost_sales": lambda t: stock.lost_sales(stock.stock_ledger(t("begin_inventory"), t("purchases"), t("items_sold"), *YEAR)[0], t("items_sold")),
+    "reorder_plan": lambda t: stock.reorder_plan(t("end_inventory"), t("purchases"), t("items_sold"), YEAR[1]),
 }
 
 
