@@ -14,8 +14,9 @@ DIGEST = ("__digest", "__digest2")
 def digested(table: DataFrame, **columns: Column) -> DataFrame:
     """The given columns of every row beside a 128-bit digest of the whole row.
 
-    Two rows have the same digest exactly when they are equal in every column.  Nulls are
-    told to the hash, which would skip them and take (null, 'a') for ('a', null).
+    Rows equal in every column have the same digest, and with 128 bits different rows are not
+    expected to share one.  Nulls are told to the hash, which would skip them and take
+    (null, 'a') for ('a', null).
     """
     row = [part for c in table.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
     digest = [F.xxhash64(*row).alias(DIGEST[0]), F.xxhash64(F.lit(1), *row).alias(DIGEST[1])]

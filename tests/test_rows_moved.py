@@ -18,6 +18,7 @@ RESULTS = {
     "month_end_accruals": lambda t: costs.month_end_accruals(t("purchases"), t("vendor_invoice"), 2024)[0],
     "lost_sales": lambda t: stock.lost_sales(stock.stock_ledger(t("begin_inventory"), t("purchases"), t("items_sold"), *YEAR)[0], t("items_sold")),
     "reorder_plan": lambda t: stock.reorder_plan(t("end_inventory"), t("purchases"), t("items_sold"), YEAR[1]),
+    "stock_transfers": lambda t: stock.stock_transfers(stock.reorder_plan(t("end_inventory"), t("purchases"), t("items_sold"), YEAR[1]), t("end_inventory"))[0],
     "closing_stock_at_cost": lambda t: stock.closing_stock_at_cost(t("end_inventory"), t("purchases"), YEAR[1]),
 }
 
