@@ -172,6 +172,29 @@ def test_minimum_split_equals_a_tree_grown_by_trying_every_split(spark):
         assert sum(models.feature_importances(cut, ["a", "b"])[i][1] for i in (0, 1)) == pytest.approx(float(min_split < 500))
 
 
+def test_unlimited_trees_equal_a_tree_grown_by_trying_every_split(spark, monkeypatch):
+    monkeypatch.setattr(models, "TOP_DEPTH", 2)
+    rnd = random.Random(4)
+    rows = [(float(rnd.randrange(40)) ** 1.5, float(rnd.randrange(37)), rnd.random()) for _ in range(400)]
+    rows = [(a, b, int(a + 5 * b + 90 * noise > 240)) for a, b, noise in rows]
+    df = spark.createDataFrame(rows, "a double, b double, flag_invoice int").coalesce(1)
+    for min_leaf, min_split in ((1, 2), (1, 10), (4, 5), (1, 500)):
+        fitted = models.fit_unlimited(df, ["a", "b"], balanced=False, min_leaf=min_leaf, min_split=min_split)
+        expected = grown(rows, min_split, min_leaf)
+        assert all(expected((r.a, r.b)) == r.prediction for r in models.risk_scores(fitted, df, ["a", "b"]).collect())
+        assert fitted.stages[-1].depth > 2 or min_split == 500
+
+
+def test_tree_search_keeps_only_the_top_of_unlimited_trees_on_the_driver(spark, invoices_prepared, monkeypatch):
+    seen, cut = [], models.leaf_predictions
+    monkeypatch.setattr(models, "leaf_predictions", lambda nodes, settings: seen.append(len(nodes)) or cut(nodes, settings))
+    monkeypatch.setattr(models, "TOP_DEPTH", 3)
+    _, chosen, _ = ir.tune_tree(invoices_prepared, depths=(3, None), min_leaves=(1,), min_splits=(2,))
+    scores = {r.max_depth: r.mean_f1 for r in chosen.collect()}
+    assert len(seen) == 5 and max(seen) <= 2**4 - 1
+    assert scores[3] != scores[None]
+
+
 def test_minimum_splits_up_to_twice_the_leaf_change_nothing(spark, invoices_prepared):
     grid, chosen, _ = ir.tune_tree(invoices_prepared, min_leaves=(4,))
     scores = {(r.max_depth, r.min_split): r.mean_f1 for r in chosen.collect()}
