@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.dates import parse_ymd, parse_ymd_sql
-from procurelens.operators.distinct import digested, distinct_rows
+from procurelens.operators.distinct import DIGEST, digested, distinct_rows
 
 
 def _day(text: str) -> Column:
@@ -19,8 +19,11 @@ def _item_rows(table: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _by_item(*parts: DataFrame) -> DataFrame:
-    """The parts' rows, exact copies once, each item's in one partition."""
-    return distinct_rows([part.withColumn("part", F.lit(i)) for i, part in enumerate(parts)], "InventoryId").drop("part")
+    """The parts' rows, exact copies once, each item's in one partition.
+
+    Copies are of one item, which has few rows, so half of the digest tells its rows apart.
+    """
+    return distinct_rows([part.withColumn("part", F.lit(i)).drop(DIGEST[1]) for i, part in enumerate(parts)], "InventoryId").drop("part")
 
 
 def _sum(column: str) -> Column:
