@@ -70,15 +70,15 @@ FROM d LEFT JOIN o ON d.InventoryId = o.InventoryId
 def reorder_plan(end: DataFrame, purchases: DataFrame, sold: DataFrame, last_day: str, days: int = 90) -> DataFrame:
     """Stock, open orders, daily sales, supply time and units short of every stocked item.
 
-    Sales count over the last ``days`` days.  The three tables are stacked, so one
-    shuffle by item brings everything together.
+    Sales count over the last ``days`` days, and only these are moved.  The three tables are
+    stacked, so one shuffle by item brings everything together.
     """
     received, ordered, today = parse_ymd("ReceivingDate"), parse_ymd("PODate"), _day(last_day)
     recent = parse_ymd("SalesDate").between(F.date_sub(today, days - 1), today)
     rows = _by_item(
         _item_rows(end, stocked=F.lit(True), stock=F.col("onHand")),
         _item_rows(purchases, coming=F.when(received <= today, None).otherwise(F.col("Quantity")), lead=F.datediff(received, ordered)),
-        _item_rows(sold, units=F.when(recent, F.col("SalesQuantity"))),
+        _item_rows(sold.where(recent), units=F.col("SalesQuantity")),
     )
     sums = rows.groupBy("InventoryId").agg(
         F.max("stocked").alias("stocked"),

@@ -43,8 +43,9 @@ def test_rows_that_differ_only_in_where_a_null_stands_both_count(spark):
 
 
 @pytest.mark.parametrize("name", ["reorder_plan", "closing_stock_at_cost"])
-def test_item_rows_carry_one_digest(spark, name):
+def test_item_rows_carry_one_digest_and_old_sales_stay_where_they_are(spark, name):
     root = data_dir("sf0.001")
     plan = RESULTS[name](lambda t: spark.read.parquet(table_path(root, t)) if t == "items_sold" else load_table(spark, root, t))
     lines = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not [line for line in lines if "__digest2#" in line]
+    assert name != "reorder_plan" or [line for line in lines if "Filter " in line and "SalesDate#" in line]
