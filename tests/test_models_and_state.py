@@ -185,6 +185,25 @@ def test_unlimited_trees_equal_a_tree_grown_by_trying_every_split(spark, monkeyp
         assert fitted.stages[-1].depth > 2 or min_split == 500
 
 
+def test_published_unlimited_trees_keep_their_lower_nodes_in_a_table(spark, monkeypatch):
+    monkeypatch.setattr(models, "TOP_DEPTH", 2)
+    monkeypatch.setattr(models.deep_trees, "ROWS_SCORED", 30)
+    rnd = random.Random(5)
+    rows = [(float(rnd.randrange(40)), float(rnd.randrange(37)), rnd.randrange(2), i if i % 3 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, flag_invoice int, PONumber long").coalesce(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="deep-"), "model")
+    fitted = models.fit_unlimited(df, ["a", "b"], balanced=False)
+    models.publish_model(spark, fitted, path)
+    loaded = models.load_published(spark, path)
+    tree = loaded.stages[-1]
+    assert tree.top.numNodes <= 7 < tree.nodes.count() and tree.depth == fitted.stages[-1].depth > 2
+    expected = grown([r[:3] for r in rows], 2, 1)
+    scored = models.risk_scores(loaded, df, ["a", "b", "PONumber"]).collect()
+    assert sorted(str(r.PONumber) for r in scored) == sorted(str(r[3]) for r in rows)
+    assert all(expected((r.a, r.b)) == r.prediction == int(r.risk_proba > 0.5) for r in scored)
+    assert sum(share for _, share in models.feature_importances(loaded, ["a", "b"])) == pytest.approx(1)
+
+
 def test_tree_search_keeps_only_the_top_of_unlimited_trees_on_the_driver(spark, invoices_prepared, monkeypatch):
     seen, cut = [], models.leaf_predictions
     monkeypatch.setattr(models, "leaf_predictions", lambda nodes, settings: seen.append(len(nodes)) or cut(nodes, settings))
