@@ -51,3 +51,9 @@ def test_null_filters_reach_the_scan(spark):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "PushedFilters: [IsNotNull(PONumber)]" in formatted
+
+
+def test_order_totals_are_not_broadcast(spark):
+    matched = jobs.invoice_features(spark, data_dir("sf0.001"))
+    assert matched.collect()
+    assert "SortMergeJoin" in plan_text(matched) and "Broadcast" not in plan_text(matched)
